@@ -113,16 +113,20 @@ def read_records(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 def read_stream(spark: SparkSession, directory: str, name: str,
                 glob: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = None,
+                recursive: bool = False) -> DataFrame:
     """Stream the Parquet files of one log from the earliest file on.
 
     The declared schema is checked against the files before the stream is
     defined, so a missing field fails at analysis.  ``glob`` limits the files
-    read from ``directory`` (for a folder holding several logs).
+    read from ``directory`` (for a folder holding several logs); with
+    ``recursive`` files in nested folders are read too.
     """
     reader = spark.read
     if glob:
         reader = reader.option("pathGlobFilter", glob)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     found = reader.parquet(directory).schema
     present = {f.name for f in found.fields}
     missing = [f.name for f in SCHEMAS[name].fields if f.name not in present]
@@ -131,6 +135,8 @@ def read_stream(spark: SparkSession, directory: str, name: str,
     stream = spark.readStream.schema(SCHEMAS[name])
     if glob:
         stream = stream.option("pathGlobFilter", glob)
+    if recursive:
+        stream = stream.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         stream = stream.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return _declared(stream.parquet(directory), name)
