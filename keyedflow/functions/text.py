@@ -25,12 +25,26 @@ from pyspark.sql import functions as F
 WHITESPACE = "[ \\t\\n\\x0B\\f\\r]"
 
 
+def strip_trailing(line: Column) -> Column:
+    """The line without its trailing whitespace."""
+    return F.regexp_replace(line, f"{WHITESPACE}+\\z", "")
+
+
+def tokens_of_stripped(line: Column, stripped: Column) -> Column:
+    """Tokens from a line and its stripped form (see ``strip_trailing``).
+
+    A non-empty line that strips to nothing is whitespace only: no tokens.
+    Taking both as inputs lets a caller compute the strip once, in a
+    projection, before the array is exploded.
+    """
+    blank = (stripped == "") & (line != "")
+    return (F.when(line.isNull() | blank, F.array().cast("array<string>"))
+            .otherwise(F.split(stripped, f"{WHITESPACE}+", -1)))
+
+
 def split_tokens(line: Column) -> Column:
     """Array of tokens of a line, cut at whitespace runs (see module doc)."""
-    blank = line.rlike(f"\\A{WHITESPACE}+\\z")
-    trimmed = F.regexp_replace(line, f"{WHITESPACE}+\\z", "")
-    return (F.when(line.isNull() | blank, F.array().cast("array<string>"))
-            .otherwise(F.split(trimmed, f"{WHITESPACE}+", -1)))
+    return tokens_of_stripped(line, strip_trailing(line))
 
 
 def lower_tokens(line: Column) -> Column:

@@ -34,9 +34,27 @@ def approx_distinct(df: DataFrame, col: str, rsd: float = 0.005) -> DataFrame:
 
 
 def approx_distinct_by(df: DataFrame, key: str, col: str, rsd: float = 0.01,
-                       name: str = "distinct") -> DataFrame:
-    """Per ``key``, the HyperLogLog++ estimate of distinct ``col``."""
-    return df.groupBy(key).agg(F.approx_count_distinct(col, rsd).cast("double").alias(name))
+                       name: str = "distinct", exact_below: int = 1000) -> DataFrame:
+    """Per ``key``, the number of distinct ``col``: exact when small, else HLL.
+
+    HyperLogLog's error bound is statistical: with a few values per key, one
+    register collision already costs 20%.  So every key gets a HyperLogLog++
+    sketch first (merged map-side, fixed size however hot the key), and the
+    keys whose estimate is below ``exact_below`` are counted exactly with a
+    two-level aggregate over their distinct (key, value) pairs, which is
+    shuffled by both columns and so stays even under a hot key.  Above the
+    threshold the sketch's relative error (``rsd``) applies.
+    """
+    sketch = (df.groupBy(key)
+              .agg(F.approx_count_distinct(col, rsd).cast("double").alias("_est")))
+    small = sketch.where(F.col("_est") < exact_below).select(key)
+    exact = (df.join(small, key, "left_semi").select(key, col).distinct()
+             .groupBy(key).agg(F.count(col).cast("double").alias("_exact")))
+    joined = sketch.join(exact, key, "left")
+    # a key whose values are all null has no exact row; it counts 0 distinct
+    value = F.when(F.col("_est") < exact_below, F.coalesce(F.col("_exact"), F.lit(0.0))
+                   ).otherwise(F.col("_est"))
+    return joined.select(key, value.alias(name))
 
 
 _SUMMARY = T.StructType([

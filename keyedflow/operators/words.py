@@ -15,24 +15,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyedflow.functions.text import lower_tokens, starts_with, upper_tokens
+from keyedflow.functions.text import starts_with, strip_trailing, tokens_of_stripped
 
 
-def _explode(lines: DataFrame, tokens) -> DataFrame:
-    return lines.select(
-        "line_id", "record_key",
-        F.posexplode(tokens(F.col("value"))).alias("pos", "word"),
-    ).select("line_id", F.col("pos").cast("int").alias("pos"), "record_key", "word")
+def explode_words(lines: DataFrame, case, keep: tuple[str, ...] = ("line_id", "record_key")
+                  ) -> DataFrame:
+    """One row per token of ``value`` after ``case`` (``F.lower``/``F.upper``).
+
+    The case mapping and the trailing-whitespace strip are projected once
+    before the explode, so each line is scanned by one regular expression
+    for the strip and one for the split.
+    """
+    cased = lines.select(*keep, case(F.col("value")).alias("_line"))
+    stripped = cased.select(*keep, "_line", strip_trailing(F.col("_line")).alias("_stripped"))
+    return stripped.select(
+        *keep, F.posexplode(tokens_of_stripped(F.col("_line"), F.col("_stripped")))
+        .alias("pos", "word"))
+
+
+def _explode(lines: DataFrame, case) -> DataFrame:
+    return explode_words(lines, case).select(
+        "line_id", F.col("pos").cast("int").alias("pos"), "record_key", "word")
 
 
 def words_lowercase(lines: DataFrame) -> DataFrame:
     """One row per lower-cased token: line_id, pos, record_key, word."""
-    return _explode(lines, lower_tokens)
+    return _explode(lines, F.lower)
 
 
 def words_uppercase(lines: DataFrame) -> DataFrame:
     """One row per upper-cased token: line_id, pos, record_key, word."""
-    return _explode(lines, upper_tokens)
+    return _explode(lines, F.upper)
 
 
 def words_with_prefix(words: DataFrame, prefix: str = "a") -> DataFrame:

@@ -25,7 +25,8 @@ from keyedflow.session import fresh_path
 from keyedflow.sources.delimited import MOVIE_FIELDS, USER_FIELDS, user_records
 from keyedflow.sources.tables import read_table
 from keyedflow.streaming import jobs, snapshots, state
-from keyedflow.streaming.replay import month_of, replay_by_period, stage_split
+from keyedflow.streaming.replay import (month_of, quarter_of, replay_by_period,
+                                       replay_in_slices, stage_split)
 from keyedflow.streaming.sinks import AVRO
 
 NESTED = jobs.NESTED
@@ -280,11 +281,15 @@ def source_avro_stream_query(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ratings_dedup_query(spark: SparkSession, base: str) -> DataFrame:
-    """The rating log written once per record by the streaming dedup job."""
+    """The rating log written once per record by the streaming dedup job.
+
+    The log arrives in three slices, so a copy can come in a later
+    micro-batch than its first delivery and must be dropped there.
+    """
     root = fresh_path(spark, "ratings-dedup")
     stage, out, ckpt = f"{root}/in", f"{root}/out", f"{root}/ckpt"
     ratings = read_table(spark, base, "rating_events")
-    replay_by_period(ratings, month_of(F.col("log_time")), stage,
+    replay_in_slices(ratings, 3, stage,
                      lambda _: jobs.ratings_dedup_job(spark, stage, out, ckpt, glob=NESTED))
     return _batches(spark, f"{out}/log").select(
         "event_seq", "topic_part", "record_key", "ruid", "rmid", "rating", "timestamp",
@@ -315,12 +320,12 @@ def rating_count_update_log_query(spark: SparkSession, base: str) -> DataFrame:
 
 # ------------------------------------------------------------------ users
 def users_table_upsert_query(spark: SparkSession, base: str) -> DataFrame:
-    """The stored user table after merging the change log month by month."""
+    """The stored user table after merging the change log quarter by quarter."""
     root = fresh_path(spark, "users-upsert")
     stage, out, ckpt = f"{root}/in", f"{root}/out", f"{root}/ckpt"
     seed = user_records(read_table(spark, base, "user_lines"))
     changes = read_table(spark, base, "profile_updates")
-    replay_by_period(changes, month_of(F.col("log_time")), stage,
+    replay_by_period(changes, quarter_of(F.col("log_time")), stage,
                      lambda _: jobs.users_upsert_job(spark, stage, out, ckpt, glob=NESTED,
                                                      seed=seed))
     return jobs.current_users(spark, out)

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow.operators import sketches
-from keyedflow.operators.words import (count_words, lookup_counts, rekey_by_value,
+from keyedflow.operators.words import (count_words, explode_words, lookup_counts,
+                                       rekey_by_value,
                                        words_lowercase, words_uppercase,
                                        words_with_prefix)
 from keyedflow.operators.asof import asof_running_count
-from keyedflow.functions.text import lower_tokens
 from keyedflow.sources.tables import read_records, read_table
 
 # ---------------------------------------------------------------- DuckDB SQL
@@ -151,8 +151,7 @@ def word_count_as_of_lookup_query(spark: SparkSession, base: str,
     requests = read_table(spark, base, "word_lookups")
     asked = requests.where(F.col("word").isNotNull()).select("word").distinct()
     ls = lines(spark, base)
-    occurrences = ls.select(
-        "log_time", F.posexplode(lower_tokens(F.col("value"))).alias("pos", "word"))
+    occurrences = explode_words(ls, F.lower, keep=("log_time",))
     per_time = (occurrences.join(asked, "word", "left_semi")
                 .groupBy("word", "log_time").agg(F.count(F.lit(1)).alias("n")))
     probes = requests.where(F.col("word").isNotNull())

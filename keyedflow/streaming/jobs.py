@@ -37,12 +37,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from keyedflow.functions.render import decimal_key, render_pair
-from keyedflow.functions.text import lower_tokens
 from keyedflow.operators.movies import count_with_genre, filter_year
 from keyedflow.operators.ratings import failed_checks
 from keyedflow.operators.records import part_of
 from keyedflow.operators.tables import profile_changes
-from keyedflow.operators.words import (words_lowercase, words_uppercase,
+from keyedflow.operators.words import (explode_words, words_lowercase, words_uppercase,
                                        words_with_prefix)
 from keyedflow.sources.delimited import (MOVIE_FIELDS, USER_FIELDS, movie_records,
                                          rejects, user_records)
@@ -137,8 +136,8 @@ def word_counts(lines: DataFrame, period_col: str | None = None) -> DataFrame:
     With ``period_col`` the latest period label of each word's lines is kept
     beside its count, which labels each micro-batch's new totals.
     """
-    words = lines.select(*([period_col] if period_col else []),
-                         F.explode(lower_tokens(F.col("value"))).alias("word"))
+    keep = (period_col,) if period_col else ()
+    words = explode_words(lines, F.lower, keep=keep).select(*keep, "word")
     aggs = [F.count(F.lit(1)).alias("count")]
     if period_col:
         aggs.append(F.max(period_col).alias("batch"))

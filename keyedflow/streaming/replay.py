@@ -22,6 +22,11 @@ def month_of(ts: Column) -> Column:
     return F.date_format(ts, "yyyy-MM")
 
 
+def quarter_of(ts: Column) -> Column:
+    """Calendar quarter of a timestamp, ``yyyy-Qn``."""
+    return F.concat(F.year(ts).cast("string"), F.lit("-Q"), F.quarter(ts).cast("string"))
+
+
 def periods(df: DataFrame, period: Column) -> list[str]:
     return [r[0] for r in df.select(period.alias("p")).distinct().orderBy("p").collect()
             if r[0] is not None]
@@ -52,3 +57,29 @@ def stage_split(log: DataFrame, first: Column, stage_dir: str,
     log.where(~first | first.isNull()).write.mode("overwrite").parquet(
         f"{stage_dir.rstrip('/')}/part=2")
     run_rest()
+
+
+def replay_in_slices(log: DataFrame, slices: int, stage_dir: str,
+                     run_once: Callable[[int], None]) -> None:
+    """Stages the log in ``slices`` consecutive slices of its rows and runs
+    the job after each, so copies of one record can arrive in different
+    micro-batches.  Slices follow the rows' position in the scan; the cut
+    points are approximate quantiles of that position (a few numbers on
+    the driver).
+    """
+    placed = log.withColumn("_pos", F.monotonically_increasing_id()).persist()
+    try:
+        cuts = placed.approxQuantile("_pos", [i / slices for i in range(1, slices)], 0.001)
+        bounds = [None, *cuts, None]
+        for i in range(slices):
+            lo, hi = bounds[i], bounds[i + 1]
+            cond = F.lit(True)
+            if lo is not None:
+                cond = cond & (F.col("_pos") >= F.lit(lo))
+            if hi is not None:
+                cond = cond & (F.col("_pos") < F.lit(hi))
+            (placed.where(cond).drop("_pos").write.mode("overwrite")
+             .parquet(f"{stage_dir.rstrip('/')}/slice={i}"))
+            run_once(i)
+    finally:
+        placed.unpersist()
