@@ -20,7 +20,7 @@ Output layout per job (under ``--output``):
                   ``log/batch_id=N`` per micro-batch when fanned out
 * ``print/``      labelled print lines, ``batch_id=N`` per micro-batch
 * ``updates/``    new totals per micro-batch, ``batch_id=N``
-* ``compacted/``  latest value per key, snapshots ``v=N``
+* ``compacted/``  latest value per key, snapshots ``snapshot_id=N``
 * ``records/``    Avro records, ``batch_id=N/part=P``; ``rejects/`` bad lines
 """
 
@@ -195,7 +195,7 @@ def movie_filter_job(spark: SparkSession, input_dir: str, output: str, checkpoin
         if base is not None:
             merged = base.select("year", F.col("count").alias("n")).unionByName(merged)
         new = merged.groupBy("year").agg(F.sum("n").cast("long").alias("count"))
-        new.write.mode("overwrite").parquet(_p(output, "totals", f"v={bid}"))
+        new.write.mode("overwrite").parquet(_p(output, "totals", f"{snapshots.SNAPSHOT}={bid}"))
         touched = new.join(counts.select("year"), "year", "left_semi")
         write_batch(touched.select(print_line("count-1997", F.col("year"), F.col("count"))
                                    .alias("line")), _p(output, "print_counts"), bid, fmt="text")

@@ -1,10 +1,10 @@
 """Tables kept current by streaming upserts, stored as numbered snapshots.
 
 Plain file formats cannot update rows in place, so an upserted table is a
-folder of snapshots ``v=N``: after micro-batch ``N`` the job merges the
+folder of snapshots ``snapshot_id=N``: after micro-batch ``N`` the job merges the
 batch into the latest snapshot before ``N`` and writes the result as
-``v=N``.  Readers take the highest snapshot.  Replaying batch ``N`` after a
-failure rebuilds the same ``v=N`` from the same inputs, so a replay changes
+``snapshot_id=N``.  Readers take the highest snapshot.  Replaying batch ``N`` after a
+failure rebuilds the same ``snapshot_id=N`` from the same inputs, so a replay changes
 nothing, and a reader never sees a half-merged table because the previous
 snapshot stays intact until the new one is committed.
 
@@ -22,6 +22,9 @@ from pyspark.sql.utils import AnalysisException
 
 from keyedflow.operators.tables import latest_by_key
 
+# Name of the folder-level column that numbers snapshots.
+SNAPSHOT = "snapshot_id"
+
 
 def latest_snapshot(spark: SparkSession, path: str, before: int | None = None
                     ) -> DataFrame | None:
@@ -30,11 +33,11 @@ def latest_snapshot(spark: SparkSession, path: str, before: int | None = None
         all_versions = spark.read.parquet(path)
     except AnalysisException:
         return None
-    versions = all_versions if before is None else all_versions.where(F.col("v") < before)
-    top = versions.agg(F.max("v")).first()[0]
+    versions = all_versions if before is None else all_versions.where(F.col(SNAPSHOT) < before)
+    top = versions.agg(F.max(SNAPSHOT)).first()[0]
     if top is None:
         return None
-    return all_versions.where(F.col("v") == F.lit(top)).drop("v")
+    return all_versions.where(F.col(SNAPSHOT) == F.lit(top)).drop(SNAPSHOT)
 
 
 def upsert(spark: SparkSession, path: str, batch: DataFrame, version: int, *,
@@ -53,4 +56,4 @@ def upsert(spark: SparkSession, path: str, batch: DataFrame, version: int, *,
         rows = base.select(*cols, F.lit(False).alias("_deleted")).unionByName(rows)
     merged = latest_by_key(rows, key=key, order=order, value_cols=value_cols,
                            deleted="_deleted")
-    merged.write.mode("overwrite").parquet(f"{path.rstrip('/')}/v={version}")
+    merged.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{SNAPSHOT}={version}")
