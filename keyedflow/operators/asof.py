@@ -8,14 +8,18 @@ Spark has no as-of join, and the plain ways to write one fail at scale:
   sides puts all rows of one key into one task, and one user or one word can
   hold a third of all rows.
 
-Both operators here partition by ``(key, time bucket)`` instead.  Inside a
-bucket, one sort of the union gives each probe the latest version (or the
-running total) before it.  What happened in earlier buckets is carried in
-through a small per-(key, bucket) summary: the last version per bucket, or
-the total per bucket, pre-aggregated map-side and scanned per key in bucket
-order.  That summary has at most one row per key and bucket, so a hot key
-costs one row per bucket there, and its probes are spread over as many tasks
-as it has buckets.  The work stays linear in the input; no pairs are formed.
+The operators here partition by ``(key, bucket)``.  A key with at most
+``rows_per_task`` rows (probes plus versions) keeps one bucket, so most keys
+need no extra work.  A hot key's time range is cut into about
+``rows / rows_per_task`` equal buckets, so its rows spread over that many
+tasks.  Inside a bucket one sort of the union gives each probe the latest
+version (or the running total) before it; what happened in earlier buckets
+of the key is carried in through a small summary with one row per (key,
+bucket): the last version of the bucket, or its total, aggregated map-side.
+
+The hot-key table has at most ``total_rows / rows_per_task`` rows, a bound
+that follows from its definition, so it is broadcast to the tasks that
+assign buckets.  The work stays linear in the input; no pairs are formed.
 """
 
 from __future__ import annotations
@@ -24,10 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _MIN_LONG = -(2 ** 63)
-
-
-def _micros(ts: Column) -> Column:
-    return F.unix_micros(ts)
+ROWS_PER_TASK = 1_000_000
 
 
 def _order(df: DataFrame, name: str) -> Column:
@@ -37,46 +38,61 @@ def _order(df: DataFrame, name: str) -> Column:
     return F.col(name).cast("long")
 
 
-def _bucket(order: Column, width: int) -> Column:
-    return F.floor(order / F.lit(width)).cast("long")
+def hot_key_widths(frames: list[DataFrame], rows_per_task: int) -> DataFrame:
+    """Bucket width for each key with more than ``rows_per_task`` rows.
 
-
-def _width(df: DataFrame, name: str, bucket_seconds: int) -> int:
-    """Bucket width in order units: seconds for timestamps, else as given."""
-    if df.schema[name].dataType.typeName() in ("timestamp", "timestamp_ntz"):
-        return bucket_seconds * 1_000_000
-    return bucket_seconds
+    ``frames`` hold ``_k`` and ``_t`` (order values; ``_MIN_LONG`` means
+    before all time and is left out of the range).  A hot key with ``n`` rows
+    over the range ``lo..hi`` gets width ``(hi - lo + 1) * rows_per_task / n``.
+    """
+    keys = frames[0].select("_k", "_t")
+    for f in frames[1:]:
+        keys = keys.unionByName(f.select("_k", "_t"))
+    real = F.when(F.col("_t") > F.lit(_MIN_LONG), F.col("_t"))
+    stats = keys.groupBy("_k").agg(F.count(F.lit(1)).alias("_n"), F.min(real).alias("_lo"),
+                                   F.max(real).alias("_hi"))
+    width = F.greatest(F.lit(1.0), (F.col("_hi") - F.col("_lo") + F.lit(1))
+                       * F.lit(float(rows_per_task)) / F.col("_n"))
+    return (stats.where((F.col("_n") > rows_per_task) & F.col("_lo").isNotNull())
+            .select("_k", F.floor(width).cast("long").alias("_width")))
+
+
+def with_buckets(frame: DataFrame, widths: DataFrame) -> DataFrame:
+    """Adds ``_b``: 0 for ordinary keys, ``floor(_t / width)`` for hot keys."""
+    joined = frame.join(F.broadcast(widths), "_k", "left")
+    bucket = F.when(F.col("_width").isNull(), F.lit(0).cast("long")).otherwise(
+        F.floor(F.col("_t") / F.col("_width")).cast("long"))
+    return joined.withColumn("_b", bucket).drop("_width")
 
 
 def asof_latest(probes: DataFrame, versions: DataFrame, *, key: str,
                 probe_time: str, version_time: str, version_seq: str,
                 value_cols: list[str], deleted: str | None = None,
-                bucket_seconds: int = 86400) -> DataFrame:
+                rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Each probe with the latest version of its key at or before its time.
 
-    ``versions`` holds ``key``, ``version_time`` (a timestamp; null means
-    before all time), ``version_seq`` (orders versions at the same time) and
-    the ``value_cols``; a true ``deleted`` column marks a delete.  A version
-    at the same instant as a probe counts as earlier.
+    ``versions`` holds ``key``, ``version_time`` (a timestamp or a number;
+    null means before all time), ``version_seq`` (orders versions at the
+    same time) and the ``value_cols``; a true ``deleted`` column marks a
+    delete.  A version at the same instant as a probe counts as earlier.
 
     Returns every probe column plus the value columns and ``matched``: false
     when the key had no version yet or its latest version is a delete, and
     then the value columns are null.
     """
     probe_cols = probes.columns
-    width = _width(probes, probe_time, bucket_seconds)
     deleted_expr = F.col(deleted) if deleted else F.lit(False)
     v = versions.select(
         F.col(key).alias("_k"),
         F.coalesce(_order(versions, version_time), F.lit(_MIN_LONG)).alias("_t"),
         F.col(version_seq).cast("long").alias("_seq"),
         F.struct(F.coalesce(deleted_expr, F.lit(False)).alias("_del"),
-                 *[F.col(c) for c in value_cols]).alias("_v"),
-    ).withColumn("_b", _bucket(F.col("_t"), width))
-    p = probes.select(
-        F.col(key).alias("_k"), _order(probes, probe_time).alias("_t"),
-        F.struct(*[F.col(c) for c in probe_cols]).alias("_p"),
-    ).withColumn("_b", _bucket(F.col("_t"), width))
+                 *[F.col(c) for c in value_cols]).alias("_v"))
+    p = probes.select(F.col(key).alias("_k"), _order(probes, probe_time).alias("_t"),
+                      F.struct(*[F.col(c) for c in probe_cols]).alias("_p"))
+    widths = hot_key_widths([p, v], rows_per_task)
+    v = with_buckets(v, widths)
+    p = with_buckets(p, widths)
 
     # Latest version per (key, bucket); the struct orders by time, then seq.
     per_bucket = (v.groupBy("_k", "_b")
@@ -113,22 +129,22 @@ def asof_latest(probes: DataFrame, versions: DataFrame, *, key: str,
 
 def asof_running_count(probes: DataFrame, events: DataFrame, *, key: str,
                        probe_time: str, event_time: str, weight: str,
-                       bucket_seconds: int = 86400,
+                       rows_per_task: int = ROWS_PER_TASK,
                        result: str = "count") -> DataFrame:
     """Each probe with the total ``weight`` of its key's events up to its time.
 
     Events at the same instant as a probe are included.  Times may be
-    timestamps or numbers (then ``bucket_seconds`` is a width in their units).  Returns every
-    probe column plus ``result`` (0 when nothing happened yet).
+    timestamps or numbers.  Returns every probe column plus ``result`` (0
+    when nothing happened yet).
     """
     probe_cols = probes.columns
-    width = _width(probes, probe_time, bucket_seconds)
     e = events.select(F.col(key).alias("_k"), _order(events, event_time).alias("_t"),
-                      F.col(weight).cast("long").alias("_w")
-                      ).withColumn("_b", _bucket(F.col("_t"), width))
+                      F.col(weight).cast("long").alias("_w"))
     p = probes.select(F.col(key).alias("_k"), _order(probes, probe_time).alias("_t"),
-                      F.struct(*[F.col(c) for c in probe_cols]).alias("_p")
-                      ).withColumn("_b", _bucket(F.col("_t"), width))
+                      F.struct(*[F.col(c) for c in probe_cols]).alias("_p"))
+    widths = hot_key_widths([p, e], rows_per_task)
+    e = with_buckets(e, widths)
+    p = with_buckets(p, widths)
 
     per_bucket = (e.groupBy("_k", "_b").agg(F.sum("_w").alias("_n"))
                   .select("_k", "_b", "_n", F.lit(False).alias("_probe")))
@@ -152,22 +168,23 @@ def asof_running_count(probes: DataFrame, events: DataFrame, *, key: str,
 
 
 def running_number(df: DataFrame, *, key: str, order: str,
-                   bucket_width: int, result: str = "count") -> DataFrame:
+                   rows_per_task: int = ROWS_PER_TASK, result: str = "count") -> DataFrame:
     """Numbers the rows of each key 1, 2, 3, ... along ``order``.
 
     ``order`` must be unique within a key.  Rows are partitioned by (key,
-    order bucket): each bucket is numbered on its own and offset by the row
-    count of the key's earlier buckets, so a key with a third of all rows is
-    still spread over many tasks.
+    bucket of ``order``): each bucket is numbered on its own and offset by
+    the row count of the key's earlier buckets, so a key with a third of all
+    rows is still spread over many tasks.
     """
-    b = _bucket(_order(df, order), bucket_width)
-    rows = df.withColumn("_b", b)
-    per_bucket = rows.groupBy(key, "_b").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(key).orderBy("_b").rangeBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select(key, "_b", F.coalesce(F.sum("_n").over(before), F.lit(0))
+    framed = df.withColumn("_k", F.col(key)).withColumn("_t", _order(df, order))
+    widths = hot_key_widths([framed], rows_per_task)
+    rows = with_buckets(framed, widths)
+    per_bucket = rows.groupBy("_k", "_b").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("_k").orderBy("_b").rangeBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.select("_k", "_b", F.coalesce(F.sum("_n").over(before), F.lit(0))
                               .alias("_carry"))
-    within = Window.partitionBy(key, "_b").orderBy(order)
+    within = Window.partitionBy("_k", "_b").orderBy("_t")
     numbered = rows.withColumn("_in", F.row_number().over(within))
-    return (numbered.join(carry, [key, "_b"])
+    return (numbered.join(carry, ["_k", "_b"])
             .withColumn(result, (F.col("_carry") + F.col("_in")).cast("long"))
-            .drop("_b", "_carry", "_in"))
+            .drop("_k", "_t", "_b", "_carry", "_in"))

@@ -28,16 +28,17 @@ def count_by_movie(ratings: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("count")))
 
 
-def count_changelog(ratings: DataFrame, bucket_width: int = 1 << 20) -> DataFrame:
+def count_changelog(ratings: DataFrame, rows_per_task: int = 1_000_000) -> DataFrame:
     """Each record with its movie's running total: event_seq, movie_id, count.
 
     Totals, not deltas: the n-th record of a movie along event_seq carries n.
-    Numbering runs per (movie, event_seq bucket) with carried-in offsets, so
-    a hot movie is spread over many tasks.
+    Numbering runs per (movie, event_seq bucket) with carried-in offsets; a
+    movie with more than ``rows_per_task`` records is cut into buckets of
+    about that size, so a hot movie is spread over many tasks.
     """
     keyed = ratings.select("event_seq", decimal_key("rmid").alias("movie_id"))
     return running_number(keyed, key="movie_id", order="event_seq",
-                          bucket_width=bucket_width, result="count"
+                          rows_per_task=rows_per_task, result="count"
                           ).select("event_seq", "movie_id", "count")
 
 

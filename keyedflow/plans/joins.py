@@ -196,7 +196,7 @@ def rating_join_unmatched_query(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _asof_users(spark: SparkSession, base: str, with_import: bool,
-                bucket_seconds: int) -> DataFrame:
+                rows_per_task: int) -> DataFrame:
     r = keyed_ratings(spark, base).drop("record_key")
     changes = profile_changes(user_plans.profile_updates(spark, base)
                               ).where(F.col("key").isNotNull())
@@ -206,32 +206,32 @@ def _asof_users(spark: SparkSession, base: str, with_import: bool,
         changes = imported.unionByName(changes)
     joined = asof_latest(r, changes, key="key", probe_time="log_time", version_time="vtime",
                          version_seq="seq", value_cols=USER_FIELDS, deleted="deleted",
-                         bucket_seconds=bucket_seconds)
+                         rows_per_task=rows_per_task)
     return joined.where("matched").select(*JOINED)
 
 
 def join_stream_table_asof_query(spark: SparkSession, base: str,
-                                 bucket_seconds: int = 7 * 86400) -> DataFrame:
+                                 rows_per_task: int = 1_000_000) -> DataFrame:
     """Each rating with its user's profile version current at its log time."""
-    return _asof_users(spark, base, with_import=False, bucket_seconds=bucket_seconds)
+    return _asof_users(spark, base, with_import=False, rows_per_task=rows_per_task)
 
 
 def rating_user_join_job_query(spark: SparkSession, base: str,
-                               bucket_seconds: int = 7 * 86400) -> DataFrame:
+                               rows_per_task: int = 1_000_000) -> DataFrame:
     """Rendered pairs of each rating and its user version at its log time.
 
     The user log starts with the CSV import, which precedes every rating,
     and continues with the profile changes in log-time order.
     """
-    joined = _asof_users(spark, base, with_import=True, bucket_seconds=bucket_seconds)
+    joined = _asof_users(spark, base, with_import=True, rows_per_task=rows_per_task)
     return joined.select("event_seq", "key",
                          render_pair(RATING_FIELDS, USER_FIELDS).alias("value"))
 
 
 def rating_count_by_age_query(spark: SparkSession, base: str,
-                              bucket_seconds: int = 7 * 86400) -> DataFrame:
+                              rows_per_task: int = 1_000_000) -> DataFrame:
     """Ratings per AGE text of the user version current at each rating."""
-    joined = _asof_users(spark, base, with_import=True, bucket_seconds=bucket_seconds)
+    joined = _asof_users(spark, base, with_import=True, rows_per_task=rows_per_task)
     return joined.groupBy(F.col("AGE").alias("age")).agg(F.count(F.lit(1)).alias("count"))
 
 

@@ -192,25 +192,25 @@ def state_restart_fresh_query(spark: SparkSession, base: str) -> DataFrame:
     return state.scan(spark, f"{root}/ckpt/count-two")
 
 
-def _monthly_word_counts(spark: SparkSession, base: str) -> str:
+def _monthly_word_counts(spark: SparkSession, base: str, outputs: tuple[str, ...]) -> str:
     root = fresh_path(spark, "word-count-monthly")
     stage, out, ckpt = f"{root}/in", f"{root}/out", f"{root}/ckpt"
     text = read_table(spark, base, "text_lines")
     replay_by_period(text, month_of(F.col("log_time")), stage,
                      lambda _: jobs.word_count_job(spark, stage, out, ckpt, glob=NESTED,
-                                                   period_col="month"))
+                                                   period_col="month", outputs=outputs))
     return out
 
 
 def sink_count_updates_query(spark: SparkSession, base: str) -> DataFrame:
     """The word-count update log with one micro-batch per month."""
-    out = _monthly_word_counts(spark, base)
+    out = _monthly_word_counts(spark, base, ("updates",))
     return _batches(spark, f"{out}/updates").select("batch", "word", "count")
 
 
 def sink_compacted_query(spark: SparkSession, base: str) -> DataFrame:
     """The compacted word-count table after monthly micro-batches."""
-    out = _monthly_word_counts(spark, base)
+    out = _monthly_word_counts(spark, base, ("compacted",))
     return compacted(spark, out, "word")
 
 
@@ -314,7 +314,7 @@ def rating_count_update_log_query(spark: SparkSession, base: str) -> DataFrame:
     ratings = read_table(spark, base, "rating_events")
     replay_by_period(ratings, month_of(F.col("log_time")), stage,
                      lambda _: jobs.rating_count_job(spark, stage, out, ckpt, glob=NESTED,
-                                                     period_col="month"))
+                                                     period_col="month", outputs=("updates",)))
     return _batches(spark, f"{out}/updates").select("batch", "movie_id", "count")
 
 

@@ -140,13 +140,14 @@ def word_lookup_batch_query(spark: SparkSession, base: str) -> DataFrame:
 
 
 def word_count_as_of_lookup_query(spark: SparkSession, base: str,
-                                  bucket_seconds: int = 7 * 86400) -> DataFrame:
+                                  rows_per_task: int = 1_000_000) -> DataFrame:
     """Each lookup answered with the count as it stood at the request time.
 
     Only occurrences of asked words matter, so words are first semi-joined
     to the distinct asked words, then counted per (word, log time).  The
-    running count at each request comes from a time-bucketed as-of sum, so a
-    very frequent word is spread over many tasks instead of one.
+    running count at each request comes from an as-of sum that cuts a very
+    frequent word into time buckets of about ``rows_per_task`` rows, so it is
+    spread over many tasks instead of one.
     """
     requests = read_table(spark, base, "word_lookups")
     asked = requests.where(F.col("word").isNotNull()).select("word").distinct()
@@ -157,7 +158,7 @@ def word_count_as_of_lookup_query(spark: SparkSession, base: str,
     probes = requests.where(F.col("word").isNotNull())
     counted = asof_running_count(
         probes, per_time, key="word", probe_time="asked_at", event_time="log_time",
-        weight="n", bucket_seconds=bucket_seconds, result="count")
+        weight="n", rows_per_task=rows_per_task, result="count")
     answered = counted.select("request_id", F.when(F.col("count") > 0, F.col("count"))
                               .alias("count"))
     return (requests.join(answered, "request_id", "left")

@@ -108,10 +108,15 @@ def words_uppercase_job(spark: SparkSession, input_dir: str, output: str, checkp
     return _finish(q, available_now)
 
 
+COUNT_OUTPUTS = ("updates", "print", "compacted")
+
+
 def _count_outputs(output: str, key: str, label: str, compact: bool,
-                   extra: list[str] | None = None) -> Callable[[DataFrame, int], None]:
+                   extra: list[str] | None = None,
+                   outputs: tuple[str, ...] = COUNT_OUTPUTS) -> Callable[[DataFrame, int], None]:
     """Writes each batch's new totals to the update log and the print log,
-    and (if ``compact``) upserts them into the compacted table."""
+    and (if ``compact``) upserts them into the compacted table.  ``outputs``
+    picks which of the three a run keeps."""
     extra = extra or []
 
     def updates(batch: DataFrame, bid: int) -> None:
@@ -126,7 +131,8 @@ def _count_outputs(output: str, key: str, label: str, compact: bool,
         rows = batch.select(key, F.lit(bid).cast("long").alias("batch_id"), "count")
         snapshots.upsert(spark, _p(output, "compacted"), rows, bid, key=key,
                          order=["batch_id"], value_cols=["count"])
-    writers = [updates, show] + ([compacted] if compact else [])
+    chosen = {"updates": updates, "print": show, "compacted": compacted}
+    writers = [chosen[o] for o in outputs if o != "compacted" or compact]
     return fan_out(writers)
 
 
@@ -146,7 +152,8 @@ def word_counts(lines: DataFrame, period_col: str | None = None) -> DataFrame:
 
 def word_count_job(spark: SparkSession, input_dir: str, output: str, checkpoint: str, *,
                    name: str = "word-count", glob: str | None = None,
-                   period_col: str | None = None, available_now: bool = True):
+                   period_col: str | None = None, available_now: bool = True,
+                   outputs: tuple[str, ...] = COUNT_OUTPUTS):
     """Running, restartable word count.
 
     The counts live in durable state under ``checkpoint/name``: restarting
@@ -160,7 +167,7 @@ def word_count_job(spark: SparkSession, input_dir: str, output: str, checkpoint:
         lines = lines.withColumn(period_col, F.date_format("log_time", "yyyy-MM"))
     counts = word_counts(lines, period_col)
     each = _count_outputs(output, "word", "wordcount", compact=True,
-                          extra=["batch"] if period_col else None)
+                          extra=["batch"] if period_col else None, outputs=outputs)
     q = start(counts, _p(checkpoint, name), mode="update", each_batch=each,
               available_now=available_now, name=None)
     return _finish(q, available_now)
@@ -306,7 +313,8 @@ def rating_stream(spark: SparkSession, input_dir: str, glob: str | None = None,
 
 def rating_count_job(spark: SparkSession, input_dir: str, output: str, checkpoint: str, *,
                      name: str = "rating-count", glob: str | None = None,
-                     period_col: str | None = None, available_now: bool = True):
+                     period_col: str | None = None, available_now: bool = True,
+                     outputs: tuple[str, ...] = ("updates", "print")):
     """Running count of distinct rating records per movie id text.
 
     Each micro-batch appends its new totals to ``updates/`` (not compacted)
@@ -321,7 +329,7 @@ def rating_count_job(spark: SparkSession, input_dir: str, output: str, checkpoin
         aggs.append(F.max(period_col).alias("batch"))
     counts = keyed.groupBy("movie_id").agg(*aggs)
     each = _count_outputs(output, "movie_id", "ratings-by-movie", compact=False,
-                          extra=["batch"] if period_col else None)
+                          extra=["batch"] if period_col else None, outputs=outputs)
     q = start(counts, _p(checkpoint, name), mode="update", each_batch=each,
               available_now=available_now)
     return _finish(q, available_now)

@@ -47,10 +47,10 @@ def test_asof_example_sequence(spark):
     versions = spark.createDataFrame(
         [("u", _t(2), 1, False, "A"), ("u", _t(3), 2, False, "B"), ("u", _t(5), 3, True, None)],
         "key string, vt timestamp, seq long, gone boolean, v string")
-    for width in (1, 2, 86400):
+    for rows in (1, 2, 1000):
         got = asof_latest(probes, versions, key="key", probe_time="at", version_time="vt",
                           version_seq="seq", value_cols=["v"], deleted="gone",
-                          bucket_seconds=width)
+                          rows_per_task=rows)
         assert sorted((r.id, r.v) for r in got.where("matched").collect()) == [(2, "A"), (3, "B")]
 
 
@@ -81,10 +81,10 @@ def test_asof_matches_brute_force_on_random_input(spark):
     vdf = spark.createDataFrame(versions, "key string, vt timestamp, seq long, gone boolean, "
                                           "v string")
     want = _brute_asof(probes, versions)
-    for width in (7, 600, 100000):
+    for rows in (3, 40, 100000):
         got = asof_latest(pdf, vdf, key="key", probe_time="at", version_time="vt",
                           version_seq="seq", value_cols=["v"], deleted="gone",
-                          bucket_seconds=width)
+                          rows_per_task=rows)
         assert {r.id: r.v for r in got.collect()} == want
 
 
@@ -96,9 +96,9 @@ def test_running_count_matches_brute_force(spark):
     edf = spark.createDataFrame(events, "k string, t timestamp, n long")
     pdf = spark.createDataFrame(probes, "id long, k string, at timestamp")
     want = {i: sum(n for k2, t, n in events if k2 == k and t <= at) for i, k, at in probes}
-    for width in (5, 100, 10000):
+    for rows in (3, 40, 100000):
         got = asof_running_count(pdf, edf, key="k", probe_time="at", event_time="t",
-                                 weight="n", bucket_seconds=width, result="c")
+                                 weight="n", rows_per_task=rows, result="c")
         assert {r.id: r.c for r in got.collect()} == want
 
 
@@ -145,7 +145,8 @@ def test_unmatched_and_matched_cover_every_rating(spark, odd):
     assert matched.isdisjoint(dropped) and matched | dropped == every
 
 
-def test_asof_bucket_width_does_not_change_result(spark, sf001):
-    a = rows_of(J.join_stream_table_asof_query(spark, sf001, bucket_seconds=3600))
-    b = rows_of(J.join_stream_table_asof_query(spark, sf001, bucket_seconds=400 * 86400))
+def test_asof_hot_key_split_does_not_change_result(spark, sf001):
+    """Cutting every user into buckets of 50 rows gives the same join."""
+    a = rows_of(J.join_stream_table_asof_query(spark, sf001, rows_per_task=50))
+    b = rows_of(J.join_stream_table_asof_query(spark, sf001))
     assert a == b

@@ -78,7 +78,7 @@ def test_count_changelog_small_buckets(spark):
     """Totals run 1, 2, 3 per movie along event_seq, across bucket edges."""
     rows = [(i, 7 if i % 3 else 8) for i in range(1, 40)]
     df = spark.createDataFrame(rows, "event_seq long, rmid int")
-    got = rows_of(count_changelog(df, bucket_width=4))
+    got = rows_of(count_changelog(df, rows_per_task=4))
     seen = {}
     for seq, movie, n in sorted(got):
         seen[movie] = seen.get(movie, 0) + 1

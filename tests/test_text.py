@@ -118,11 +118,11 @@ def test_as_of_lookup_never_exceeds_final_count(spark, sf001):
             assert final[rid] is not None and n <= final[rid]
 
 
-def test_as_of_lookup_small_buckets_agree(spark, sf001):
-    """The bucket width changes the plan, never the answer."""
-    wide = rows_of(P.word_count_as_of_lookup_query(spark, sf001, bucket_seconds=365 * 86400))
-    narrow = rows_of(P.word_count_as_of_lookup_query(spark, sf001, bucket_seconds=3600))
-    assert wide == narrow
+def test_as_of_lookup_hot_word_split_agrees(spark, sf001):
+    """Cutting frequent words into small buckets changes the plan, not the answer."""
+    whole = rows_of(P.word_count_as_of_lookup_query(spark, sf001))
+    split = rows_of(P.word_count_as_of_lookup_query(spark, sf001, rows_per_task=20))
+    assert whole == split
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
