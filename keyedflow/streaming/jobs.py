@@ -45,6 +45,7 @@ from keyedflow.operators.words import (explode_words, words_lowercase, words_upp
                                        words_with_prefix)
 from keyedflow.sources.delimited import (MOVIE_FIELDS, USER_FIELDS, movie_records,
                                          rejects, user_records)
+from keyedflow.sources.avro import string_record_schema
 from keyedflow.sources.tables import read_stream
 from keyedflow.streaming import snapshots
 from keyedflow.streaming.dedup import drop_redelivered
@@ -272,22 +273,14 @@ def user_import_job(spark: SparkSession, input_dir: str, output: str, checkpoint
                        user_records, partitions, glob, available_now)
 
 
-def avro_record_schema(name: str, fields: list[str]) -> str:
-    """Avro schema of a record of nullable strings, plus its key."""
-    import json
-    cols = ["key", *fields]
-    return json.dumps({"type": "record", "name": name, "fields": [
-        {"name": c, "type": ["null", "string"], "default": None} for c in cols]
-        + [{"name": "line_id", "type": "long"}]})
-
-
 def convert_to_avro_job(spark: SparkSession, input_dir: str, output: str, checkpoint: str, *,
                         glob: str | None = None, available_now: bool = True):
     """Parsed movie records rewritten continuously as an Avro stream."""
     movies = movie_stream(spark, input_dir, glob).withColumn("key", F.col("MOVIEID"))
     out = movies.select("key", *MOVIE_FIELDS, "line_id")
     w = (out.writeStream.outputMode("append").format(AVRO)
-         .option("avroSchema", avro_record_schema("movie", MOVIE_FIELDS))
+         .option("avroSchema", string_record_schema("movie", ["key", *MOVIE_FIELDS],
+                                                    {"line_id": "long"}))
          .option("path", _p(output, "avro")).option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w
     return _finish(w.start(), available_now)
@@ -417,45 +410,46 @@ def _asof_stepper():
 
         The key's rows of this micro-batch are sorted by (time, side, seq);
         a version (side 0) replaces the current one, a rating (side 1) takes the
-        current one, starting from the version kept in state.  Each rating finds
-        its version by a forward fill of row positions, so the step stays
-        vectorised.
+        current one, starting from the version kept in state.  A running
+        maximum of version positions finds each rating's version, so the step
+        is a few numpy passes over the key's rows.
         """
-        rows = pd.concat(list(chunks), ignore_index=True)
-        rows = rows.sort_values(["t", "side", "seq"], kind="mergesort").reset_index(drop=True)
+        frames = list(chunks)
+        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        order = np.lexsort((rows["seq"].to_numpy(), rows["side"].to_numpy(),
+                            rows["t"].to_numpy()))
+        is_version = rows["side"].to_numpy()[order] == 0
+        gone = rows["deleted"].fillna(False).to_numpy(dtype=bool)[order]
+        fields = {c: rows[c].to_numpy(dtype=object)[order] for c in USER_FIELDS}
+        positions = np.where(is_version, np.arange(len(order)), -1)
+        latest = np.maximum.accumulate(positions) if len(order) else positions
         if state.exists:
             present, deleted, *values = state.get
         else:
             present, deleted, values = False, True, [None] * len(USER_FIELDS)
-        is_version = (rows["side"] == 0).to_numpy()
-        positions = np.where(is_version, np.arange(len(rows)), np.nan)
-        latest = pd.Series(positions).ffill().to_numpy()
         if is_version.any():
-            last = rows[is_version].iloc[-1]
-            state.update((True, bool(last["deleted"]),
-                          *[None if pd.isna(last[c]) else str(last[c]) for c in USER_FIELDS]))
-
-        ratings = rows[~is_version]
+            last = int(np.flatnonzero(is_version)[-1])
+            state.update((True, bool(gone[last]),
+                          *[None if pd.isna(fields[c][last]) else str(fields[c][last])
+                            for c in USER_FIELDS]))
         at = latest[~is_version]
-        from_batch = ~np.isnan(at)
-        pick = np.where(from_batch, at, 0).astype(int)
-        batch_deleted = rows["deleted"].to_numpy()[pick].astype(bool) if len(rows) else pick
-        live = np.where(from_batch, ~batch_deleted, bool(present) and not bool(deleted))
-        out = ratings[live]
-        if len(out) == 0:
-            yield pd.DataFrame({f.name: pd.Series(dtype="object") for f in _JOIN_OUT.fields})
+        from_batch = at >= 0
+        pick = np.where(from_batch, at, 0)
+        live = np.where(from_batch, ~gone[pick], bool(present) and not bool(deleted))
+        if not live.any():
             return
+        rating_rows = order[~is_version][live]
         chosen = pick[live]
         use_batch = from_batch[live]
-        user = {c: np.where(use_batch, rows[c].to_numpy()[chosen], values[i])
+        user = {c: np.where(use_batch, fields[c][chosen], values[i])
                 for i, c in enumerate(USER_FIELDS)}
         yield pd.DataFrame({
-            "event_seq": out["seq"].astype("int64").to_numpy(),
-            "key": out["key"].to_numpy(),
-            "ruid": out["ruid"].astype("int32").to_numpy(),
-            "rmid": out["rmid"].astype("int32").to_numpy(),
-            "rating": out["rating"].astype("int32").to_numpy(),
-            "timestamp": out["ts_ms"].astype("int64").to_numpy(),
+            "event_seq": rows["seq"].to_numpy()[rating_rows].astype("int64"),
+            "key": rows["key"].to_numpy()[rating_rows],
+            "ruid": rows["ruid"].to_numpy()[rating_rows].astype("int32"),
+            "rmid": rows["rmid"].to_numpy()[rating_rows].astype("int32"),
+            "rating": rows["rating"].to_numpy()[rating_rows].astype("int32"),
+            "timestamp": rows["ts_ms"].to_numpy()[rating_rows].astype("int64"),
             **user,
         })
     return _asof_step

@@ -18,7 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
+from keyedflow.sources.avro import AVRO
+
+__all__ = ["AVRO", "fan_out", "print_line", "run_to_end", "start", "write_batch"]
 
 
 def print_line(label: str, key: Column, value: Column) -> Column:

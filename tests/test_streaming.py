@@ -154,3 +154,18 @@ def test_import_parts_follow_keys(spark, job, sf001):
     recs = job(spark, sf001)
     assert recs.groupBy("key").agg(F.countDistinct("part").alias("n")).where("n > 1").count() == 0
     assert {r[0] for r in recs.select("part").distinct().collect()} <= {0, 1}
+
+
+def test_avro_rating_stream_round_trip(spark, sf001):
+    """Ratings written as Avro under the declared schema stream back typed."""
+    from keyedflow.sources.avro import RATING_AVRO_SCHEMA, read_avro_stream, write_avro
+    root = fresh_path(spark, "t-avro")
+    ratings = spark.read.parquet(f"{sf001}/rating_events.parquet").select(
+        "ruid", "rmid", "rating", "timestamp")
+    write_avro(ratings, f"{root}/in", RATING_AVRO_SCHEMA)
+    stream = read_avro_stream(spark, f"{root}/in", RATING_AVRO_SCHEMA)
+    assert [f.name for f in stream.schema.fields] == ["ruid", "rmid", "rating", "timestamp"]
+    q = (stream.writeStream.format("parquet").option("path", f"{root}/out")
+         .option("checkpointLocation", f"{root}/ckpt").trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert rows_of(spark.read.parquet(f"{root}/out")) == rows_of(ratings)
