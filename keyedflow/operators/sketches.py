@@ -1,8 +1,9 @@
 """Bounded-memory summaries: distinct counts and frequent items.
 
-``approx_distinct`` uses Spark's HyperLogLog++ aggregate: a fixed-size
-register array per group, merged map-side, so its cost does not depend on
-the number of distinct values and repeated rows cannot change it.
+``approx_distinct`` uses Spark's HLL sketch aggregates (Apache DataSketches):
+a fixed-size sketch per group, merged map-side, so its cost does not depend
+on the number of distinct values and repeated rows cannot change it.  Small
+groups stay exact lists inside the sketch.
 
 ``frequent_items`` finds every item with at least a given share of all rows
 in two passes:
@@ -28,33 +29,33 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def approx_distinct(df: DataFrame, col: str, rsd: float = 0.005) -> DataFrame:
-    """One row: ``distinct``, the HyperLogLog++ estimate of distinct ``col``."""
-    return df.agg(F.approx_count_distinct(col, rsd).cast("double").alias("distinct"))
+def approx_distinct(df: DataFrame, col: str, lg_k: int = 16, fan_in: int = 256) -> DataFrame:
+    """One row: ``distinct``, an HLL sketch estimate of the distinct ``col``.
+
+    Sketches are built per input partition and merged in two levels: first
+    into ``fan_in`` groups (by input partition), then into one.  A single
+    global merge would send every task's sketch to one reducer; two levels
+    keep each merge small.  With ``lg_k`` 16 the relative standard error is
+    about 0.4%.
+    """
+    level1 = (df.groupBy((F.spark_partition_id() % F.lit(fan_in)).alias("_g"))
+              .agg(F.hll_sketch_agg(F.col(col), lg_k).alias("_h")))
+    return level1.agg(
+        F.hll_sketch_estimate(F.hll_union_agg("_h")).cast("double").alias("distinct"))
 
 
-def approx_distinct_by(df: DataFrame, key: str, col: str, rsd: float = 0.01,
-                       name: str = "distinct", exact_below: int = 1000) -> DataFrame:
-    """Per ``key``, the number of distinct ``col``: exact when small, else HLL.
+def approx_distinct_by(df: DataFrame, key: str, col: str, lg_k: int = 14,
+                       name: str = "distinct") -> DataFrame:
+    """Per ``key``, an HLL sketch estimate of the distinct ``col``.
 
-    HyperLogLog's error bound is statistical: with a few values per key, one
-    register collision already costs 20%.  So every key gets a HyperLogLog++
-    sketch first (merged map-side, fixed size however hot the key), and the
-    keys whose estimate is below ``exact_below`` are counted exactly with a
-    two-level aggregate over their distinct (key, value) pairs, which is
-    shuffled by both columns and so stays even under a hot key.  Above the
-    threshold the sketch's relative error (``rsd``) applies.
+    Each map task keeps one sketch per key and sends it once, so a key with
+    a third of all rows costs one sketch per task.  Small groups are held
+    as exact lists inside the sketch, so a key with a handful of values is
+    counted without error; large groups carry a relative standard error of
+    about 0.8% at ``lg_k`` 14.
     """
-    sketch = (df.groupBy(key)
-              .agg(F.approx_count_distinct(col, rsd).cast("double").alias("_est")))
-    small = sketch.where(F.col("_est") < exact_below).select(key)
-    exact = (df.join(small, key, "left_semi").select(key, col).distinct()
-             .groupBy(key).agg(F.count(col).cast("double").alias("_exact")))
-    joined = sketch.join(exact, key, "left")
-    # a key whose values are all null has no exact row; it counts 0 distinct
-    value = F.when(F.col("_est") < exact_below, F.coalesce(F.col("_exact"), F.lit(0.0))
-                   ).otherwise(F.col("_est"))
-    return joined.select(key, value.alias(name))
+    return df.groupBy(key).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k)).cast("double").alias(name))
 
 
 _SUMMARY = T.StructType([

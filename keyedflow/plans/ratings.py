@@ -70,13 +70,13 @@ def rating_events_validate_query(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_distinct_raters_per_movie_query(spark: SparkSession, base: str,
-                                           rsd: float = 0.01) -> DataFrame:
+                                           lg_k: int = 14) -> DataFrame:
     """Estimated distinct users per movie.
 
-    Repeated rows cannot change a HyperLogLog sketch, so no de-duplication
-    shuffle is needed; the per-movie sketches merge map-side, which keeps
-    the hot movie cheap.
+    Repeated rows cannot change an HLL sketch, so no de-duplication shuffle
+    is needed; the per-movie sketches merge map-side, which keeps the hot
+    movie cheap.
     """
     rows = read_table(spark, base, "rating_events").select(
         decimal_key("rmid").alias("movie_id"), "ruid")
-    return sketches.approx_distinct_by(rows, "movie_id", "ruid", rsd, "raters")
+    return sketches.approx_distinct_by(rows, "movie_id", "ruid", lg_k, "raters")

@@ -166,14 +166,14 @@ def word_count_as_of_lookup_query(spark: SparkSession, base: str,
 
 
 def approx_distinct_words_query(spark: SparkSession, base: str,
-                                rsd: float = 0.005) -> DataFrame:
+                                lg_k: int = 16) -> DataFrame:
     """Estimated number of distinct lower-cased words.
 
-    A HyperLogLog sketch is insensitive to repeats, so re-delivered lines
-    need not be removed first: that saves the shuffle on line_id.
+    An HLL sketch is insensitive to repeats, so re-delivered lines need not
+    be removed first: that saves the shuffle on line_id.
     """
     words = words_lowercase(read_table(spark, base, "text_lines"))
-    return sketches.approx_distinct(words, "word", rsd).withColumnRenamed(
+    return sketches.approx_distinct(words, "word", lg_k).withColumnRenamed(
         "distinct", "distinct_words")
 
 
