@@ -38,6 +38,18 @@ def _order(df: DataFrame, name: str) -> Column:
     return F.col(name).cast("long")
 
 
+def _materialize(df: DataFrame, materialize: bool) -> DataFrame:
+    """The frame written once to the checkpoint folder and read back.
+
+    Each input of an as-of operator feeds three passes (key statistics,
+    per-bucket summary and the main sort).  Without this, every pass would
+    recompute the input's whole lineage (scans, parsing, de-duplication
+    shuffles).  ``checkpoint`` writes it to the shared checkpoint folder, so
+    it also survives the loss of the executors that computed it.
+    """
+    return df.checkpoint(eager=True) if materialize else df
+
+
 def hot_key_widths(frames: list[DataFrame], rows_per_task: int) -> DataFrame:
     """Bucket width for each key with more than ``rows_per_task`` rows.
 
@@ -68,7 +80,7 @@ def with_buckets(frame: DataFrame, widths: DataFrame) -> DataFrame:
 def asof_latest(probes: DataFrame, versions: DataFrame, *, key: str,
                 probe_time: str, version_time: str, version_seq: str,
                 value_cols: list[str], deleted: str | None = None,
-                rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+                rows_per_task: int = ROWS_PER_TASK, materialize: bool = True) -> DataFrame:
     """Each probe with the latest version of its key at or before its time.
 
     ``versions`` holds ``key``, ``version_time`` (a timestamp or a number;
@@ -90,6 +102,8 @@ def asof_latest(probes: DataFrame, versions: DataFrame, *, key: str,
                  *[F.col(c) for c in value_cols]).alias("_v"))
     p = probes.select(F.col(key).alias("_k"), _order(probes, probe_time).alias("_t"),
                       F.struct(*[F.col(c) for c in probe_cols]).alias("_p"))
+    v = _materialize(v, materialize)
+    p = _materialize(p, materialize)
     widths = hot_key_widths([p, v], rows_per_task)
     v = with_buckets(v, widths)
     p = with_buckets(p, widths)
@@ -130,7 +144,7 @@ def asof_latest(probes: DataFrame, versions: DataFrame, *, key: str,
 def asof_running_count(probes: DataFrame, events: DataFrame, *, key: str,
                        probe_time: str, event_time: str, weight: str,
                        rows_per_task: int = ROWS_PER_TASK,
-                       result: str = "count") -> DataFrame:
+                       result: str = "count", materialize: bool = True) -> DataFrame:
     """Each probe with the total ``weight`` of its key's events up to its time.
 
     Events at the same instant as a probe are included.  Times may be
@@ -142,6 +156,8 @@ def asof_running_count(probes: DataFrame, events: DataFrame, *, key: str,
                       F.col(weight).cast("long").alias("_w"))
     p = probes.select(F.col(key).alias("_k"), _order(probes, probe_time).alias("_t"),
                       F.struct(*[F.col(c) for c in probe_cols]).alias("_p"))
+    e = _materialize(e, materialize)
+    p = _materialize(p, materialize)
     widths = hot_key_widths([p, e], rows_per_task)
     e = with_buckets(e, widths)
     p = with_buckets(p, widths)
@@ -168,7 +184,8 @@ def asof_running_count(probes: DataFrame, events: DataFrame, *, key: str,
 
 
 def running_number(df: DataFrame, *, key: str, order: str,
-                   rows_per_task: int = ROWS_PER_TASK, result: str = "count") -> DataFrame:
+                   rows_per_task: int = ROWS_PER_TASK, result: str = "count",
+                   materialize: bool = True) -> DataFrame:
     """Numbers the rows of each key 1, 2, 3, ... along ``order``.
 
     ``order`` must be unique within a key.  Rows are partitioned by (key,
@@ -176,7 +193,8 @@ def running_number(df: DataFrame, *, key: str, order: str,
     the row count of the key's earlier buckets, so a key with a third of all
     rows is still spread over many tasks.
     """
-    framed = df.withColumn("_k", F.col(key)).withColumn("_t", _order(df, order))
+    framed = _materialize(df.withColumn("_k", F.col(key)).withColumn("_t", _order(df, order)),
+                          materialize)
     widths = hot_key_widths([framed], rows_per_task)
     rows = with_buckets(framed, widths)
     per_bucket = rows.groupBy("_k", "_b").agg(F.count(F.lit(1)).alias("_n"))

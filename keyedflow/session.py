@@ -19,7 +19,8 @@ STATE_STORE_ROCKSDB = (
 
 def build_session(app_name: str = "keyedflow", master: str | None = None,
                   shuffle_partitions: int | None = None,
-                  checkpoint_dir: str | None = None) -> SparkSession:
+                  checkpoint_dir: str | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """Create or reuse a session with the settings the jobs rely on.
 
     * UTC session time zone: month cuts and log times are UTC.
@@ -43,6 +44,9 @@ def build_session(app_name: str = "keyedflow", master: str | None = None,
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+    if driver_memory:
+        # takes effect only when this call starts the JVM (local mode)
+        builder = builder.config("spark.driver.memory", driver_memory)
     return builder.getOrCreate()
 
 

@@ -37,6 +37,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from keyedflow.functions.render import decimal_key, render_pair
+from keyedflow.operators.joins import bounded_broadcast
 from keyedflow.operators.movies import count_with_genre, filter_year
 from keyedflow.operators.ratings import failed_checks
 from keyedflow.operators.records import part_of
@@ -46,7 +47,7 @@ from keyedflow.operators.words import (explode_words, words_lowercase, words_upp
 from keyedflow.sources.delimited import (MOVIE_FIELDS, USER_FIELDS, movie_records,
                                          rejects, user_records)
 from keyedflow.sources.avro import string_record_schema
-from keyedflow.sources.tables import read_stream
+from keyedflow.sources.tables import RECORD_ID, read_stream
 from keyedflow.streaming import snapshots
 from keyedflow.streaming.dedup import drop_redelivered
 from keyedflow.streaming.sinks import (AVRO, fan_out, print_line, run_to_end, start,
@@ -290,7 +291,6 @@ def convert_to_avro_job(spark: SparkSession, input_dir: str, output: str, checkp
 def log_copy_job(spark: SparkSession, input_dir: str, output: str, checkpoint: str, *,
                  table: str, glob: str | None = None, available_now: bool = True):
     """A log read as a stream, each record once, appended to a Parquet log."""
-    from keyedflow.sources.tables import RECORD_ID
     unique = drop_redelivered(_source(spark, input_dir, table, glob), RECORD_ID[table])
     q = start(unique, checkpoint, fmt="parquet", path=_p(output, "log"),
               available_now=available_now)
@@ -419,7 +419,7 @@ def _asof_stepper():
         order = np.lexsort((rows["seq"].to_numpy(), rows["side"].to_numpy(),
                             rows["t"].to_numpy()))
         is_version = rows["side"].to_numpy()[order] == 0
-        gone = rows["deleted"].fillna(False).to_numpy(dtype=bool)[order]
+        gone = rows["deleted"].astype("boolean").fillna(False).to_numpy(dtype=bool)[order]
         fields = {c: rows[c].to_numpy(dtype=object)[order] for c in USER_FIELDS}
         positions = np.where(is_version, np.arange(len(order)), -1)
         latest = np.maximum.accumulate(positions) if len(order) else positions
@@ -533,7 +533,6 @@ def rating_user_global_join_job(spark: SparkSession, ratings_dir: str, users: Da
     before the stream starts; ratings keep their own key and are never
     shuffled for the lookup.
     """
-    from keyedflow.operators.joins import bounded_broadcast
     table, _ = bounded_broadcast(users)
     ratings = rating_stream(spark, ratings_dir, ratings_glob)
     joined = ratings.join(table, decimal_key(ratings["ruid"]) == table["key"], "inner")

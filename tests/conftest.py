@@ -23,7 +23,7 @@ def data_root() -> str:
 def spark():
     ckpt = tempfile.mkdtemp(prefix="keyedflow-test-")
     session = build_session("keyedflow-tests", master="local[8]",
-                            shuffle_partitions=8, checkpoint_dir=ckpt)
+                            shuffle_partitions=8, checkpoint_dir=ckpt, driver_memory="8g")
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
