@@ -10,7 +10,7 @@ month, or cut it at a date into two runs.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +31,7 @@ from keyedflow.streaming.sinks import AVRO
 
 NESTED = jobs.NESTED
 # The date that cuts the text log into a first and a second run.
-RESTART_CUT = datetime(2017, 8, 22, 0, 0, 0)
+RESTART_CUT = datetime(2017, 8, 22, 0, 0, 0, tzinfo=timezone.utc)
 
 # ---------------------------------------------------------------- DuckDB SQL
 # What the streaming queries return, over the same tables.

@@ -50,6 +50,7 @@ from keyedflow.sources.avro import string_record_schema
 from keyedflow.sources.tables import RECORD_ID, read_stream
 from keyedflow.streaming import snapshots
 from keyedflow.streaming.dedup import drop_redelivered
+from keyedflow.streaming.replay import month_of
 from keyedflow.streaming.sinks import (AVRO, fan_out, print_line, run_to_end, start,
                                        write_batch)
 
@@ -166,7 +167,7 @@ def word_count_job(spark: SparkSession, input_dir: str, output: str, checkpoint:
     """
     lines = drop_redelivered(_source(spark, input_dir, "text_lines", glob), "line_id")
     if period_col:
-        lines = lines.withColumn(period_col, F.date_format("log_time", "yyyy-MM"))
+        lines = lines.withColumn(period_col, month_of(F.col("log_time")))
     counts = word_counts(lines, period_col)
     each = _count_outputs(output, "word", "wordcount", compact=True,
                           extra=["batch"] if period_col else None, outputs=outputs)
@@ -315,7 +316,7 @@ def rating_count_job(spark: SparkSession, input_dir: str, output: str, checkpoin
     """
     ratings = rating_stream(spark, input_dir, glob)
     keyed = ratings.select(decimal_key("rmid").alias("movie_id"),
-                           *([F.date_format("log_time", "yyyy-MM").alias(period_col)]
+                           *([month_of(F.col("log_time")).alias(period_col)]
                              if period_col else []))
     aggs = [F.count(F.lit(1)).alias("count")]
     if period_col:

@@ -17,14 +17,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def utc_wall_clock(ts: Column) -> Column:
+    """The timestamp shifted so that session-zone functions read UTC fields.
+
+    Months and quarters of log time are UTC calendar periods whatever the
+    session time zone is.
+    """
+    return F.to_utc_timestamp(ts, F.current_timezone())
+
+
 def month_of(ts: Column) -> Column:
-    """Calendar month of a timestamp in the session time zone, ``yyyy-MM``."""
-    return F.date_format(ts, "yyyy-MM")
+    """UTC calendar month of a timestamp, ``yyyy-MM``."""
+    return F.date_format(utc_wall_clock(ts), "yyyy-MM")
 
 
 def quarter_of(ts: Column) -> Column:
-    """Calendar quarter of a timestamp, ``yyyy-Qn``."""
-    return F.concat(F.year(ts).cast("string"), F.lit("-Q"), F.quarter(ts).cast("string"))
+    """UTC calendar quarter of a timestamp, ``yyyy-Qn``."""
+    wall = utc_wall_clock(ts)
+    return F.concat(F.year(wall).cast("string"), F.lit("-Q"), F.quarter(wall).cast("string"))
 
 
 def periods(df: DataFrame, period: Column) -> list[str]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -169,3 +169,19 @@ def test_avro_rating_stream_round_trip(spark, sf001):
          .option("checkpointLocation", f"{root}/ckpt").trigger(availableNow=True).start())
     q.awaitTermination()
     assert rows_of(spark.read.parquet(f"{root}/out")) == rows_of(ratings)
+
+
+def test_month_is_utc_whatever_the_session_zone(spark):
+    from keyedflow.streaming.replay import month_of, quarter_of
+    df = spark.createDataFrame([(datetime(2017, 3, 1, 2, 0, tzinfo=timezone.utc),),
+                                (datetime(2017, 3, 31, 23, 0, tzinfo=timezone.utc),)],
+                               "t timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("America/New_York", "Asia/Tokyo", "UTC"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = [tuple(r) for r in df.select(month_of(F.col("t")), quarter_of(F.col("t")))
+                   .collect()]
+            assert got == [("2017-03", "2017-Q1"), ("2017-03", "2017-Q1")], zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
