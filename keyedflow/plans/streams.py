@@ -210,7 +210,7 @@ def sink_count_updates_query(spark: SparkSession, base: str) -> DataFrame:
 
 def sink_compacted_query(spark: SparkSession, base: str) -> DataFrame:
     """The compacted word-count table after monthly micro-batches."""
-    out = _monthly_word_counts(spark, base, ("compacted",))
+    out = _monthly_word_counts(spark, base, ("updates", "compacted"))
     return compacted(spark, out, "word")
 
 

@@ -116,10 +116,17 @@ COUNT_OUTPUTS = ("updates", "print", "compacted")
 
 def _count_outputs(output: str, key: str, label: str, compact: bool,
                    extra: list[str] | None = None,
-                   outputs: tuple[str, ...] = COUNT_OUTPUTS) -> Callable[[DataFrame, int], None]:
+                   outputs: tuple[str, ...] = COUNT_OUTPUTS,
+                   compact_every: int = 10) -> Callable[[DataFrame, int], None]:
     """Writes each batch's new totals to the update log and the print log,
-    and (if ``compact``) upserts them into the compacted table.  ``outputs``
-    picks which of the three a run keeps."""
+    and (if ``compact``) folds the update log into the compacted table
+    every ``compact_every`` batches.  ``outputs`` picks the outputs a run
+    keeps; compaction reads the update log, so it implies ``updates``.
+
+    Compaction works like a log cleaner: it rewrites the compacted table
+    from the log batches since the last snapshot, not on every batch, so a
+    long-running count does not rewrite its whole vocabulary per batch.
+    """
     extra = extra or []
 
     def updates(batch: DataFrame, bid: int) -> None:
@@ -130,15 +137,30 @@ def _count_outputs(output: str, key: str, label: str, compact: bool,
                     _p(output, "print"), bid, fmt="text")
 
     def compacted(batch: DataFrame, bid: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.select(key, F.lit(bid).cast("long").alias("batch_id"), "count")
-        snapshots.upsert(spark, _p(output, "compacted"), rows, bid, key=key,
-                         order=["batch_id"], value_cols=["count"])
-    chosen = {"updates": updates, "print": show, "compacted": compacted}
-    writers = [chosen[o] for o in outputs if o != "compacted" or compact]
+        if (bid + 1) % compact_every == 0:
+            compact_counts(batch.sparkSession, output, key, upto=bid)
+    wanted = set(outputs) | ({"updates"} if compact and "compacted" in outputs else set())
+    writers = [updates] if "updates" in wanted else []
+    writers += [show] if "print" in wanted else []
+    writers += [compacted] if compact and "compacted" in wanted else []
     return fan_out(writers)
 
 
+def compact_counts(spark: SparkSession, output: str, key: str, upto: int | None = None):
+    """Brings ``compacted/`` up to date with ``updates/`` (latest count per key)."""
+    return snapshots.compact_log(spark, _p(output, "updates"), _p(output, "compacted"),
+                                 key=key, value_cols=["count"], upto=upto)
+
+
+def _finish_counts(spark: SparkSession, query, available_now: bool, output: str, key: str,
+                   outputs: tuple[str, ...] = COUNT_OUTPUTS):
+    """Ends an available-now count run by compacting what it appended."""
+    _finish(query, available_now)
+    if available_now and "compacted" in outputs:
+        compact_counts(spark, output, key)
+    return query
+
+
 def word_counts(lines: DataFrame, period_col: str | None = None) -> DataFrame:
     """Running count per lower-cased word (a stateful aggregate).
 
@@ -161,9 +183,10 @@ def word_count_job(spark: SparkSession, input_dir: str, output: str, checkpoint:
 
     The counts live in durable state under ``checkpoint/name``: restarting
     with the same name resumes them, a new name starts from zero.  Every
-    micro-batch appends its new totals to ``updates/``, prints them and
-    upserts them into ``compacted/``.  The state can be read at any time
-    with :mod:`keyedflow.streaming.state`.
+    micro-batch appends its new totals to ``updates/`` and prints them;
+    ``compacted/`` folds the update log into the latest count per word every
+    few batches and at the end of a catch-up run.  The state can be read at
+    any time with :mod:`keyedflow.streaming.state`.
     """
     lines = drop_redelivered(_source(spark, input_dir, "text_lines", glob), "line_id")
     if period_col:
@@ -173,7 +196,7 @@ def word_count_job(spark: SparkSession, input_dir: str, output: str, checkpoint:
                           extra=["batch"] if period_col else None, outputs=outputs)
     q = start(counts, _p(checkpoint, name), mode="update", each_batch=each,
               available_now=available_now, name=None)
-    return _finish(q, available_now)
+    return _finish_counts(spark, q, available_now, output, "word", outputs)
 
 
 # ----------------------------------------------------------------- movies
@@ -223,7 +246,7 @@ def movie_count_job(spark: SparkSession, input_dir: str, output: str, checkpoint
     q = start(counts, _p(checkpoint, name), mode="update",
               each_batch=_count_outputs(output, "year", "movie-count", compact=True),
               available_now=available_now)
-    return _finish(q, available_now)
+    return _finish_counts(spark, q, available_now, output, "year")
 
 
 def comedy_count_job(spark: SparkSession, input_dir: str, output: str, checkpoint: str, *,
@@ -238,7 +261,7 @@ def comedy_count_job(spark: SparkSession, input_dir: str, output: str, checkpoin
     q = start(counts, _p(checkpoint, name), mode="update",
               each_batch=_count_outputs(output, "genre", "comedy-count", compact=True),
               available_now=available_now)
-    return _finish(q, available_now)
+    return _finish_counts(spark, q, available_now, output, "genre")
 
 
 # ---------------------------------------------------------------- imports

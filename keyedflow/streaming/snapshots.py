@@ -57,3 +57,39 @@ def upsert(spark: SparkSession, path: str, batch: DataFrame, version: int, *,
     merged = latest_by_key(rows, key=key, order=order, value_cols=value_cols,
                            deleted="_deleted")
     merged.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{SNAPSHOT}={version}")
+
+
+def latest_snapshot_id(spark: SparkSession, path: str) -> int | None:
+    """Number of the highest snapshot, or None when there is none."""
+    try:
+        return spark.read.parquet(path).agg(F.max(SNAPSHOT)).first()[0]
+    except AnalysisException:
+        return None
+
+
+def compact_log(spark: SparkSession, log_path: str, table_path: str, *, key: str,
+                value_cols: list[str], upto: int | None = None) -> int | None:
+    """Folds an update log (``batch_id=N`` folders) into the compacted table.
+
+    Only the log batches after the latest snapshot (and up to ``upto``) are
+    read, thanks to partition pruning on ``batch_id``; their latest row per
+    key replaces the snapshot's row, and the result is committed as the
+    snapshot numbered by the last batch folded in.  With nothing new it
+    does nothing, so compacting twice changes nothing.  Returns the
+    snapshot number now current.
+    """
+    last = latest_snapshot_id(spark, table_path)
+    try:
+        log = spark.read.parquet(log_path)
+    except AnalysisException:
+        return last
+    fresh = log if last is None else log.where(F.col("batch_id") > F.lit(last))
+    if upto is not None:
+        fresh = fresh.where(F.col("batch_id") <= F.lit(upto))
+    top = fresh.agg(F.max("batch_id")).first()[0]
+    if top is None:
+        return last
+    rows = fresh.select(key, F.col("batch_id").cast("long").alias("batch_id"), *value_cols)
+    upsert(spark, table_path, rows, int(top), key=key, order=["batch_id"],
+           value_cols=value_cols)
+    return int(top)

@@ -185,3 +185,18 @@ def test_month_is_utc_whatever_the_session_zone(spark):
             assert got == [("2017-03", "2017-Q1"), ("2017-03", "2017-Q1")], zone
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_compaction_folds_only_new_batches_and_is_idempotent(spark):
+    root = fresh_path(spark, "t-compact")
+    log, table = f"{root}/updates", f"{root}/compacted"
+    for bid, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 1), ("a", 3)]]):
+        write_batch(spark.createDataFrame(rows, "word string, count long"), log, bid)
+        if bid == 1:
+            assert snapshots.compact_log(spark, log, table, key="word",
+                                         value_cols=["count"]) == 1
+    assert snapshots.compact_log(spark, log, table, key="word", value_cols=["count"]) == 2
+    once = rows_of(snapshots.latest_snapshot(spark, table).select("word", "count"))
+    assert snapshots.compact_log(spark, log, table, key="word", value_cols=["count"]) == 2
+    twice = rows_of(snapshots.latest_snapshot(spark, table).select("word", "count"))
+    assert once == twice == [("a", 3), ("b", 1), ("c", 1)]
