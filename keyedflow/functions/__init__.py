@@ -1,0 +1 @@
+"""Column expressions: tokenizing, decimal keys and record rendering."""

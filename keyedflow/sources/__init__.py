@@ -1,0 +1 @@
+"""Input logs: declared schemas, batch and stream readers, CSV and Avro."""

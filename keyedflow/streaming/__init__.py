@@ -1,0 +1 @@
+"""Streaming jobs with checkpoints, their sinks, state reads and replay."""

@@ -274,8 +274,9 @@ def _import_job(spark: SparkSession, input_dir: str, output: str, checkpoint: st
     def records(batch: DataFrame, bid: int) -> None:
         recs = parse(batch).withColumn("key", F.col(key_field))
         recs = recs.select("line_id", "key", *fields, part_of("key", partitions).alias("part"))
-        write_batch(recs.repartition(partitions, "part"), _p(output, "records"), bid,
-                    fmt=AVRO, partition_by=["part"])
+        # every task writes its records into the part folders directly; no
+        # shuffle funnels a part through one writer
+        write_batch(recs, _p(output, "records"), bid, fmt=AVRO, partition_by=["part"])
 
     def rejected(batch: DataFrame, bid: int) -> None:
         write_batch(rejects(batch, len(fields)), _p(output, "rejects"), bid)
