@@ -27,6 +27,7 @@ Output layout per job (under ``--output``):
 from __future__ import annotations
 
 import argparse
+import inspect
 from collections.abc import Callable
 
 import numpy as np
@@ -93,9 +94,10 @@ def _word_outputs(output: str, label: str) -> Callable[[DataFrame, int], None]:
 
 def words_filter_job(spark: SparkSession, input_dir: str, output: str, checkpoint: str, *,
                      prefix: str = "a", glob: str | None = None,
-                     available_now: bool = True):
+                     available_now: bool = True, dedup_delay: str | None = None):
     """Lower-cased words starting with ``prefix`` to an append log and a print log."""
-    lines = drop_redelivered(_source(spark, input_dir, "text_lines", glob), "line_id")
+    lines = drop_redelivered(_source(spark, input_dir, "text_lines", glob), "line_id",
+                             "log_time", dedup_delay)
     kept = words_with_prefix(words_lowercase(lines), prefix)
     q = start(kept, checkpoint, each_batch=_word_outputs(output, "words-filtered"),
               available_now=available_now)
@@ -103,9 +105,11 @@ def words_filter_job(spark: SparkSession, input_dir: str, output: str, checkpoin
 
 
 def words_uppercase_job(spark: SparkSession, input_dir: str, output: str, checkpoint: str, *,
-                        glob: str | None = None, available_now: bool = True):
+                        glob: str | None = None, available_now: bool = True,
+                        dedup_delay: str | None = None):
     """One upper-cased word per output record, logged and printed."""
-    lines = drop_redelivered(_source(spark, input_dir, "text_lines", glob), "line_id")
+    lines = drop_redelivered(_source(spark, input_dir, "text_lines", glob), "line_id",
+                             "log_time", dedup_delay)
     q = start(words_uppercase(lines), checkpoint,
               each_batch=_word_outputs(output, "words-uppercase"), available_now=available_now)
     return _finish(q, available_now)
@@ -178,7 +182,7 @@ def word_counts(lines: DataFrame, period_col: str | None = None) -> DataFrame:
 def word_count_job(spark: SparkSession, input_dir: str, output: str, checkpoint: str, *,
                    name: str = "word-count", glob: str | None = None,
                    period_col: str | None = None, available_now: bool = True,
-                   outputs: tuple[str, ...] = COUNT_OUTPUTS):
+                   outputs: tuple[str, ...] = COUNT_OUTPUTS, dedup_delay: str | None = None):
     """Running, restartable word count.
 
     The counts live in durable state under ``checkpoint/name``: restarting
@@ -188,7 +192,8 @@ def word_count_job(spark: SparkSession, input_dir: str, output: str, checkpoint:
     few batches and at the end of a catch-up run.  The state can be read at
     any time with :mod:`keyedflow.streaming.state`.
     """
-    lines = drop_redelivered(_source(spark, input_dir, "text_lines", glob), "line_id")
+    lines = drop_redelivered(_source(spark, input_dir, "text_lines", glob), "line_id",
+                             "log_time", dedup_delay)
     if period_col:
         lines = lines.withColumn(period_col, month_of(F.col("log_time")))
     counts = word_counts(lines, period_col)
@@ -314,9 +319,12 @@ def convert_to_avro_job(spark: SparkSession, input_dir: str, output: str, checkp
 
 # ------------------------------------------------------------------- logs
 def log_copy_job(spark: SparkSession, input_dir: str, output: str, checkpoint: str, *,
-                 table: str, glob: str | None = None, available_now: bool = True):
+                 table: str, glob: str | None = None, available_now: bool = True,
+                 dedup_delay: str | None = None):
     """A log read as a stream, each record once, appended to a Parquet log."""
-    unique = drop_redelivered(_source(spark, input_dir, table, glob), RECORD_ID[table])
+    time_col = "asked_at" if table == "word_lookups" else "log_time"
+    unique = drop_redelivered(_source(spark, input_dir, table, glob), RECORD_ID[table],
+                              time_col, dedup_delay)
     q = start(unique, checkpoint, fmt="parquet", path=_p(output, "log"),
               available_now=available_now)
     return _finish(q, available_now)
@@ -324,21 +332,23 @@ def log_copy_job(spark: SparkSession, input_dir: str, output: str, checkpoint: s
 
 # ---------------------------------------------------------------- ratings
 def rating_stream(spark: SparkSession, input_dir: str, glob: str | None = None,
-                  dedup: bool = True) -> DataFrame:
+                  dedup: bool = True, dedup_delay: str | None = None) -> DataFrame:
+    """The rating log as a stream, each record once (see ``drop_redelivered``)."""
     s = _source(spark, input_dir, "rating_events", glob)
-    return drop_redelivered(s, "event_seq") if dedup else s
+    return drop_redelivered(s, "event_seq", "log_time", dedup_delay) if dedup else s
 
 
 def rating_count_job(spark: SparkSession, input_dir: str, output: str, checkpoint: str, *,
                      name: str = "rating-count", glob: str | None = None,
                      period_col: str | None = None, available_now: bool = True,
-                     outputs: tuple[str, ...] = ("updates", "print")):
+                     outputs: tuple[str, ...] = ("updates", "print"),
+                     dedup_delay: str | None = None):
     """Running count of distinct rating records per movie id text.
 
     Each micro-batch appends its new totals to ``updates/`` (not compacted)
     and prints them.
     """
-    ratings = rating_stream(spark, input_dir, glob)
+    ratings = rating_stream(spark, input_dir, glob, dedup_delay=dedup_delay)
     keyed = ratings.select(decimal_key("rmid").alias("movie_id"),
                            *([month_of(F.col("log_time")).alias(period_col)]
                              if period_col else []))
@@ -354,20 +364,21 @@ def rating_count_job(spark: SparkSession, input_dir: str, output: str, checkpoin
 
 
 def ratings_dedup_job(spark: SparkSession, input_dir: str, output: str, checkpoint: str, *,
-                      glob: str | None = None, max_delay: str | None = None,
+                      glob: str | None = None, dedup_delay: str | None = None,
                       available_now: bool = True):
     """The rating log written once per record to an append-only table."""
     s = _source(spark, input_dir, "rating_events", glob)
-    unique = drop_redelivered(s, "event_seq", "log_time", max_delay)
+    unique = drop_redelivered(s, "event_seq", "log_time", dedup_delay)
     q = start(unique, checkpoint, fmt="parquet", path=_p(output, "log"),
               available_now=available_now)
     return _finish(q, available_now)
 
 
 def rating_validate_job(spark: SparkSession, input_dir: str, output: str, checkpoint: str, *,
-                        glob: str | None = None, available_now: bool = True):
+                        glob: str | None = None, available_now: bool = True,
+                        dedup_delay: str | None = None):
     """Valid ratings to ``clean/``, failing ones with reasons to ``quarantine/``."""
-    checked = failed_checks(rating_stream(spark, input_dir, glob))
+    checked = failed_checks(rating_stream(spark, input_dir, glob, dedup_delay=dedup_delay))
 
     def clean(batch: DataFrame, bid: int) -> None:
         write_batch(batch.where("valid").drop("valid", "reasons"), _p(output, "clean"), bid)
@@ -600,11 +611,18 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--name", default=None, help="state name (counting jobs)")
     ap.add_argument("--continuous", action="store_true",
                     help="keep running instead of stopping when caught up")
+    ap.add_argument("--dedup-delay", default=None,
+                    help="bound de-duplication state to copies arriving within this "
+                         "delay of log time, e.g. '2 hours' (default: remember every id)")
     args = ap.parse_args(argv)
     spark = build_session(f"keyedflow-{args.job}")
     kwargs = {"glob": args.glob, "available_now": not args.continuous}
     if args.name:
         kwargs["name"] = args.name
+    if args.dedup_delay:
+        if "dedup_delay" not in inspect.signature(JOBS[args.job]).parameters:
+            ap.error(f"{args.job} reads a log without copies; --dedup-delay does not apply")
+        kwargs["dedup_delay"] = args.dedup_delay
     q = JOBS[args.job](spark, args.input, args.output, args.checkpoint, **kwargs)
     if args.continuous:
         q.awaitTermination()

@@ -200,3 +200,17 @@ def test_compaction_folds_only_new_batches_and_is_idempotent(spark):
     assert snapshots.compact_log(spark, log, table, key="word", value_cols=["count"]) == 2
     twice = rows_of(snapshots.latest_snapshot(spark, table).select("word", "count"))
     assert once == twice == [("a", 3), ("b", 1), ("c", 1)]
+
+
+def test_bounded_dedup_state_still_drops_copies_within_the_delay(spark):
+    root = fresh_path(spark, "t-dedup-delay")
+    inp, out, ckpt = f"{root}/in", f"{root}/out", f"{root}/ckpt"
+    rows = [(1, 0, "5", 1, 5, 3, 1487715775521, T0),
+            (2, 0, "6", 2, 6, 4, 1487715775522, T0 + timedelta(minutes=5))]
+    df = spark.createDataFrame(rows, SCHEMAS["rating_events"])
+    _stage(df, inp, 1)
+    jobs.ratings_dedup_job(spark, inp, out, ckpt, glob=NESTED, dedup_delay="1 hour")
+    _stage(df.where("event_seq = 2"), inp, 2)
+    jobs.ratings_dedup_job(spark, inp, out, ckpt, glob=NESTED, dedup_delay="1 hour")
+    assert sorted(r[0] for r in spark.read.parquet(f"{out}/log").select("event_seq")
+                  .collect()) == [1, 2]
