@@ -65,6 +65,7 @@ def movies(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_delimited_movies_query(spark: SparkSession, base: str) -> DataFrame:
+    """Movie CSV lines parsed into line_id and the four string fields."""
     return movies(spark, base)
 
 
@@ -75,20 +76,24 @@ def movie_lines_rejects_query(spark: SparkSession, base: str) -> DataFrame:
 
 def movies_filter_year_query(spark: SparkSession, base: str,
                              year: str = "1997") -> DataFrame:
+    """Movie records whose YEAR equals ``year`` as text."""
     return filter_year(movies(spark, base), year)
 
 
 def movie_count_by_year_query(spark: SparkSession, base: str) -> DataFrame:
+    """Movie records per YEAR text; null years skipped."""
     return count_by_year(movies(spark, base))
 
 
 def movie_count_filtered_query(spark: SparkSession, base: str,
                                year: str = "1997") -> DataFrame:
+    """The record count of one year, or no row when none matches."""
     return count_by_year(filter_year(movies(spark, base), year))
 
 
 def movie_count_genre_query(spark: SparkSession, base: str,
                             genre: str = "Comedy") -> DataFrame:
+    """Records whose genre list holds ``genre`` exactly, or no row."""
     return count_with_genre(movies(spark, base), genre)
 
 

@@ -156,6 +156,7 @@ def word_count_state_query_job_query(spark: SparkSession, base: str) -> DataFram
 
 
 def state_scan_query(spark: SparkSession, base: str) -> DataFrame:
+    """Every word and count held in the word-count state."""
     _, store = _word_count_run(spark, base)
     return state.scan(spark, store)
 

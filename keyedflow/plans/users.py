@@ -67,6 +67,7 @@ def profile_updates(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_delimited_users_query(spark: SparkSession, base: str) -> DataFrame:
+    """User CSV lines parsed into line_id and the five string fields."""
     return users(spark, base)
 
 

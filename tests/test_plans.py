@@ -49,3 +49,16 @@ def test_batch_queries_stay_in_the_jvm(spark, sf001, query):
 def test_counts_aggregate_map_side(spark, sf001):
     plan = _plan(R.rating_count_by_movie_query(spark, sf001))
     assert plan.count("HashAggregate") >= 2
+
+
+@pytest.mark.parametrize("query", [
+    J.join_stream_table_query, J.join_global_table_query, J.join_stream_table_asof_query,
+    J.rating_user_join_job_query, J.rating_join_unmatched_query, J.rating_count_by_genre_query,
+    T.word_lookup_batch_query, T.word_count_as_of_lookup_query, R.count_changelog_query,
+    T.approx_word_frequency_query,
+])
+def test_no_pairs_are_formed(spark, sf001, query):
+    """No cartesian products or nested-loop joins anywhere in the plans."""
+    plan = _plan(query(spark, sf001))
+    assert "CartesianProduct" not in plan
+    assert "NestedLoopJoin" not in plan
