@@ -23,6 +23,7 @@ def _lines(spark, raws):
 
 
 def test_csv_hand_cases(spark):
+    # made-up CSV lines for the test, including short, long and blank ones
     raws = ['1,"A, The",Comedy,1997', "2,B,Drama", "3,C,D,1997,x", "", ",,,",
             '4,"say ""hi""",Drama|Comedy,1997\r', "   "]
     recs = rows_of(movie_records(_lines(spark, raws)))
@@ -86,6 +87,7 @@ def test_count_changelog_small_buckets(spark):
 
 
 def test_validate_reasons_in_order(spark):
+    # made-up rating records with values outside the declared ranges
     df = spark.createDataFrame(
         [(1, "5", 1, 5, 3, 1487715775521), (2, "0123", 0, 123, 6, 0),
          (3, None, 6041, 3953, 0, 1519273364601)],

@@ -23,6 +23,8 @@ def python_tokens(line):
     return _WS.split(re.sub(r"[ \t\n\x0b\f\r]+\Z", "", line))
 
 
+# made-up lines for the test: whitespace runs, blank, null, no-break space,
+# dotted capital I, final sigma and vertical tab / form feed separators
 CASES = [
     ("A  b\tC", ["a", "b", "c"]),
     (" a", ["", "a"]),
