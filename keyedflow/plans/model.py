@@ -24,8 +24,11 @@ def rating_predictor_query(spark: SparkSession, base: str,
     shared checkpoint folder by default) and the predictions come from the
     stored copy, as a scoring job reusing it would.
     """
+    # Training reads the ratings three times (mean, user and movie biases)
+    # and scoring once more; checkpointing the de-duplicated, validated rows
+    # runs their de-duplication shuffle once.
     ratings = valid_ratings(read_records(spark, base, "rating_events")).select(
-        "event_seq", "ruid", "rmid", "rating")
+        "event_seq", "ruid", "rmid", "rating").checkpoint(eager=True)
     test = held_out(F.col("event_seq"))
     model = predict.fit(ratings.where(~test))
     path = model_path or fresh_path(spark, "rating-model")
