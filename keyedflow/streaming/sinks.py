@@ -42,12 +42,21 @@ def start(df: DataFrame, checkpoint: str, *, mode: str = "append",
           fmt: str | None = None, path: str | None = None,
           each_batch: Callable[[DataFrame, int], None] | None = None,
           partition_by: list[str] | None = None, name: str | None = None,
-          available_now: bool = True, interval: str | None = None) -> StreamingQuery:
+          available_now: bool = True, interval: str | None = None,
+          state_partitions: int | None = None) -> StreamingQuery:
     """Starts a streaming query with a checkpoint and the chosen sink.
 
     ``available_now`` processes what is there and stops (a catch-up run);
     otherwise the query keeps running with ``interval`` triggers.
+
+    ``state_partitions`` sets how many partitions the query's state and
+    shuffles use; it is fixed in the checkpoint at the first start.  By
+    default it is the cluster's default parallelism (its total cores), not
+    the session's batch shuffle setting: every state partition is a state
+    store that each micro-batch opens and commits, so hundreds of them on a
+    few cores cost far more than the data.
     """
+    spark = df.sparkSession
     w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     if name:
         w = w.queryName(name)
@@ -61,7 +70,13 @@ def start(df: DataFrame, checkpoint: str, *, mode: str = "append",
         w = w.trigger(availableNow=True)
     elif interval:
         w = w.trigger(processingTime=interval)
-    return w.start()
+    parts = state_partitions or spark.sparkContext.defaultParallelism
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    try:
+        return w.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 def run_to_end(query: StreamingQuery) -> None:
