@@ -194,12 +194,16 @@ def state_restart_fresh_query(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _monthly_word_counts(spark: SparkSession, base: str, outputs: tuple[str, ...]) -> str:
+    """Replays the text log month by month; compacts once after the last month."""
     root = fresh_path(spark, "word-count-monthly")
     stage, out, ckpt = f"{root}/in", f"{root}/out", f"{root}/ckpt"
     text = read_table(spark, base, "text_lines")
     replay_by_period(text, month_of(F.col("log_time")), stage,
                      lambda _: jobs.word_count_job(spark, stage, out, ckpt, glob=NESTED,
-                                                   period_col="month", outputs=outputs))
+                                                   period_col="month", outputs=outputs,
+                                                   compact_at_end=False))
+    if "compacted" in outputs:
+        jobs.compact_counts(spark, out, "word")
     return out
 
 

@@ -157,10 +157,10 @@ def compact_counts(spark: SparkSession, output: str, key: str, upto: int | None
 
 
 def _finish_counts(spark: SparkSession, query, available_now: bool, output: str, key: str,
-                   outputs: tuple[str, ...] = COUNT_OUTPUTS):
+                   outputs: tuple[str, ...] = COUNT_OUTPUTS, compact_at_end: bool = True):
     """Ends an available-now count run by compacting what it appended."""
     _finish(query, available_now)
-    if available_now and "compacted" in outputs:
+    if available_now and compact_at_end and "compacted" in outputs:
         compact_counts(spark, output, key)
     return query
 
@@ -182,7 +182,8 @@ def word_counts(lines: DataFrame, period_col: str | None = None) -> DataFrame:
 def word_count_job(spark: SparkSession, input_dir: str, output: str, checkpoint: str, *,
                    name: str = "word-count", glob: str | None = None,
                    period_col: str | None = None, available_now: bool = True,
-                   outputs: tuple[str, ...] = COUNT_OUTPUTS, dedup_delay: str | None = None):
+                   outputs: tuple[str, ...] = COUNT_OUTPUTS, dedup_delay: str | None = None,
+                   compact_at_end: bool = True):
     """Running, restartable word count.
 
     The counts live in durable state under ``checkpoint/name``: restarting
@@ -201,7 +202,7 @@ def word_count_job(spark: SparkSession, input_dir: str, output: str, checkpoint:
                           extra=["batch"] if period_col else None, outputs=outputs)
     q = start(counts, _p(checkpoint, name), mode="update", each_batch=each,
               available_now=available_now, name=None)
-    return _finish_counts(spark, q, available_now, output, "word", outputs)
+    return _finish_counts(spark, q, available_now, output, "word", outputs, compact_at_end)
 
 
 # ----------------------------------------------------------------- movies
