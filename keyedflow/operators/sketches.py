@@ -96,8 +96,10 @@ def frequent_items(df: DataFrame, col: str, support: float = 0.001,
         raise ValueError("counters must exceed 1 / support")
     items = df.select(F.col(col).cast("string").alias("item"))
     summaries = items.mapInPandas(_misra_gries(counters), _SUMMARY)
-    merged = summaries.groupBy("item", "is_total").agg(F.sum("n").alias("n"))
-    merged = merged.persist()
+    # the merged summaries are read twice (total, candidates); checkpointing
+    # them runs the Misra-Gries pass once and survives executor loss
+    merged = (summaries.groupBy("item", "is_total").agg(F.sum("n").alias("n"))
+              .checkpoint(eager=True))
     total = merged.where("is_total").agg(F.sum("n")).first()[0] or 0
     floor = (support - 1.0 / (counters + 1)) * total
     candidates = merged.where(~F.col("is_total") & (F.col("n") >= floor)).select("item")
