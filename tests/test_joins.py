@@ -150,3 +150,19 @@ def test_asof_hot_key_split_does_not_change_result(spark, sf001):
     a = rows_of(J.join_stream_table_asof_query(spark, sf001, rows_per_task=50))
     b = rows_of(J.join_stream_table_asof_query(spark, sf001))
     assert a == b
+
+
+def test_hot_key_table_is_bounded_by_rows_over_rows_per_task(spark):
+    """Only keys above the threshold get widths, so at most N / rows_per_task."""
+    from keyedflow.operators.asof import hot_key_widths
+    rng = random.Random(5)
+    rows = [("hot" if rng.random() < 0.4 else f"k{rng.randrange(50)}", rng.randrange(10**6))
+            for _ in range(3000)]
+    frame = spark.createDataFrame(rows, "_k string, _t long")
+    for per_task in (10, 100, 1000):
+        widths = dict(hot_key_widths([frame], per_task).collect())
+        assert len(widths) <= len(rows) // per_task
+        counts = {}
+        for k, _ in rows:
+            counts[k] = counts.get(k, 0) + 1
+        assert set(widths) == {k for k, n in counts.items() if n > per_task}

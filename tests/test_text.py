@@ -133,3 +133,21 @@ def test_approx_distinct_words_within_two_percent(spark, folder, request):
     est = P.approx_distinct_words_query(spark, base).collect()[0][0]
     exact = len(sql_rows(base, P.WORD_COUNT_SQL))
     assert abs(est - exact) <= 0.02 * exact
+
+
+def test_frequent_items_with_tight_summaries_match_brute_force(spark):
+    """Few counters force the Misra-Gries reduction in every task."""
+    import random
+    from collections import Counter
+
+    from keyedflow.operators.sketches import frequent_items
+    rng = random.Random(11)
+    vocab = [f"w{i}" for i in range(400)]
+    weights = [1.0 / (i + 1) for i in range(400)]
+    items = rng.choices(vocab, weights=weights, k=20000)
+    df = spark.createDataFrame([(w,) for w in items], "word string").repartition(6)
+    support = 0.03
+    got = dict(rows_of(frequent_items(df, "word", support=support, counters=40)))
+    counts = Counter(items)
+    want = {w: float(n) for w, n in counts.items() if n >= support * len(items)}
+    assert got == want
