@@ -214,3 +214,16 @@ def test_bounded_dedup_state_still_drops_copies_within_the_delay(spark):
     jobs.ratings_dedup_job(spark, inp, out, ckpt, glob=NESTED, dedup_delay="1 hour")
     assert sorted(r[0] for r in spark.read.parquet(f"{out}/log").select("event_seq")
                   .collect()) == [1, 2]
+
+
+def test_validation_job_routes_failures_to_quarantine(spark):
+    root = fresh_path(spark, "t-validate")
+    inp, out, ckpt = f"{root}/in", f"{root}/out", f"{root}/ckpt"
+    # made-up rating records: one valid, one out of range with a padded key
+    rows = [(1, 0, "5", 1, 5, 3, 1487715775521, T0), (2, 0, "0123", 0, 123, 6, 0, T0)]
+    _stage(spark.createDataFrame(rows, SCHEMAS["rating_events"]), inp, 1)
+    jobs.rating_validate_job(spark, inp, out, ckpt, glob=NESTED)
+    clean = [r.event_seq for r in spark.read.parquet(f"{out}/clean").collect()]
+    bad = {r.event_seq: list(r.reasons) for r in spark.read.parquet(f"{out}/quarantine").collect()}
+    assert clean == [1]
+    assert bad == {2: ["ruid_range", "rating_range", "timestamp_range", "key_mismatch"]}
