@@ -3,10 +3,11 @@
 Two documents are linked when their sets overlap by at least four fifths
 (Jaccard).  The shingles of a set are ordered from rare to common, and linked
 sets must share one among the first fifth (the prefix), so only those are
-joined.  Pairs that meet there are cut down by three bounds on their overlap:
-the sizes of the sets (length), the places of the first shared shingle
-(position) and how the sets spread over ranges of hashes (suffix).  What is
-left is compared once per pair, whole set against whole set.
+joined.  Pairs that meet there are cut down by bounds on their overlap: the
+sizes of the sets (length), the places of the first shared shingle (position),
+the shingles that no other set has, and how the sets spread over ranges of
+hashes (suffix).  What is left is compared once per pair, whole set against
+whole set.
 
 Equal sets are one node.  A few copies are compared all with all; in a larger
 group every set is first compared with the most typical one, and only sets
@@ -21,11 +22,12 @@ and so in one component; rows without an id get their text's component.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow.llm.components import components
@@ -33,8 +35,8 @@ from keyedflow.llm.tables import kept, read
 from keyedflow.llm.textbytes import mix, runs, shingle_hashes, word_hashes
 
 LEAST_PERCENT = 80
-COUNTERS = 1 << 20  # shared by all shingles; more make the order finer, none changes the result
-COUNTER_SLICES = 64
+COUNTERS = 1 << 24  # shared by all shingles; more make the order finer, none changes the result
+COUNTER_SLICES = 256
 RANGES = 64  # of hashes, for the suffix bound
 SMALL_GROUP = 32
 
@@ -55,35 +57,35 @@ def shingle_levels(documents: DataFrame) -> np.ndarray:
     up in two steps so that no task gets the counters of all others.
     """
     width = COUNTERS // COUNTER_SLICES
+    pack = lambda counts: zlib.compress(np.minimum(counts, (1 << 32) - 1).astype("<u4").tobytes(), 1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(COUNTERS, np.int64)
+        totals = np.zeros(COUNTERS, np.uint32)
         for batch in batches:
             for _, data, offsets in runs(batch.column("text")):
                 found, _ = shingle_hashes(*word_hashes(data, offsets))
-                totals += np.bincount((found % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+                np.add.at(totals, (found % np.uint64(COUNTERS)).astype(np.int64), np.uint32(1))
         if totals.any():
             yield pa.RecordBatch.from_pydict({
                 "slice": pa.array(range(COUNTER_SLICES), pa.int32()),
-                "counts": pa.array([part.astype("<u4").tobytes() if totals.max() < 1 << 32 else
-                                    np.minimum(part, (1 << 32) - 1).astype("<u4").tobytes()
-                                    for part in totals.reshape(COUNTER_SLICES, width)], pa.binary())})
+                "counts": pa.array(map(pack, totals.reshape(COUNTER_SLICES, width)), pa.binary())})
 
     def add(group: pa.Table) -> pa.Table:
         total = np.zeros(width, np.int64)
         for counts in group.column("counts"):
-            total += np.frombuffer(counts.as_buffer(), "<u4")
-        return pa.table({"slice": group.column("slice")[:1], "counts": pa.array(
-            [np.minimum(total, (1 << 32) - 1).astype("<u4").tobytes()], pa.binary())})
+            total += np.frombuffer(zlib.decompress(counts.as_buffer()), "<u4")
+        return pa.table({"slice": group.column("slice")[:1], "counts": pa.array([pack(total)], pa.binary())})
 
     shape = "slice int, counts binary"
-    counts = documents.select("text").mapInArrow(count, shape)
-    counts = counts.withColumn("some", F.spark_partition_id() % 256).groupBy("slice", "some").applyInArrow(
-        lambda group: add(group), shape)
-    totals = np.zeros((COUNTER_SLICES, width), np.uint32)
-    for row in counts.groupBy("slice").applyInArrow(lambda group: add(group), shape).collect():
-        totals[row["slice"]] = np.frombuffer(row["counts"], "<u4")
-    return np.ceil(np.log2(totals.reshape(-1).astype(float) + 1)).astype(np.uint8)
+    counts = (documents.select("text").mapInArrow(count, shape)
+              .withColumn("some", F.spark_partition_id() % 256)
+              .groupBy("slice", "some").applyInArrow(lambda group: add(group), shape)
+              .groupBy("slice").applyInArrow(lambda group: add(group), shape))
+    levels = np.zeros((COUNTER_SLICES, width), np.uint8)
+    for row in counts.toLocalIterator():
+        total = np.frombuffer(zlib.decompress(row["counts"]), "<u4")
+        levels[row["slice"]] = np.ceil(np.log2(total.astype(np.float32) + 1))
+    return levels.reshape(-1)
 
 
 def signatures(documents: DataFrame, levels: np.ndarray) -> DataFrame:
@@ -119,16 +121,30 @@ def shared_prefixes(signed: DataFrame) -> DataFrame:
     return places.join(common, "shingle").groupBy("shingle", "whole").agg(F.min("place").alias("place"))
 
 
-def bounded(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) whose overlap can still reach the least similarity."""
-    first = pairs.groupBy("a", "b").agg(F.min(F.struct("place_a", "place_b")).alias("first"))
+def needed(n_a: Column, n_b: Column) -> Column:
+    """Least overlap of two sets of these sizes that links them: o / (n_a + n_b - o) is the similarity."""
+    return F.ceil((n_a + n_b) * LEAST_PERCENT / (100 + LEAST_PERCENT) - 1e-9)
+
+
+def meeting(rows: DataFrame, one: str, other: str) -> DataFrame:
+    """Pairs (a, b) of the sets in two columns whose overlap can still be enough.
+
+    ``most`` is a set's size without the shingles that only it has.  If the
+    first shingle that two sets share comes late in either, too few are left.
+    """
+    x, y = F.col(one), F.col(other)
+    left = F.least(x["n"] - x["place"], y["n"] - y["place"], x["most"], y["most"])
+    swap = x["node"] > y["node"]
+    return (rows.filter((x["node"] != y["node"]) & (left >= needed(x["n"], y["n"])))
+            .select(F.when(swap, y["node"]).otherwise(x["node"]).alias("a"),
+                    F.when(swap, x["node"]).otherwise(y["node"]).alias("b")).distinct())
+
+
+def spread_alike(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs whose sets spread over the ranges of hashes closely enough."""
     for side in "ab":
-        first = first.join(nodes.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"),
+        pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"),
                                         F.col("spread").alias(f"spread_{side}")), side)
-    # an overlap o gives o / (n_a + n_b - o)
-    needed = F.ceil((F.col("n_a") + F.col("n_b")) * LEAST_PERCENT / (100 + LEAST_PERCENT) - 1e-9)
-    smaller = F.least("n_a", "n_b")
-    rest = F.least(F.col("n_a") - F.col("first.place_a"), F.col("n_b") - F.col("first.place_b"))
 
     @F.pandas_udf("long")
     def apart(a, b):
@@ -137,9 +153,9 @@ def bounded(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
         return pd.Series([int(np.abs(np.frombuffer(x, np.uint8).astype(int) - np.frombuffer(y, np.uint8)).sum())
                           for x, y in zip(a, b, strict=True)], dtype="int64")
 
-    return (first.filter((smaller >= needed) & (rest >= needed))
-            .filter(apart("spread_a", "spread_b") <= F.col("n_a") + F.col("n_b") - 2 * needed)
-            .select("a", "b"))
+    total = F.col("n_a") + F.col("n_b")
+    return pairs.filter(apart("spread_a", "spread_b") <= total - 2 * needed(F.col("n_a"), F.col("n_b"))
+                        ).select("a", "b")
 
 
 def verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
@@ -173,41 +189,38 @@ def verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
 
 def links(documents: DataFrame, signed: DataFrame, nodes: DataFrame) -> DataFrame:
     """Links (a, b) between distinct sets that connect all components."""
-    members = kept(shared_prefixes(signed).join(nodes.select("whole", "node", "common"), "whole")
-                   .select("shingle", "node", "place", "common"), "members")
-    typical = F.struct((-F.col("common")).alias("rare"), "node", "place")
-    groups = members.groupBy("shingle").agg(F.count("*").alias("size"), F.min(typical).alias("hub"))
-    sized = members.join(groups, "shingle")
-    small = sized.filter(F.col("size") <= SMALL_GROUP).select("shingle", "node", "place")
-    large = sized.filter(F.col("size") > SMALL_GROUP)
-    left = small.select("shingle", F.col("node").alias("a"), F.col("place").alias("place_a"))
-    right = small.select("shingle", F.col("node").alias("b"), F.col("place").alias("place_b"))
-    near = left.join(right, "shingle").filter("a < b").drop("shingle")
-    ordered = F.col("node") < F.col("hub.node")
-    hubs = large.filter(F.col("node") != F.col("hub.node")).select(
-        F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b"),
-        F.when(ordered, F.col("place")).otherwise(F.col("hub.place")).alias("place_a"),
-        F.when(ordered, F.col("hub.place")).otherwise(F.col("place")).alias("place_b"))
-    tried = kept(bounded(near.unionByName(hubs), nodes), "pairs")
-    found = kept(verified(tried, documents), "similar")
+    shared = kept(shared_prefixes(signed).join(nodes.select("whole", "node", "n", "common"), "whole")
+                  .drop("whole"), "shared")
+    prefix = F.col("n") - F.ceil(F.col("n") * LEAST_PERCENT / 100 - 1e-9) + 1
+    able = (shared.groupBy("node", "n").agg(F.count("*").alias("others"))
+            .select("node", (F.col("n") - prefix + F.col("others")).alias("most")))
+    members = shared.join(able, "node").select(
+        "shingle", F.struct((-F.col("common")).alias("rare"), "node", "n", "most", "place").alias("set"))
+    groups = members.groupBy("shingle").agg(F.count("*").alias("size"), F.min("set").alias("hub"))
+    sized = kept(members.join(groups, "shingle"), "members")
+    small = sized.filter(F.col("size") <= SMALL_GROUP).select("shingle", "set")
+    large = sized.filter(F.col("size") > SMALL_GROUP).select("shingle", "set", "hub")
+    near = meeting(small.join(small.withColumnRenamed("set", "other"), "shingle")
+                   .filter("set.node < other.node"), "set", "other")
+    tried = kept(near.union(meeting(large, "set", "hub")).distinct(), "pairs")
+    found = kept(verified(spread_alike(tried, nodes), documents), "similar")
 
     # large groups: what isn't in the hub's component yet meets the other components
     labels = components(found)
-    placed = (large.join(labels.withColumnRenamed("id", "node"), "node", "left")
-              .withColumn("component", F.coalesce("component", "node")))
-    hub = labels.select(F.col("id").alias("hub_node"), F.col("component").alias("hub_component"))
-    placed = kept(placed.withColumn("hub_node", F.col("hub.node")).join(hub, "hub_node", "left")
-                  .select("shingle", "node", "place", "component",
-                          F.coalesce("hub_component", "hub_node").alias("hub_component")), "placed")
+    placed = (large.withColumns({"node": F.col("set.node"), "hub_node": F.col("hub.node")})
+              .join(labels.withColumnRenamed("id", "node"), "node", "left")
+              .join(labels.select(F.col("id").alias("hub_node"), F.col("component").alias("hub_component")),
+                    "hub_node", "left")
+              .select("shingle", "set", F.coalesce("component", "node").alias("component"),
+                      F.coalesce("hub_component", "hub_node").alias("hub_component")))
+    placed = kept(placed, "placed")
     strays = placed.filter("component != hub_component").select(
-        "shingle", F.col("node").alias("s"), F.col("place").alias("place_s"), F.col("component").alias("stray"))
-    met = strays.join(placed, "shingle").filter("component != stray")
-    ordered = F.col("s") < F.col("node")
-    further = met.select(
-        F.least("s", "node").alias("a"), F.greatest("s", "node").alias("b"),
-        F.when(ordered, F.col("place_s")).otherwise(F.col("place")).alias("place_a"),
-        F.when(ordered, F.col("place")).otherwise(F.col("place_s")).alias("place_b"))
-    untried = kept(bounded(further, nodes).join(tried, ["a", "b"], "left_anti"), "pairs")
+        "shingle", F.col("set").alias("stray"), F.col("component").alias("apart"))
+    x, y = F.col("stray"), F.col("set")
+    enough = F.least(x["most"], y["most"], x["n"] - x["place"], y["n"] - y["place"]) >= needed(x["n"], y["n"])
+    met = strays.join(placed, (strays["shingle"] == placed["shingle"])
+                      & (F.col("component") != F.col("apart")) & enough)
+    untried = kept(spread_alike(meeting(met, "stray", "set").join(tried, ["a", "b"], "left_anti"), nodes), "pairs")
     if untried.isEmpty():
         return found
     return found.union(kept(verified(untried, documents), "similar"))
