@@ -42,11 +42,11 @@ def densify(bins: np.ndarray) -> np.ndarray:
         found = filled[row, source]
         out[row[found], column[found]] = bins[row[found], source[found]]
         row, column = row[~found], column[~found]
-    # rows with very few filled bins: the next filled bin, going round
-    twice = np.concatenate((filled, filled), axis=1)
-    places = np.where(twice, np.arange(2 * BINS), 4 * BINS)
-    following = np.minimum.accumulate(places[:, ::-1], axis=1)[:, ::-1] % BINS
-    out[row, column] = bins[row, following[row, column]]
+    # rows with very few filled bins: each empty bin takes the one with the least common hash
+    for i in np.unique(row):
+        empty, full = column[row == i], np.flatnonzero(filled[i])
+        ranks = textbytes.mix((empty[:, None] * BINS + full).astype(np.uint64))
+        out[i, empty] = bins[i, full[ranks.argmin(axis=1)]]
     return out
 
 
