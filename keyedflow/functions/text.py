@@ -27,7 +27,7 @@ WHITESPACE = "[ \\t\\n\\x0B\\f\\r]"
 
 def strip_trailing(line: Column) -> Column:
     """The line without its trailing whitespace."""
-    return F.regexp_replace(line, f"{WHITESPACE}+\\z", "")
+    return F.rtrim(line, F.lit(" \t\n\x0b\f\r"))
 
 
 def tokens_of_stripped(line: Column, stripped: Column) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from keyedflow.functions.render import decimal_key, render_pair
 from keyedflow.operators.asof import asof_latest
-from keyedflow.operators.joins import bounded_broadcast, join_replicated, join_table
+from keyedflow.operators.joins import join_replicated, join_table
 from keyedflow.operators.ratings import count_by_movie
 from keyedflow.operators.tables import profile_changes, user_table
 from keyedflow.plans import movies as movie_plans
@@ -186,8 +186,7 @@ def rating_user_global_join_job_query(spark: SparkSession, base: str) -> DataFra
 def rating_join_unmatched_query(spark: SparkSession, base: str) -> DataFrame:
     """Ratings the user join drops: user never known, or deleted."""
     r = keyed_ratings(spark, base)
-    states, _ = bounded_broadcast(
-        final_users(spark, base, keep_deleted=True).select("key", "deleted"))
+    states = final_users(spark, base, keep_deleted=True).select("key", "deleted")
     joined = r.join(states, r["key"] == states["key"], "left")
     return (joined.where(states["key"].isNull() | states["deleted"])
             .select("event_seq", "ruid",
@@ -254,7 +253,7 @@ def _per_movie(spark: SparkSession, base: str) -> DataFrame:
 
 def rating_count_by_genre_query(spark: SparkSession, base: str) -> DataFrame:
     """Ratings per genre; a rating counts once for each genre of its movie."""
-    genres, _ = bounded_broadcast(movie_plans.with_genres(movie_plans.movie_table(spark, base)))
+    genres = movie_plans.with_genres(movie_plans.movie_table(spark, base))
     counts = _per_movie(spark, base)
     return (counts.join(genres, counts["movie_id"] == genres["MOVIEID"])
             .groupBy("genre").agg(F.sum("count").alias("count")))
@@ -262,8 +261,7 @@ def rating_count_by_genre_query(spark: SparkSession, base: str) -> DataFrame:
 
 def rating_count_by_movie_year_query(spark: SparkSession, base: str) -> DataFrame:
     """Ratings per movie YEAR text, via each rating's movie."""
-    table, _ = bounded_broadcast(movie_plans.movie_table(spark, base)
-                                 .where(F.col("YEAR").isNotNull()))
+    table = movie_plans.movie_table(spark, base).where(F.col("YEAR").isNotNull())
     counts = _per_movie(spark, base)
     return (counts.join(table, counts["movie_id"] == table["MOVIEID"])
             .groupBy(F.col("YEAR").alias("year")).agg(F.sum("count").alias("count")))

@@ -139,8 +139,11 @@ def _word_count_run(spark: SparkSession, base: str, name: str = "word-count"
 
 
 def compacted(spark: SparkSession, out: str, key: str) -> DataFrame:
-    """The compacted table of a count job: latest count per key."""
-    return snapshots.latest_snapshot(spark, f"{out}/compacted").select(key, "count")
+    """The compacted table of a count job: latest count per key; empty if nothing was counted."""
+    table = snapshots.latest_snapshot(spark, f"{out}/compacted")
+    if table is None:
+        return spark.createDataFrame([], f"{key} string, count long")
+    return table.select(key, "count")
 
 
 def word_count_job_query(spark: SparkSession, base: str) -> DataFrame:

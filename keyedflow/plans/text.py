@@ -17,7 +17,6 @@ from keyedflow.operators.words import (count_words, explode_words, lookup_counts
                                        words_lowercase, words_uppercase,
                                        words_with_prefix)
 from keyedflow.operators.asof import asof_running_count
-from keyedflow.operators.joins import bounded_broadcast
 from keyedflow.sources.tables import read_records, read_table
 
 # ---------------------------------------------------------------- DuckDB SQL
@@ -138,12 +137,10 @@ def word_lookup_batch_query(spark: SparkSession, base: str) -> DataFrame:
     """Every client lookup answered from the final word counts.
 
     Only the asked words are counted: the words of all lines are semi-joined
-    to the distinct asked words (broadcast after a size check) before the
-    aggregate, so the shuffle carries asked words, not the whole vocabulary.
+    to the distinct asked words before the aggregate, so the shuffle carries asked words, not the whole vocabulary.
     """
     requests = read_table(spark, base, "word_lookups")
-    asked, _ = bounded_broadcast(
-        requests.where(F.col("word").isNotNull()).select("word").distinct())
+    asked = requests.where(F.col("word").isNotNull()).select("word").distinct()
     words = words_lowercase(lines(spark, base)).join(asked, "word", "left_semi")
     return lookup_counts(requests, count_words(words))
 
@@ -159,8 +156,7 @@ def word_count_as_of_lookup_query(spark: SparkSession, base: str,
     spread over many tasks instead of one.
     """
     requests = read_table(spark, base, "word_lookups")
-    asked, _ = bounded_broadcast(
-        requests.where(F.col("word").isNotNull()).select("word").distinct())
+    asked = requests.where(F.col("word").isNotNull()).select("word").distinct()
     ls = lines(spark, base)
     occurrences = explode_words(ls, F.lower, keep=("log_time",))
     per_time = (occurrences.join(asked, "word", "left_semi")

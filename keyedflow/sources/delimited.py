@@ -23,7 +23,8 @@ USER_FIELDS = ["UID", "GENDER", "AGE", "OCCUPATION", "ZIP"]
 
 # One field after its leading comma: plain characters, or quoted runs that
 # may hold commas, or an unterminated quote running to the end of the line.
-_FIELD = ',((?:[^,"]|"[^"]*(?:"|\\z))*)'
+# The quantifiers never give back, so a field may be of any length.
+_FIELD = ',((?:[^,"]++|"[^"]*+(?:"|\\z))*+)'
 _QUOTED = '(?s)\\A"(.*)"\\z'
 
 

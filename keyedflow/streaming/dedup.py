@@ -4,12 +4,9 @@ Logs deliver at least once: after a producer or consumer restart, records
 come again with the same id.  ``drop_redelivered`` keeps the first delivery
 of each id across all micro-batches.
 
-Without a watermark the operator remembers every id seen (exact, with state
-growing with the log; use the RocksDB state store so it spills to disk).
-With ``max_delay`` the ids are remembered only until the watermark on
-``time_col`` passes them, which bounds the state; a copy arriving later than
-that is dropped as late, which is still correct for copies but would also
-drop a first delivery arriving that late.
+The operator remembers every id seen, so it is exact however late a copy
+comes; its state grows with the log and lies in the RocksDB state store, which
+spills to disk.
 """
 
 from __future__ import annotations
@@ -17,11 +14,5 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def drop_redelivered(stream: DataFrame, id_col: str, time_col: str | None = None,
-                     max_delay: str | None = None) -> DataFrame:
-    if max_delay:
-        if not time_col:
-            raise ValueError("max_delay needs time_col")
-        return (stream.withWatermark(time_col, max_delay)
-                .dropDuplicatesWithinWatermark([id_col]))
+def drop_redelivered(stream: DataFrame, id_col: str) -> DataFrame:
     return stream.dropDuplicates([id_col])

@@ -38,7 +38,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from keyedflow.functions.render import decimal_key, render_pair
-from keyedflow.operators.joins import bounded_broadcast
+from keyedflow.operators.joins import replicated
 from keyedflow.operators.movies import count_with_genre, filter_year
 from keyedflow.operators.ratings import failed_checks
 from keyedflow.operators.records import part_of
@@ -48,24 +48,33 @@ from keyedflow.operators.words import (explode_words, words_lowercase, words_upp
 from keyedflow.sources.delimited import (MOVIE_FIELDS, USER_FIELDS, movie_records,
                                          rejects, user_records)
 from keyedflow.sources.avro import string_record_schema
-from keyedflow.sources.tables import RECORD_ID, read_stream
+from keyedflow.sources.tables import RECORD_ID, SCHEMAS, read_stream
 from keyedflow.streaming import snapshots
 from keyedflow.streaming.dedup import drop_redelivered
 from keyedflow.streaming.replay import month_of
-from keyedflow.streaming.sinks import (AVRO, fan_out, print_line, run_to_end, start,
+from keyedflow.streaming.sinks import (AVRO, STATE_PARTITIONS, fan_out, print_line, run_to_end, start,
                                        write_batch)
 
 RATING_FIELDS = ["ruid", "rmid", "rating", "timestamp"]
 
 
 NESTED = "**"
+MAX_FILES = "keyedflow.maxFilesPerTrigger"
 
 
-def _source(spark: SparkSession, directory: str, name: str, glob: str | None) -> DataFrame:
-    """A log's stream; ``glob="**"`` reads every file in nested folders."""
-    if glob == NESTED:
-        return read_stream(spark, directory, name, recursive=True)
-    return read_stream(spark, directory, name, glob)
+def _source(spark: SparkSession, source: str | DataFrame, name: str, glob: str | None) -> DataFrame:
+    """A log's stream; ``glob="**"`` reads every file in nested folders.
+
+    ``source`` is the log's folder or a stream from any other source, such as
+    ``spark.readStream.format("kafka")``, already brought to the log's columns.
+    The session setting ``keyedflow.maxFilesPerTrigger`` bounds the files of a
+    micro-batch, so a long backlog passes in many small ones.
+    """
+    if isinstance(source, DataFrame):
+        return source.select(*SCHEMAS[name].names)
+    files = spark.conf.get(MAX_FILES, None)
+    return read_stream(spark, source, name, None if glob == NESTED else glob,
+                       max_files_per_trigger=int(files) if files else None, recursive=glob == NESTED)
 
 
 def _p(root: str, *parts: str) -> str:
@@ -94,10 +103,9 @@ def _word_outputs(output: str, label: str) -> Callable[[DataFrame, int], None]:
 
 def words_filter_job(spark: SparkSession, input_dir: str, output: str, checkpoint: str, *,
                      prefix: str = "a", glob: str | None = None,
-                     available_now: bool = True, dedup_delay: str | None = None):
+                     available_now: bool = True):
     """Lower-cased words starting with ``prefix`` to an append log and a print log."""
-    lines = drop_redelivered(_source(spark, input_dir, "text_lines", glob), "line_id",
-                             "log_time", dedup_delay)
+    lines = drop_redelivered(_source(spark, input_dir, "text_lines", glob), "line_id")
     kept = words_with_prefix(words_lowercase(lines), prefix)
     q = start(kept, checkpoint, each_batch=_word_outputs(output, "words-filtered"),
               available_now=available_now)
@@ -105,11 +113,9 @@ def words_filter_job(spark: SparkSession, input_dir: str, output: str, checkpoin
 
 
 def words_uppercase_job(spark: SparkSession, input_dir: str, output: str, checkpoint: str, *,
-                        glob: str | None = None, available_now: bool = True,
-                        dedup_delay: str | None = None):
+                        glob: str | None = None, available_now: bool = True):
     """One upper-cased word per output record, logged and printed."""
-    lines = drop_redelivered(_source(spark, input_dir, "text_lines", glob), "line_id",
-                             "log_time", dedup_delay)
+    lines = drop_redelivered(_source(spark, input_dir, "text_lines", glob), "line_id")
     q = start(words_uppercase(lines), checkpoint,
               each_batch=_word_outputs(output, "words-uppercase"), available_now=available_now)
     return _finish(q, available_now)
@@ -121,7 +127,7 @@ COUNT_OUTPUTS = ("updates", "print", "compacted")
 def _count_outputs(output: str, key: str, label: str, compact: bool,
                    extra: list[str] | None = None,
                    outputs: tuple[str, ...] = COUNT_OUTPUTS,
-                   compact_every: int = 10) -> Callable[[DataFrame, int], None]:
+                   compact_every: int = 1) -> Callable[[DataFrame, int], None]:
     """Writes each batch's new totals to the update log and the print log,
     and (if ``compact``) folds the update log into the compacted table
     every ``compact_every`` batches.  ``outputs`` picks the outputs a run
@@ -182,7 +188,7 @@ def word_counts(lines: DataFrame, period_col: str | None = None) -> DataFrame:
 def word_count_job(spark: SparkSession, input_dir: str, output: str, checkpoint: str, *,
                    name: str = "word-count", glob: str | None = None,
                    period_col: str | None = None, available_now: bool = True,
-                   outputs: tuple[str, ...] = COUNT_OUTPUTS, dedup_delay: str | None = None,
+                   outputs: tuple[str, ...] = COUNT_OUTPUTS,
                    compact_at_end: bool = True):
     """Running, restartable word count.
 
@@ -193,8 +199,7 @@ def word_count_job(spark: SparkSession, input_dir: str, output: str, checkpoint:
     few batches and at the end of a catch-up run.  The state can be read at
     any time with :mod:`keyedflow.streaming.state`.
     """
-    lines = drop_redelivered(_source(spark, input_dir, "text_lines", glob), "line_id",
-                             "log_time", dedup_delay)
+    lines = drop_redelivered(_source(spark, input_dir, "text_lines", glob), "line_id")
     if period_col:
         lines = lines.withColumn(period_col, month_of(F.col("log_time")))
     counts = word_counts(lines, period_col)
@@ -223,7 +228,7 @@ def movie_filter_job(spark: SparkSession, input_dir: str, output: str, checkpoin
 
     def records(batch: DataFrame, bid: int) -> None:
         write_batch(batch, _p(output, "log"), bid)
-        write_batch(batch.select(print_line("movies-1997", F.col("MOVIEID"), F.col("TITLE"))
+        write_batch(batch.select(print_line(f"movies-{year}", F.col("MOVIEID"), F.col("TITLE"))
                                  .alias("line")), _p(output, "print"), bid, fmt="text")
 
     def totals(batch: DataFrame, bid: int) -> None:
@@ -234,9 +239,9 @@ def movie_filter_job(spark: SparkSession, input_dir: str, output: str, checkpoin
         if base is not None:
             merged = base.select("year", F.col("count").alias("n")).unionByName(merged)
         new = merged.groupBy("year").agg(F.sum("n").cast("long").alias("count"))
-        new.write.mode("overwrite").parquet(_p(output, "totals", f"{snapshots.SNAPSHOT}={bid}"))
+        new.withColumn("deleted", F.lit(False)).write.mode("overwrite").parquet(_p(output, "totals", f"{snapshots.SNAPSHOT}={bid}"))
         touched = new.join(counts.select("year"), "year", "left_semi")
-        write_batch(touched.select(print_line("count-1997", F.col("year"), F.col("count"))
+        write_batch(touched.select(print_line(f"count-{year}", F.col("year"), F.col("count"))
                                    .alias("line")), _p(output, "print_counts"), bid, fmt="text")
     q = start(kept, checkpoint, each_batch=fan_out([records, totals]),
               available_now=available_now)
@@ -320,12 +325,9 @@ def convert_to_avro_job(spark: SparkSession, input_dir: str, output: str, checkp
 
 # ------------------------------------------------------------------- logs
 def log_copy_job(spark: SparkSession, input_dir: str, output: str, checkpoint: str, *,
-                 table: str, glob: str | None = None, available_now: bool = True,
-                 dedup_delay: str | None = None):
+                 table: str, glob: str | None = None, available_now: bool = True):
     """A log read as a stream, each record once, appended to a Parquet log."""
-    time_col = "asked_at" if table == "word_lookups" else "log_time"
-    unique = drop_redelivered(_source(spark, input_dir, table, glob), RECORD_ID[table],
-                              time_col, dedup_delay)
+    unique = drop_redelivered(_source(spark, input_dir, table, glob), RECORD_ID[table])
     q = start(unique, checkpoint, fmt="parquet", path=_p(output, "log"),
               available_now=available_now)
     return _finish(q, available_now)
@@ -333,23 +335,22 @@ def log_copy_job(spark: SparkSession, input_dir: str, output: str, checkpoint: s
 
 # ---------------------------------------------------------------- ratings
 def rating_stream(spark: SparkSession, input_dir: str, glob: str | None = None,
-                  dedup: bool = True, dedup_delay: str | None = None) -> DataFrame:
+                  dedup: bool = True) -> DataFrame:
     """The rating log as a stream, each record once (see ``drop_redelivered``)."""
     s = _source(spark, input_dir, "rating_events", glob)
-    return drop_redelivered(s, "event_seq", "log_time", dedup_delay) if dedup else s
+    return drop_redelivered(s, "event_seq") if dedup else s
 
 
 def rating_count_job(spark: SparkSession, input_dir: str, output: str, checkpoint: str, *,
                      name: str = "rating-count", glob: str | None = None,
                      period_col: str | None = None, available_now: bool = True,
-                     outputs: tuple[str, ...] = ("updates", "print"),
-                     dedup_delay: str | None = None):
+                     outputs: tuple[str, ...] = ("updates", "print")):
     """Running count of distinct rating records per movie id text.
 
     Each micro-batch appends its new totals to ``updates/`` (not compacted)
     and prints them.
     """
-    ratings = rating_stream(spark, input_dir, glob, dedup_delay=dedup_delay)
+    ratings = rating_stream(spark, input_dir, glob)
     keyed = ratings.select(decimal_key("rmid").alias("movie_id"),
                            *([month_of(F.col("log_time")).alias(period_col)]
                              if period_col else []))
@@ -365,21 +366,20 @@ def rating_count_job(spark: SparkSession, input_dir: str, output: str, checkpoin
 
 
 def ratings_dedup_job(spark: SparkSession, input_dir: str, output: str, checkpoint: str, *,
-                      glob: str | None = None, dedup_delay: str | None = None,
+                      glob: str | None = None,
                       available_now: bool = True):
     """The rating log written once per record to an append-only table."""
     s = _source(spark, input_dir, "rating_events", glob)
-    unique = drop_redelivered(s, "event_seq", "log_time", dedup_delay)
+    unique = drop_redelivered(s, "event_seq")
     q = start(unique, checkpoint, fmt="parquet", path=_p(output, "log"),
               available_now=available_now)
     return _finish(q, available_now)
 
 
 def rating_validate_job(spark: SparkSession, input_dir: str, output: str, checkpoint: str, *,
-                        glob: str | None = None, available_now: bool = True,
-                        dedup_delay: str | None = None):
+                        glob: str | None = None, available_now: bool = True):
     """Valid ratings to ``clean/``, failing ones with reasons to ``quarantine/``."""
-    checked = failed_checks(rating_stream(spark, input_dir, glob, dedup_delay=dedup_delay))
+    checked = failed_checks(rating_stream(spark, input_dir, glob))
 
     def clean(batch: DataFrame, bid: int) -> None:
         write_batch(batch.where("valid").drop("valid", "reasons"), _p(output, "clean"), bid)
@@ -426,7 +426,7 @@ def current_users(spark: SparkSession, output: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ joins
-_JOIN_STATE = T.StructType([T.StructField("present", T.BooleanType()),
+_JOIN_STATE = T.StructType([T.StructField("t", T.LongType()), T.StructField("seq", T.LongType()),
                             T.StructField("deleted", T.BooleanType()),
                             *[T.StructField(c, T.StringType()) for c in USER_FIELDS]])
 _JOIN_OUT = T.StructType([
@@ -446,10 +446,10 @@ def _asof_stepper():
         """Per user key and micro-batch: apply versions, emit ratings in time order.
 
         The key's rows of this micro-batch are sorted by (time, side, seq);
-        a version (side 0) replaces the current one, a rating (side 1) takes the
-        current one, starting from the version kept in state.  A running
-        maximum of version positions finds each rating's version, so the step
-        is a few numpy passes over the key's rows.
+        a rating (side 1) takes the latest version (side 0) before it, be that
+        from this micro-batch or the one kept in state.  State keeps a version
+        with its time and seq, and only a later one replaces it: an old change
+        that arrives late changes nothing.
         """
         frames = list(chunks)
         rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
@@ -460,19 +460,23 @@ def _asof_stepper():
         fields = {c: rows[c].to_numpy(dtype=object)[order] for c in USER_FIELDS}
         positions = np.where(is_version, np.arange(len(order)), -1)
         latest = np.maximum.accumulate(positions) if len(order) else positions
+        times, seqs = rows["t"].to_numpy()[order], rows["seq"].to_numpy()[order]
         if state.exists:
-            present, deleted, *values = state.get
+            known_t, known_seq, deleted, *values = state.get
         else:
-            present, deleted, values = False, True, [None] * len(USER_FIELDS)
-        if is_version.any():
-            last = int(np.flatnonzero(is_version)[-1])
-            state.update((True, bool(gone[last]),
+            known_t, known_seq, deleted, values = None, None, True, [None] * len(USER_FIELDS)
+        newer = np.ones(len(order), dtype=bool)
+        if known_t is not None:
+            newer = (times > known_t) | ((times == known_t) & (seqs > known_seq))
+        last = int(np.flatnonzero(is_version)[-1]) if is_version.any() else 0
+        if is_version.any() and newer[last]:
+            state.update((int(times[last]), int(seqs[last]), bool(gone[last]),
                           *[None if pd.isna(fields[c][last]) else str(fields[c][last])
                             for c in USER_FIELDS]))
         at = latest[~is_version]
-        from_batch = at >= 0
-        pick = np.where(from_batch, at, 0)
-        live = np.where(from_batch, ~gone[pick], bool(present) and not bool(deleted))
+        pick = np.where(at >= 0, at, 0)
+        from_batch = (at >= 0) & newer[pick]
+        live = np.where(from_batch, ~gone[pick], known_t is not None and not bool(deleted))
         if not live.any():
             return
         rating_rows = order[~is_version][live]
@@ -551,6 +555,9 @@ def rating_user_join_job(spark: SparkSession, ratings_dir: str, users_dir: str |
 
     def log(batch: DataFrame, bid: int) -> None:
         write_batch(batch, _p(output, "joined"), bid)
+        for label, key in (("ratings-raw", decimal_key("rmid")), ("ratings-by-user", F.col("key"))):
+            shown = print_line(label, key, F.to_json(F.struct(*RATING_FIELDS)))
+            write_batch(batch.select(shown.alias("line")), _p(output, f"print_{label}"), bid, fmt="text")
         rendered = batch.select("event_seq", "key",
                                 render_pair(RATING_FIELDS, USER_FIELDS).alias("value"))
         write_batch(rendered, _p(output, "log"), bid)
@@ -570,7 +577,7 @@ def rating_user_global_join_job(spark: SparkSession, ratings_dir: str, users: Da
     before the stream starts; ratings keep their own key and are never
     shuffled for the lookup.
     """
-    table, _ = bounded_broadcast(users)
+    table = replicated(users)
     ratings = rating_stream(spark, ratings_dir, ratings_glob)
     joined = ratings.join(table, decimal_key(ratings["ruid"]) == table["key"], "inner")
     rendered = joined.select("event_seq", ratings["record_key"].alias("key"),
@@ -580,7 +587,7 @@ def rating_user_global_join_job(spark: SparkSession, ratings_dir: str, users: Da
         write_batch(batch, _p(output, "log"), bid)
         write_batch(batch.select(print_line("joined", F.col("key"), F.col("value"))
                                  .alias("line")), _p(output, "print"), bid, fmt="text")
-    q = start(rendered, checkpoint, each_batch=log, available_now=available_now)
+    q = start(rendered, checkpoint, each_batch=fan_out([log]), available_now=available_now)
     return _finish(q, available_now)
 
 
@@ -598,6 +605,7 @@ JOBS = {
     "rating_count": rating_count_job,
     "ratings_dedup": ratings_dedup_job,
     "rating_validate": rating_validate_job,
+    "users_upsert": users_upsert_job,
 }
 
 
@@ -612,18 +620,20 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--name", default=None, help="state name (counting jobs)")
     ap.add_argument("--continuous", action="store_true",
                     help="keep running instead of stopping when caught up")
-    ap.add_argument("--dedup-delay", default=None,
-                    help="bound de-duplication state to copies arriving within this "
-                         "delay of log time, e.g. '2 hours' (default: remember every id)")
+    ap.add_argument("--max-files", type=int, default=None,
+                    help="most input files of one micro-batch; bounds a catch-up run's batches")
+    ap.add_argument("--state-partitions", type=int, default=None,
+                    help="partitions of the job's state, fixed at its first start")
     args = ap.parse_args(argv)
     spark = build_session(f"keyedflow-{args.job}")
     kwargs = {"glob": args.glob, "available_now": not args.continuous}
     if args.name:
+        if "name" not in inspect.signature(JOBS[args.job]).parameters:
+            ap.error(f"{args.job} keeps no named state; --name does not apply")
         kwargs["name"] = args.name
-    if args.dedup_delay:
-        if "dedup_delay" not in inspect.signature(JOBS[args.job]).parameters:
-            ap.error(f"{args.job} reads a log without copies; --dedup-delay does not apply")
-        kwargs["dedup_delay"] = args.dedup_delay
+    for setting, value in ((MAX_FILES, args.max_files), (STATE_PARTITIONS, args.state_partitions)):
+        if value:
+            spark.conf.set(setting, str(value))
     q = JOBS[args.job](spark, args.input, args.output, args.checkpoint, **kwargs)
     if args.continuous:
         q.awaitTermination()

@@ -20,7 +20,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keyedflow.sources.avro import AVRO
 
-__all__ = ["AVRO", "fan_out", "print_line", "run_to_end", "start", "write_batch"]
+STATE_PARTITIONS = "keyedflow.statePartitions"
+
+__all__ = ["AVRO", "STATE_PARTITIONS", "fan_out", "print_line", "run_to_end", "start", "write_batch"]
 
 
 def print_line(label: str, key: Column, value: Column) -> Column:
@@ -54,7 +56,8 @@ def start(df: DataFrame, checkpoint: str, *, mode: str = "append",
     default it is the cluster's default parallelism (its total cores), not
     the session's batch shuffle setting: every state partition is a state
     store that each micro-batch opens and commits, so hundreds of them on a
-    few cores cost far more than the data.
+    few cores cost far more than the data.  Where executors come and go, set
+    the number, here or as session setting ``keyedflow.statePartitions``.
     """
     spark = df.sparkSession
     w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
@@ -70,7 +73,8 @@ def start(df: DataFrame, checkpoint: str, *, mode: str = "append",
         w = w.trigger(availableNow=True)
     elif interval:
         w = w.trigger(processingTime=interval)
-    parts = state_partitions or spark.sparkContext.defaultParallelism
+    parts = (state_partitions or spark.conf.get(STATE_PARTITIONS, None)
+             or spark.sparkContext.defaultParallelism)
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", str(parts))
     try:

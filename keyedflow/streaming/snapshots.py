@@ -9,13 +9,16 @@ nothing, and a reader never sees a half-merged table because the previous
 snapshot stays intact until the new one is committed.
 
 The merge itself is :func:`keyedflow.operators.tables.latest_by_key` over the
-snapshot and the batch: the row with the highest order per key wins and a
-deleting row removes the key.  Because rows carry their order, merging the
-same changes twice keeps the table as it is.
+snapshot and the batch: the row with the highest order per key wins.  Deleted
+keys stay in the snapshot, marked, and are left out on reading: an old change
+delivered again after a delete must lose against it.  Because rows carry their
+order, merging the same changes twice keeps the table as it is.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -26,18 +29,31 @@ from keyedflow.operators.tables import latest_by_key
 SNAPSHOT = "snapshot_id"
 
 
-def latest_snapshot(spark: SparkSession, path: str, before: int | None = None
-                    ) -> DataFrame | None:
-    """The highest snapshot (below ``before`` if given), or None if empty."""
+def latest_snapshot_id(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    """Number of the highest snapshot (below ``before`` if given), or None when there is none.
+
+    It is read off the names of the snapshots' folders, so a snapshot without
+    rows counts too and no old one is opened.
+    """
     try:
-        all_versions = spark.read.parquet(path)
+        files = spark.read.parquet(path).inputFiles()
     except AnalysisException:
         return None
-    versions = all_versions if before is None else all_versions.where(F.col(SNAPSHOT) < before)
-    top = versions.agg(F.max(SNAPSHOT)).first()[0]
+    found = {int(n) for f in files for n in re.findall(rf"/{SNAPSHOT}=(-?\d+)/", f)}
+    return max((n for n in found if before is None or n < before), default=None)
+
+
+def latest_snapshot(spark: SparkSession, path: str, before: int | None = None,
+                    keep_deleted: bool = False) -> DataFrame | None:
+    """The highest snapshot (below ``before`` if given), or None if there is none.
+
+    With ``keep_deleted`` removed keys come too, with ``deleted`` true.
+    """
+    top = latest_snapshot_id(spark, path, before)
     if top is None:
         return None
-    return all_versions.where(F.col(SNAPSHOT) == F.lit(top)).drop(SNAPSHOT)
+    rows = spark.read.parquet(f"{path.rstrip('/')}/{SNAPSHOT}={top}")
+    return rows if keep_deleted else rows.where(~F.col("deleted")).drop("deleted")
 
 
 def upsert(spark: SparkSession, path: str, batch: DataFrame, version: int, *,
@@ -51,22 +67,14 @@ def upsert(spark: SparkSession, path: str, batch: DataFrame, version: int, *,
     """
     cols = [key, *order, *value_cols]
     rows = batch.select(*cols, (F.col(deleted) if deleted else F.lit(False)).alias("_deleted"))
-    base = latest_snapshot(spark, path, before=version)
+    base = latest_snapshot(spark, path, before=version, keep_deleted=True)
     if base is not None:
-        rows = base.select(*cols, F.lit(False).alias("_deleted")).unionByName(rows)
+        rows = base.select(*cols, F.col("deleted").alias("_deleted")).unionByName(rows)
     merged = latest_by_key(rows, key=key, order=order, value_cols=value_cols,
-                           deleted="_deleted")
+                           deleted="_deleted", keep_deleted=True)
     merged.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{SNAPSHOT}={version}")
 
 
-def latest_snapshot_id(spark: SparkSession, path: str) -> int | None:
-    """Number of the highest snapshot, or None when there is none."""
-    try:
-        return spark.read.parquet(path).agg(F.max(SNAPSHOT)).first()[0]
-    except AnalysisException:
-        return None
-
-
 def compact_log(spark: SparkSession, log_path: str, table_path: str, *, key: str,
                 value_cols: list[str], upto: int | None = None) -> int | None:
     """Folds an update log (``batch_id=N`` folders) into the compacted table.

@@ -13,6 +13,7 @@ from keyedflow.functions.render import render_pair
 from keyedflow.operators.asof import asof_latest, asof_running_count
 from keyedflow.operators.joins import join_replicated, join_table
 from keyedflow.plans import joins as J
+from keyedflow.session import fresh_path
 
 T0 = datetime(2017, 3, 1)
 
@@ -166,3 +167,14 @@ def test_hot_key_table_is_bounded_by_rows_over_rows_per_task(spark):
         for k, _ in rows:
             counts[k] = counts.get(k, 0) + 1
         assert set(widths) == {k for k, n in counts.items() if n > per_task}
+
+
+def test_joins_see_files_added_between_calls_and_refuse_large_tables(spark):
+    path = fresh_path(spark, "t-table")
+    stream = spark.createDataFrame([("1",), ("2",)], "k string")
+    for i in (1, 2):
+        spark.createDataFrame([(str(i), "v")], "key string, v string").write.mode("append").parquet(path)
+        for join in (join_table, join_replicated):
+            assert join(stream, spark.read.parquet(path), stream["k"], "key").count() == i
+    with pytest.raises(ValueError, match="join_table"):
+        join_replicated(stream, spark.read.parquet(path), stream["k"], "key", max_bytes=10)

@@ -76,6 +76,22 @@ def test_snapshot_upsert_is_idempotent(spark):
     assert once == twice == [("1", "A2"), ("3", "C")]
 
 
+def test_an_old_change_after_a_delete_does_not_bring_the_key_back(spark):
+    path = fresh_path(spark, "t-snap-delete")
+    shape = "key string, phase int, seq long, deleted boolean, v string"
+    kw = dict(key="key", order=["phase", "seq"], value_cols=["v"], deleted="deleted")
+    for version, change in enumerate([("1", 1, 5, False, "A"), ("1", 1, 6, True, None),
+                                      ("1", 1, 5, False, "A")]):
+        snapshots.upsert(spark, path, spark.createDataFrame([change], shape), version, **kw)
+        # the last key is gone from the second snapshot on, and readers must see that
+        assert snapshots.latest_snapshot(spark, path).count() == (1 if version == 0 else 0)
+
+
+def test_counts_without_a_match_give_an_empty_table(spark):
+    found = S.compacted(spark, fresh_path(spark, "t-nothing"), "genre")
+    assert found.columns == ["genre", "count"] and found.count() == 0
+
+
 def test_dedup_drops_copies_from_later_batches(spark):
     root = fresh_path(spark, "t-dedup")
     inp, out, ckpt = f"{root}/in", f"{root}/out", f"{root}/ckpt"
@@ -202,18 +218,22 @@ def test_compaction_folds_only_new_batches_and_is_idempotent(spark):
     assert once == twice == [("a", 3), ("b", 1), ("c", 1)]
 
 
-def test_bounded_dedup_state_still_drops_copies_within_the_delay(spark):
-    root = fresh_path(spark, "t-dedup-delay")
+def test_copies_are_dropped_however_late_and_backlogs_pass_in_small_batches(spark):
+    root = fresh_path(spark, "t-late-copy")
     inp, out, ckpt = f"{root}/in", f"{root}/out", f"{root}/ckpt"
+    # made-up rating records; the second arrives hours after its log time
     rows = [(1, 0, "5", 1, 5, 3, 1487715775521, T0),
-            (2, 0, "6", 2, 6, 4, 1487715775522, T0 + timedelta(minutes=5))]
+            (2, 0, "6", 2, 6, 4, 1487715775522, T0 - timedelta(hours=9))]
     df = spark.createDataFrame(rows, SCHEMAS["rating_events"])
-    _stage(df, inp, 1)
-    jobs.ratings_dedup_job(spark, inp, out, ckpt, glob=NESTED, dedup_delay="1 hour")
-    _stage(df.where("event_seq = 2"), inp, 2)
-    jobs.ratings_dedup_job(spark, inp, out, ckpt, glob=NESTED, dedup_delay="1 hour")
-    assert sorted(r[0] for r in spark.read.parquet(f"{out}/log").select("event_seq")
-                  .collect()) == [1, 2]
+    for part, chosen in enumerate(("event_seq = 1", "event_seq = 2", "event_seq = 1")):
+        _stage(df.where(chosen), inp, part)
+    spark.conf.set(jobs.MAX_FILES, "1")
+    try:
+        query = jobs.ratings_dedup_job(spark, inp, out, ckpt, glob=NESTED)
+    finally:
+        spark.conf.unset(jobs.MAX_FILES)
+    assert len([p for p in query.recentProgress if p["numInputRows"]]) >= 3
+    assert sorted(r[0] for r in spark.read.parquet(f"{out}/log").select("event_seq").collect()) == [1, 2]
 
 
 def test_validation_job_routes_failures_to_quarantine(spark):

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same, rows_of, sql_rows
-from keyedflow.functions.text import lower_tokens, upper_tokens
+from keyedflow.functions.text import lower_tokens, split_tokens, upper_tokens
 from keyedflow.operators.words import (count_words, lookup_counts, words_lowercase,
                                        words_with_prefix)
 from keyedflow.plans import text as P
+from keyedflow.sources.delimited import movie_records
 
 _WS = re.compile(r"[ \t\n\x0b\f\r]+")
 
@@ -151,3 +152,12 @@ def test_frequent_items_with_tight_summaries_match_brute_force(spark):
     counts = Counter(items)
     want = {w: float(n) for w, n in counts.items() if n >= support * len(items)}
     assert got == want
+
+
+def test_long_fields_and_long_runs_of_spaces_parse_quickly(spark):
+    long, quoted = "x" * 100_000, '"' + '""' * 50_000 + '"'
+    lines = spark.createDataFrame([(1, f"1,{long},{quoted},1999")], "line_id long, raw string")
+    row = movie_records(lines).first()
+    assert row.TITLE == long and row.GENRE == '"' * 50_000
+    spaced = spark.createDataFrame([("a" + " " * 100_000 + "b \t",)], "line string")
+    assert spaced.select(split_tokens(F.col("line"))).first()[0] == ["a", "b"]
