@@ -25,7 +25,7 @@ from keyedflow.llm.folds import labelled_sample
 from keyedflow.llm.subwords import SubwordClassifier, bags, train
 from keyedflow.llm.tables import kept, read
 
-SAMPLE_DOCUMENTS = 2_000  # of each domain
+SAMPLE_DOCUMENTS = 1_200  # of each domain
 STEPS = 25
 CLOSE_ENOUGH = 0.002  # of a domain's target
 MOST = 1.0  # times a document may be used

@@ -57,9 +57,10 @@ def subwords(texts: pa.Array, fold_case: bool = True) -> Iterator[tuple[int, lis
 
 @dataclass
 class SubwordClassifier:
-    """``weights[b]`` is what bucket b adds to each class, its vector times the linear layer."""
+    """``weights[i]`` is what bucket ``buckets[i]`` adds to each class, its vector times the linear layer."""
 
     classes: list
+    buckets: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
     fold_case: bool = True
@@ -69,7 +70,8 @@ class SubwordClassifier:
         if len(self.classes) < 2:
             return out + 1.0
         # classes are compared with the first, so that needs no column
-        relative = (self.weights - self.weights[:, :1])[:, 1:].T.astype(np.float32).copy()
+        relative = np.zeros((len(self.classes) - 1, BUCKETS), np.float32)
+        relative[:, self.buckets] = (self.weights - self.weights[:, :1])[:, 1:].T
         for first, found in subwords(texts, self.fold_case):
             rows = len(found[0][1]) - 1
             totals, counts = np.zeros((rows, len(self.classes))), np.zeros(rows)
@@ -98,7 +100,7 @@ def bags(labelled: DataFrame, label: str, fold_case: bool = True) -> list[tuple]
                     mine, n = np.unique(np.concatenate([b[s[i]:s[i + 1]] for b, s in sizes]),
                                         return_counts=True)
                     found.append((mine.astype("<i4").tobytes(),
-                                  (n / max(n.sum(), 1)).astype("<f4").tobytes()))
+                                  (n / max(n.sum(), 1)).astype("<f2").tobytes()))
             yield pa.RecordBatch.from_pydict({
                 "label": batch.column(label).cast(pa.string()),
                 "buckets": pa.array([b for b, _ in found], pa.binary()),
@@ -107,7 +109,7 @@ def bags(labelled: DataFrame, label: str, fold_case: bool = True) -> list[tuple]
     rows = labelled.select("text", label).mapInArrow(
         count, "label string, buckets binary, shares binary").collect()
     rows = sorted((r for r in rows if r.label is not None), key=lambda r: (r.label, bytes(r.buckets)))
-    return [(r.label, np.frombuffer(r.buckets, "<i4"), np.frombuffer(r.shares, "<f4")) for r in rows]
+    return [(r.label, np.frombuffer(r.buckets, "<i4"), np.frombuffer(r.shares, "<f2")) for r in rows]
 
 
 def telling_buckets(rows: list[tuple], target: np.ndarray, classes: int) -> np.ndarray:
@@ -128,9 +130,9 @@ def telling_buckets(rows: list[tuple], target: np.ndarray, classes: int) -> np.n
 def train(rows: list[tuple], fold_case: bool = True, seed: int = 11) -> SubwordClassifier:
     """Fit vectors and softmax with AdaGrad; all classes weigh the same."""
     classes = sorted({label for label, _, _ in rows})
-    weights, bias = np.zeros((BUCKETS, len(classes)), np.float32), np.zeros(len(classes))
+    bias = np.zeros(len(classes))
     if len(classes) < 2:
-        return SubwordClassifier(classes, weights, bias, fold_case)
+        return SubwordClassifier(classes, np.zeros(0, int), np.zeros((0, len(classes))), bias, fold_case)
     chance = np.random.default_rng(seed)
     target = np.array([classes.index(label) for label, _, _ in rows])
     weight = len(rows) / len(classes) / np.bincount(target)[target]
@@ -140,7 +142,7 @@ def train(rows: list[tuple], fold_case: bool = True, seed: int = 11) -> SubwordC
     texts = []
     for _, buckets, shares in rows:
         mine = number[buckets]
-        texts.append((mine[mine >= 0], shares[mine >= 0] * SCALE))
+        texts.append((mine[mine >= 0], shares[mine >= 0].astype(float) * SCALE))
     vectors = chance.normal(0, 0.01, (len(chosen), WIDTH))
     layer = chance.normal(0, 0.3, (WIDTH, len(classes)))
     seen = [np.full(x.shape, 1e-6) for x in (vectors, layer, bias)]
@@ -165,5 +167,4 @@ def train(rows: list[tuple], fold_case: bool = True, seed: int = 11) -> SubwordC
             for value, slope, total in zip((vectors, layer, bias), slopes, seen, strict=True):
                 total += slope ** 2
                 value -= rate * slope / np.sqrt(total)
-    weights[chosen] = SCALE * vectors @ layer
-    return SubwordClassifier(classes, weights, bias, fold_case)
+    return SubwordClassifier(classes, chosen, SCALE * vectors @ layer, bias, fold_case)

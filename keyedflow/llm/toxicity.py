@@ -16,7 +16,7 @@ from keyedflow.llm.folds import in_fold, labelled_sample
 from keyedflow.llm.subwords import SubwordClassifier, bags, train
 from keyedflow.llm.tables import read
 
-SAMPLE_DOCUMENTS = 3_000  # of each kind
+SAMPLE_DOCUMENTS = 2_000  # of each kind
 TOXIC = 0.7  # scores from here on count as toxic
 
 
