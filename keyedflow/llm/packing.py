@@ -23,6 +23,7 @@ follow each other in text order; a null id comes first.
 from __future__ import annotations
 
 import re
+import struct
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -71,19 +72,25 @@ class WordEncoder:
     their ids for a text are those of its words in turn.  ASCII punctuation
     after a letter or digit is always a token boundary for them too, and case
     doesn't matter, so ``Word,`` and ``word`` share an entry.  The tables are
-    emptied when they reach ``limit`` entries, so memory stays bounded.
+    emptied when they reach their limits, so memory stays bounded.
     """
 
     SPACES = str.maketrans("\t\n\r", "   ")
+    PLAIN = re.compile(r"[a-z]+\Z")
     ENDING = re.compile(r"[^\sA-Za-z0-9'\x7f-\U0010ffff]+\Z")
 
-    def __init__(self, path: str, limit: int = 800_000):
+    def __init__(self, path: str, words: int = 250_000, stems: int = 600_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.bits = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
-        self.limit = limit
-        self.stems: dict[str, tuple[int, ...]] = {}
+        self.most_words, self.most_stems = words, stems
+        self.stems: dict[str, bytes] = {}  # ids as 32-bit integers
+        letters = "abcdefghijklmnopqrstuvwxyz"
+        normal, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        # plain lower-case words then go straight to the model
+        self.plain = ((normal is None or normal.normalize_str(letters) == letters)
+                      and split is not None and [w for w, _ in split.pre_tokenize_str(letters)] == [letters])
         self._clear()
 
     def _clear(self) -> None:
@@ -93,12 +100,18 @@ class WordEncoder:
         self.used = 0
 
     def _ids(self, stems: list[str]) -> None:
-        for stem, found in zip(stems, self.tokenizer.encode_batch(stems, add_special_tokens=False),
-                               strict=True):
-            self.stems[stem] = tuple(found.ids)
+        rest = []
+        for stem in stems:
+            if self.plain and self.PLAIN.match(stem):
+                ids = [token.id for token in self.tokenizer.model.tokenize(stem)]
+                self.stems[stem] = struct.pack(f"<{len(ids)}I", *ids)
+            else:
+                rest.append(stem)
+        for stem, found in zip(rest, self.tokenizer.encode_batch(rest, add_special_tokens=False), strict=True):
+            self.stems[stem] = struct.pack(f"<{len(found.ids)}I", *found.ids)
 
     def _learn(self, words: set[str]) -> None:
-        if len(self.stems) > self.limit:
+        if len(self.stems) > self.most_stems:
             self.stems = {}
         parts = {}
         for word in words:
@@ -110,7 +123,7 @@ class WordEncoder:
             parts[word] = (stem.lower() if stem.isascii() else stem, word[cut:])
         self._ids(list({x for pair in parts.values() for x in pair if x not in self.stems}))
         for word, (stem, ending) in parts.items():
-            ids = self.stems[stem] + self.stems[ending]
+            ids = np.frombuffer(self.stems[stem] + self.stems[ending], "<u4")
             slot = len(self.words)
             if slot >= len(self.starts):
                 self.starts, self.sizes = (np.concatenate((x, np.zeros_like(x)))
@@ -124,7 +137,7 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts in a row, number of ids of each)."""
-        if len(self.words) > self.limit:
+        if len(self.words) > self.most_words:
             self._clear()
         split = [t.translate(self.SPACES).split(" ") if t else [] for t in texts]
         known = self.words

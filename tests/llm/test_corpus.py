@@ -103,7 +103,7 @@ def test_packed_corpus_equals_the_tokenizer(spark, documents, texts):
 @pytest.mark.parametrize("text", ["it's Don'T, x9y; ...", "é≠ <|endoftext|>. a<|endoftext|>", "İß,ﬁ! ½. ²;",
                                   "a b\x0bc", "…,x", "ΑΣ. ΑΣ,"])
 def test_word_encoder_equals_the_tokenizer_on_odd_words(text):
-    encoder = packing.WordEncoder(packing.word_tokenizer(), limit=3)
+    encoder = packing.WordEncoder(packing.word_tokenizer(), words=3, stems=3)
     for _ in range(2):
         ids, counts = encoder.encode([text, "", text])
         want = encoder.tokenizer.encode(text, add_special_tokens=False).ids
