@@ -22,13 +22,14 @@ follow each other in text order; a null id comes first.
 
 from __future__ import annotations
 
+import os
 import re
-import struct
 import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +38,8 @@ from keyedflow.llm.tables import read
 from keyedflow.session import fresh_path
 
 BLOCK_TOKENS = 1 << 16
+RUN_CHARS = 1 << 22  # text encoded at a time
+BLANK = re.compile(r"[\t-\r ]")
 WORD_VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 
@@ -48,8 +51,12 @@ def pack_ids(ids: np.ndarray, bits: int) -> bytes:
     """Ids as little-endian fields of ``bits`` bits each."""
     if bits in (8, 16, 32):
         return ids.astype(f"<u{bits // 8}").tobytes()
-    spread = (ids.astype(np.uint32)[:, None] >> np.arange(bits, dtype=np.uint32)) & np.uint32(1)
-    return np.packbits(spread.astype(np.uint8).reshape(-1), bitorder="little").tobytes()
+    packed = []
+    for start in range(0, len(ids), 1 << 16):  # a multiple of 8 ids fills whole bytes
+        run = ids[start:start + (1 << 16)].astype(np.uint32)
+        spread = (run[:, None] >> np.arange(bits, dtype=np.uint32)) & np.uint32(1)
+        packed.append(np.packbits(spread.astype(np.uint8).reshape(-1), bitorder="little").tobytes())
+    return b"".join(packed)
 
 
 def unpack_ids(payload: bytes, bits: int, start: int, end: int) -> np.ndarray:
@@ -70,87 +77,85 @@ class WordEncoder:
 
     Only for tokenizers that drop white space and never join what it parts:
     their ids for a text are those of its words in turn.  ASCII punctuation
-    after a letter or digit is always a token boundary for them too, and case
-    doesn't matter, so ``Word,`` and ``word`` share an entry.  The tables are
-    emptied when they reach their limits, so memory stays bounded.
+    after a letter or digit must be a token boundary too, and case must not
+    matter, so that ``Word,`` and ``word`` share an entry.  The table of words
+    is emptied when it reaches its limit, so memory stays bounded.
     """
 
-    SPACES = str.maketrans("\t\n\r", "   ")
-    PLAIN = re.compile(r"[a-z]+\Z")
-    ENDING = re.compile(r"[^\sA-Za-z0-9'\x7f-\U0010ffff]+\Z")
+    STEM_AND_ENDING = r"^(?P<stem>[^<]*[A-Za-z0-9À-ÖØ-öø-įı-ɏ])(?P<ending>[!-&(-/:-@\[-`{-~]+)$"
 
-    def __init__(self, path: str, words: int = 250_000, stems: int = 600_000):
-        from tokenizers import Tokenizer
+    def __init__(self, path: str, most_words: int = 400_000):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         self.bits = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
-        self.most_words, self.most_stems = words, stems
-        self.stems: dict[str, bytes] = {}  # ids as 32-bit integers
-        letters = "abcdefghijklmnopqrstuvwxyz"
-        normal, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
-        # plain lower-case words then go straight to the model
-        self.plain = ((normal is None or normal.normalize_str(letters) == letters)
-                      and split is not None and [w for w, _ in split.pre_tokenize_str(letters)] == [letters])
+        self.most_words = most_words
+        # normalized words of letters alone can skip the tokenizer's patterns
+        self.letters = Tokenizer(self.tokenizer.model)
+        self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        probe = ["straße", "été", "the", "qzxv", "слово"]
+        if self._encode(self.letters, probe)[0].tolist() != self._encode(self.tokenizer, probe)[0].tolist():
+            self.letters = self.tokenizer
         self._clear()
 
     def _clear(self) -> None:
-        self.words: dict[str, int] = {"": 0}
-        self.flat = np.zeros(1 << 16, np.uint32)
-        self.starts, self.sizes = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
-        self.used = 0
-
-    def _ids(self, stems: list[str]) -> None:
-        rest = []
-        for stem in stems:
-            if self.plain and self.PLAIN.match(stem):
-                ids = [token.id for token in self.tokenizer.model.tokenize(stem)]
-                self.stems[stem] = struct.pack(f"<{len(ids)}I", *ids)
-            else:
-                rest.append(stem)
-        for stem, found in zip(rest, self.tokenizer.encode_batch(rest, add_special_tokens=False), strict=True):
-            self.stems[stem] = struct.pack(f"<{len(found.ids)}I", *found.ids)
-
-    def _learn(self, words: set[str]) -> None:
-        if len(self.stems) > self.most_stems:
-            self.stems = {}
-        parts = {}
-        for word in words:
-            ending = self.ENDING.search(word)
-            cut = len(word)
-            if ending and word[ending.start() - 1].isalnum() and "<|" not in word:  # no special token
-                cut = ending.start()
-            stem = word[:cut]
-            parts[word] = (stem.lower() if stem.isascii() else stem, word[cut:])
-        self._ids(list({x for pair in parts.values() for x in pair if x not in self.stems}))
-        for word, (stem, ending) in parts.items():
-            ids = np.frombuffer(self.stems[stem] + self.stems[ending], "<u4")
-            slot = len(self.words)
-            if slot >= len(self.starts):
-                self.starts, self.sizes = (np.concatenate((x, np.zeros_like(x)))
-                                           for x in (self.starts, self.sizes))
-            while self.used + len(ids) > len(self.flat):
-                self.flat = np.concatenate((self.flat, np.zeros_like(self.flat)))
-            self.flat[self.used:self.used + len(ids)] = ids
-            self.starts[slot], self.sizes[slot] = self.used, len(ids)
-            self.used += len(ids)
-            self.words[word] = slot
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        self.slots: dict[str, int] = {}
+        self.ids, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+
+    @staticmethod
+    def _encode(tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all words in a row, number of ids of each)."""
+        found = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return (np.array(found.ids, np.uint32),
+                np.bincount(np.array(found.word_ids, np.int64), minlength=len(words)))
+
+    def _learn(self, words: list[str]) -> None:
+        letters = [w for w in words if w.isalpha()]
+        normal = letters
+        if letters and self.tokenizer.normalizer is not None:
+            normal = self.tokenizer.normalizer.normalize_str(" ".join(letters)).split(" ")
+        plain = {w: n for w, n in zip(letters, normal, strict=True) if n.isalpha()}
+        rest = [w for w in words if w not in plain]
+        for tokenizer, names, forms in ((self.letters, list(plain), list(plain.values())),
+                                        (self.tokenizer, rest, rest)):
+            if names:
+                ids, sizes = self._encode(tokenizer, forms)
+                self.slots.update(zip(names, range(len(self.slots), len(self.slots) + len(names)), strict=True))
+                self.ids, self.sizes = np.append(self.ids, ids), np.append(self.sizes, sizes)
+
+    def _find(self, words: pa.Array) -> np.ndarray:
+        """Places of the words in the table, which learns the new ones."""
+        words = words.dictionary_encode()
+        names = words.dictionary.to_pylist()
+        self._learn([w for w in names if w not in self.slots])
+        places = np.fromiter(map(self.slots.__getitem__, names), np.int64, len(names))
+        return places[words.indices.to_numpy()]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts in a row, number of ids of each)."""
-        if len(self.words) > self.most_words:
+        if len(self.slots) > self.most_words:
             self._clear()
-        split = [t.translate(self.SPACES).split(" ") if t else [] for t in texts]
-        known = self.words
-        self._learn({w for words in split for w in words if w not in known})
-        slots = np.fromiter((known[w] for words in split for w in words), np.int64,
-                            sum(map(len, split)))
-        sizes = self.sizes[slots]
-        ends = np.cumsum(sizes)
-        total = int(ends[-1]) if len(ends) else 0
-        ids = self.flat[np.arange(total) + np.repeat(self.starts[slots] - ends + sizes, sizes)]
-        bounds = np.cumsum([0, *map(len, split)])
-        totals = np.concatenate(([0], ends))[bounds]
-        return ids, np.diff(totals)
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        names = words.dictionary
+        parts = pc.extract_regex(names, self.STEM_AND_ENDING)
+        stems = pc.coalesce(pc.struct_field(parts, "stem"), names)
+        any_case = pc.and_(pc.string_is_ascii(stems), pc.invert(pc.match_substring(stems, "<")))
+        stems = self._find(pc.if_else(any_case, pc.ascii_lower(stems), stems))
+        endings = self._find(pc.coalesce(pc.struct_field(parts, "ending"), pa.scalar("")))
+        ids, sizes = _gather(self.ids, self.sizes, np.column_stack((stems, endings)).reshape(-1))
+        ids, sizes = _gather(ids, sizes.reshape(-1, 2).sum(axis=1), words.indices.to_numpy())
+        ends = np.concatenate(([0], np.cumsum(sizes)))
+        bounds = np.concatenate(([0], np.cumsum(pc.list_value_length(split).to_numpy())))
+        return ids, np.diff(ends[bounds])
+
+
+def _gather(values: np.ndarray, sizes: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Chosen runs of ``values``, which holds runs of the given sizes in a row: (values, sizes)."""
+    starts, chosen = np.cumsum(sizes) - sizes, sizes[runs]
+    ends = np.cumsum(chosen)
+    return values[np.arange(chosen.sum()) + np.repeat(starts[runs] - ends + chosen, chosen)], chosen
 
 
 _encoders: dict[str, WordEncoder] = {}
@@ -163,35 +168,66 @@ def _encoder(path: str) -> WordEncoder:
     return _encoders[path]
 
 
+def _pieces(text: str) -> Iterator[str]:
+    """A text cut at white space into pieces of about ``RUN_CHARS`` or one word."""
+    start = 0
+    while len(text) - start > RUN_CHARS:
+        space = BLANK.search(text, start + RUN_CHARS)
+        if space is None:
+            break
+        yield text[start:space.start()]
+        start = space.end()
+    yield text[start:]
+
+
+def _runs(batch: pa.RecordBatch) -> Iterator[tuple[list[str], list[int | None]]]:
+    """Pieces of the batch's texts, about ``RUN_CHARS`` at a time, with the place of each text that ends."""
+    pieces, closes, size = [], [], 0
+    for row, text in enumerate(batch.column("text")):
+        for piece in _pieces(text.as_py()):
+            if size + len(piece) > RUN_CHARS and pieces:
+                yield pieces, closes
+                pieces, closes, size = [], [], 0
+            pieces.append(piece)
+            closes.append(None)
+            size += len(piece)
+        closes[-1] = row
+    if pieces:
+        yield pieces, closes
+
+
 def _blocks(tokenizer: str, end_id: int) -> Callable:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer)
         bits = max(encoder.bits, end_id.bit_length())
+        end = np.array([end_id], np.uint32)
         part, block, done = None, 0, 0
-        ids, held, sizes, n_held = [], [], [], 0
+        ids, held, ends, n_held = [], [], [], 0
 
         def out() -> pa.RecordBatch:
-            tokens = np.concatenate(held)
             return pa.RecordBatch.from_pylist([{
-                "part": part, "block": block, "doc_ids": ids, "token_ends": np.cumsum(sizes).tolist(),
-                "part_start": done, "n_tokens": len(tokens), "bits": bits,
-                "payload": pack_ids(tokens, bits)}], schema=ARROW_BLOCKS)
+                "part": part, "block": block, "doc_ids": ids, "token_ends": ends,
+                "part_start": done, "n_tokens": n_held, "bits": bits,
+                "payload": pack_ids(np.concatenate(held), bits)}], schema=ARROW_BLOCKS)
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                rows = batch.slice(at, 200)
-                found, counts = encoder.encode(rows.column("text").to_pylist())
-                cuts = np.cumsum(counts)
-                for doc_id, end, count in zip(rows.column("doc_id").to_pylist(), cuts, counts, strict=True):
-                    part = doc_id if part is None else part
-                    held += [found[end - count:end], np.array([end_id], np.uint32)]
-                    ids.append(doc_id)
-                    sizes.append(int(count) + 1)
-                    n_held += int(count) + 1
+            doc_ids = batch.column("doc_id").to_pylist()
+            for pieces, closes in _runs(batch):
+                found, counts = encoder.encode(pa.array(pieces, pa.large_string()))
+                for tokens, row in zip(np.split(found, np.cumsum(counts)[:-1]), closes, strict=True):
+                    held.append(tokens)
+                    n_held += len(tokens)
+                    if row is None:
+                        continue
+                    part = doc_ids[row] if part is None else part
+                    held.append(end)
+                    n_held += 1
+                    ids.append(doc_ids[row])
+                    ends.append(n_held)
                     if n_held >= BLOCK_TOKENS:
                         yield out()
                         block, done = block + 1, done + n_held
-                        ids, held, sizes, n_held = [], [], [], 0
+                        ids, held, ends, n_held = [], [], [], 0
         if ids:
             yield out()
 
@@ -269,8 +305,6 @@ def encoded_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
 
 def word_tokenizer() -> str:
     """The word-level vocabulary in the folder that TOKENIZER_DIR names."""
-    import os
-
     return os.path.join(os.environ["TOKENIZER_DIR"], WORD_VOCABULARY)
 
 

@@ -103,13 +103,23 @@ def test_packed_corpus_equals_the_tokenizer(spark, documents, texts):
 @pytest.mark.parametrize("text", ["it's Don'T, x9y; ...", "é≠ <|endoftext|>. a<|endoftext|>", "İß,ﬁ! ½. ²;",
                                   "a b\x0bc", "…,x", "ΑΣ. ΑΣ,"])
 def test_word_encoder_equals_the_tokenizer_on_odd_words(text):
-    encoder = packing.WordEncoder(packing.word_tokenizer(), words=3, stems=3)
+    encoder = packing.WordEncoder(packing.word_tokenizer(), most_words=3)
     for _ in range(2):
-        ids, counts = encoder.encode([text, "", text])
+        ids, counts = encoder.encode(pa.array([text, "", text]))
         want = encoder.tokenizer.encode(text, add_special_tokens=False).ids
         assert ids.tolist() == want * 2 and counts.tolist() == [len(want), 0, len(want)]
 
 
+def test_long_texts_are_encoded_in_pieces(monkeypatch):
+    monkeypatch.setattr(packing, "RUN_CHARS", 20)
+    texts = ["", "one two three  four five six seven, eight", "x" * 50 + " y", "short"]
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2, 3, 4], "text": texts})
+    runs = list(packing._runs(batch))
+    assert [row for _, closes in runs for row in closes if row is not None] == [0, 1, 2, 3]
+    assert " ".join(p for pieces, _ in runs for p in pieces).split() == " ".join(texts).split()
+    assert max(len(p) for pieces, _ in runs for p in pieces) == 50
+
+
 def removed_by_force(texts: dict[int, str | None], length: int) -> dict[int, tuple]:
     seen: dict[bytes, int] = {}
     data = {i: (t or "").encode() for i, t in texts.items()}
