@@ -11,7 +11,8 @@ partial sums, so a hot movie or user costs nothing extra) and two joins with
 tables of one row per user and per movie.  The prediction is clipped to the
 rating range; a user or movie never seen in training contributes 0.  The
 model is three small tables, stored as Parquet and reloaded for reuse.
-Deterministic: no sampling or random initialisation.
+Deterministic: no sampling or random initialisation, and every sum over rows
+is one of whole numbers or decimals, which no order of rows can change.
 """
 
 from __future__ import annotations
@@ -49,13 +50,12 @@ def fit(train: DataFrame, reg_user: float = 5.0, reg_movie: float = 5.0) -> Bias
     mu = train.agg(F.avg("rating")).first()[0]
     mu = float(mu) if mu is not None else 0.0
     mean = spark.createDataFrame([(mu,)], "mean double")
-    residual = F.col("rating") - F.lit(mu)
-    users = (train.groupBy("ruid")
-             .agg((F.sum(residual) / (F.count(F.lit(1)) + reg_user)).alias("b_user")))
-    movies = (train.join(users, "ruid")
-              .groupBy("rmid")
-              .agg((F.sum(residual - F.col("b_user")) / (F.count(F.lit(1)) + reg_movie))
-                   .alias("b_movie")))
+    n = F.count("rating")
+    residuals = F.sum("rating") - n * F.lit(mu)
+    users = train.groupBy("ruid").agg((residuals / (n + reg_user)).alias("b_user"))
+    user_part = F.sum(F.col("b_user").cast("decimal(12,8)")).cast("double")
+    movies = (train.join(users, "ruid").groupBy("rmid")
+              .agg(((residuals - user_part) / (n + reg_movie)).alias("b_movie")))
     return BiasModel(mean, users, movies)
 
 

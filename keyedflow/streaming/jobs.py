@@ -592,6 +592,18 @@ def rating_user_global_join_job(spark: SparkSession, ratings_dir: str, users: Da
 
 
 # -------------------------------------------------------------------- CLI
+def _user_join(spark: SparkSession, ratings_dir: str, output: str, checkpoint: str, *, changes: str,
+               users: str | None = None, glob: str | None = None, available_now: bool = True):
+    return rating_user_join_job(spark, ratings_dir, users, changes, output, checkpoint,
+                                ratings_glob=glob, available_now=available_now)
+
+
+def _user_global_join(spark: SparkSession, ratings_dir: str, output: str, checkpoint: str, *,
+                      users: str, glob: str | None = None, available_now: bool = True):
+    return rating_user_global_join_job(spark, ratings_dir, current_users(spark, users), output,
+                                       checkpoint, ratings_glob=glob, available_now=available_now)
+
+
 JOBS = {
     "words_filter": words_filter_job,
     "words_uppercase": words_uppercase_job,
@@ -606,6 +618,8 @@ JOBS = {
     "ratings_dedup": ratings_dedup_job,
     "rating_validate": rating_validate_job,
     "users_upsert": users_upsert_job,
+    "rating_user_join": _user_join,
+    "rating_user_global_join": _user_global_join,
 }
 
 
@@ -618,6 +632,11 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--checkpoint", required=True)
     ap.add_argument("--glob", default=None, help="file name filter inside --input")
     ap.add_argument("--name", default=None, help="state name (counting jobs)")
+    ap.add_argument("--users", default=None,
+                    help="rating_user_join: folder of the user CSV log; "
+                         "rating_user_global_join: output folder of users_upsert")
+    ap.add_argument("--changes", default=None,
+                    help="folder of the profile change log (rating_user_join)")
     ap.add_argument("--continuous", action="store_true",
                     help="keep running instead of stopping when caught up")
     ap.add_argument("--max-files", type=int, default=None,
@@ -625,12 +644,17 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--state-partitions", type=int, default=None,
                     help="partitions of the job's state, fixed at its first start")
     args = ap.parse_args(argv)
-    spark = build_session(f"keyedflow-{args.job}")
     kwargs = {"glob": args.glob, "available_now": not args.continuous}
-    if args.name:
-        if "name" not in inspect.signature(JOBS[args.job]).parameters:
-            ap.error(f"{args.job} keeps no named state; --name does not apply")
-        kwargs["name"] = args.name
+    accepted = inspect.signature(JOBS[args.job]).parameters
+    for option in ("name", "users", "changes"):
+        value = getattr(args, option)
+        if value and option not in accepted:
+            ap.error(f"--{option} does not apply to {args.job}")
+        if value:
+            kwargs[option] = value
+        elif option in accepted and accepted[option].default is inspect.Parameter.empty:
+            ap.error(f"{args.job} needs --{option}")
+    spark = build_session(f"keyedflow-{args.job}")
     for setting, value in ((MAX_FILES, args.max_files), (STATE_PARTITIONS, args.state_partitions)):
         if value:
             spark.conf.set(setting, str(value))

@@ -5,10 +5,15 @@ checkpointed under the job's checkpoint folder.  Spark's ``statestore``
 reader loads that state as of the last committed batch without touching the
 job, so a lookup or a scan is a separate batch job that never changes the
 state.  An unseen key gives no row.
+
+``python -m keyedflow.streaming.state CHECKPOINT [WORD]`` prints the count of
+one word, or of every word, as lines of JSON; ``--output`` writes them there.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,3 +44,26 @@ def scan(spark: SparkSession, checkpoint: str, key: str = "word") -> DataFrame:
 def lookup(spark: SparkSession, checkpoint: str, word: str, key: str = "word") -> DataFrame:
     """The count of exactly ``word`` (no case folding or trimming), or no row."""
     return read_counts(spark, checkpoint, key).where(F.col(key) == F.lit(word))
+
+
+def main(argv: list[str] | None = None) -> None:
+    from keyedflow.session import build_session
+
+    ap = argparse.ArgumentParser(description="Look up the counts that a counting job holds.")
+    ap.add_argument("checkpoint", help="checkpoint folder of the job")
+    ap.add_argument("word", nargs="?", default=None, help="exactly this key; all keys if left out")
+    ap.add_argument("--key", default="word", help="name of the counted column")
+    ap.add_argument("--output", default=None, help="folder for the lines instead of printing them")
+    args = ap.parse_args(argv)
+    spark = build_session("keyedflow-state")
+    found = (scan(spark, args.checkpoint, args.key) if args.word is None
+             else lookup(spark, args.checkpoint, args.word, args.key))
+    if args.output:
+        found.write.json(args.output)
+        return
+    for line in found.select(F.to_json(F.struct("*"))).toLocalIterator():
+        print(line[0])
+
+
+if __name__ == "__main__":
+    main()

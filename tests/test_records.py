@@ -11,6 +11,7 @@ from conftest import assert_same, rows_of
 from keyedflow.operators.movies import count_by_year, count_with_genre, filter_year
 from keyedflow.operators.ratings import count_changelog, failed_checks
 from keyedflow.operators.tables import latest_by_key
+from keyedflow.plans import model
 from keyedflow.plans import movies as M
 from keyedflow.plans import ratings as R
 from keyedflow.plans import users as U
@@ -159,3 +160,17 @@ def test_approx_raters_within_five_percent(spark, folder, request):
 
 def test_movie_fields_declared():
     assert MOVIE_FIELDS == ["MOVIEID", "TITLE", "GENRE", "YEAR"]
+
+
+def test_rating_predictor_beats_the_mean_and_repeats(spark, sf001):
+    first = model.rating_predictor_query(spark, sf001)
+    ratings = spark.read.parquet(f"{sf001}/rating_events.parquet").select("event_seq", "rating").distinct()
+    error = F.sqrt(F.avg((F.col("rating") - F.col("prediction")) ** 2))
+    mean = ratings.where("event_seq % 10 != 0 and rating between 1 and 5").agg(F.avg("rating")).first()[0]
+    found = first.join(ratings, "event_seq").agg(
+        error.alias("error"), F.sqrt(F.avg((F.col("rating") - mean) ** 2)).alias("plain"),
+        F.min("prediction").alias("low"), F.max("prediction").alias("high")).first()
+    assert found["error"] < 0.97 * found["plain"]
+    assert 1 <= found["low"] <= found["high"] <= 5
+    again = model.rating_predictor_query(spark, sf001)
+    assert first.exceptAll(again).isEmpty()

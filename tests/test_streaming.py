@@ -247,3 +247,43 @@ def test_validation_job_routes_failures_to_quarantine(spark):
     bad = {r.event_seq: list(r.reasons) for r in spark.read.parquet(f"{out}/quarantine").collect()}
     assert clean == [1]
     assert bad == {2: ["ruid_range", "rating_range", "timestamp_range", "key_mismatch"]}
+
+
+def test_a_late_older_change_does_not_replace_the_current_version(spark):
+    """Made-up users and ratings, in two runs of the join."""
+    root = fresh_path(spark, "t-late")
+    out, ckpt = f"{root}/out", f"{root}/ckpt"
+
+    def run(part: int, change: tuple[int, int, str], rating: tuple[int, int]) -> None:
+        seq, minute, age = change
+        value = {"UID": "7", "GENDER": "F", "AGE": age, "OCCUPATION": "1", "ZIP": "2"}
+        rows = {"profile_updates": {"change_seq": seq, "uid": "7", "value": value, "minute": minute},
+                "rating_events": {"event_seq": rating[0], "record_key": "3", "ruid": 7, "rmid": 3, "rating": 4,
+                                  "timestamp": 1, "minute": rating[1]}}
+        for name, row in rows.items():
+            row["log_time"] = T0 + timedelta(minutes=row.pop("minute"))
+            schema = SCHEMAS[name]
+            table = spark.createDataFrame([tuple(row.get(f.name) for f in schema.fields)], schema)
+            _stage(table, f"{root}/{name}", part)
+        jobs.rating_user_join_job(spark, f"{root}/rating_events", None, f"{root}/profile_updates", out, ckpt,
+                                  ratings_glob=NESTED, changes_glob=NESTED)
+
+    run(1, (2, 10, "new"), (1, 11))
+    run(2, (1, 5, "old"), (2, 12))
+    assert rows_of(spark.read.parquet(f"{out}/joined").select("event_seq", "AGE")) == [(1, "new"), (2, "new")]
+
+
+@pytest.mark.parametrize("args", [["words_filter", "--name", "x"], ["word_count", "--users", "u"],
+                                  ["rating_user_join"], ["rating_user_global_join"]])
+def test_entry_point_names_options_that_do_not_fit(args, capsys):
+    with pytest.raises(SystemExit):
+        jobs.main([*args, "--input", "i", "--output", "o", "--checkpoint", "c"])
+    assert args[0] in capsys.readouterr().err
+
+
+def test_state_entry_point_writes_counts(spark):
+    root = fresh_path(spark, "t-state-main")
+    _stage(_text(spark, [(1, "a test"), (2, "Test b")]), f"{root}/in", 1)
+    jobs.word_count_job(spark, f"{root}/in", f"{root}/out", f"{root}/ckpt", name="wc", glob=NESTED)
+    state.main([f"{root}/ckpt/wc", "test", "--output", f"{root}/found"])
+    assert rows_of(spark.read.json(f"{root}/found").select("word", "count")) == [("test", 2)]
