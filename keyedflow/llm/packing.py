@@ -256,14 +256,14 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int =
 def read_blocks(spark: SparkSession, path: str) -> DataFrame:
     """The blocks with ``start``, the number of tokens in all blocks before.
 
-    Only the size of each part, one small row per written file, is summed in
-    one task.
+    Only the size of each part is summed in one task and broadcast: one small
+    row per writing task, so at most ``spark.sql.shuffle.partitions`` rows.
     """
     blocks = spark.read.schema(BLOCKS).parquet(path)
     parts = blocks.groupBy("part").agg(F.sum("n_tokens").alias("size"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = parts.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before"))
-    return (blocks.join(starts, "part")
+    return (blocks.join(F.broadcast(starts), "part")
             .withColumn("start", F.col("before") + F.col("part_start")).drop("before"))
 
 
