@@ -89,16 +89,21 @@ def shingle_levels(documents: DataFrame) -> np.ndarray:
 
 
 def signatures(documents: DataFrame, levels: np.ndarray) -> DataFrame:
-    """Per document: set size, hash of the set, how common it is, its spread and its prefix."""
+    """Per document: set size, hash of the set, how common it is, its spread and its prefix.
+
+    ``most`` is the set's size without the shingles whose counter stands at one.
+    No other set has those, so no overlap is larger.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(levels)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, whole, common, spread, prefix = [], [], [], [], []
+            n, most, whole, common, spread, prefix = [], [], [], [], [], []
             for found in shingle_sets(batch.column("text")):
                 level = shared.value[(found % np.uint64(COUNTERS)).astype(np.int64)]
                 first = len(found) - -(-len(found) * LEAST_PERCENT // 100) + 1 if len(found) else 0
                 n.append(len(found))
+                most.append(int(np.count_nonzero(level != 1)))
                 whole.append(int(mix(mix(found).sum(dtype=np.uint64)[None]).view(np.int64)[0]))
                 common.append(float(level.mean()) if len(found) else 0.0)
                 spread.append(np.minimum(np.bincount((found >> np.uint64(58)).astype(np.int64),
@@ -106,11 +111,11 @@ def signatures(documents: DataFrame, levels: np.ndarray) -> DataFrame:
                 prefix.append(found[np.lexsort((found, level))[:first]].view(np.int64))
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"), "n": pa.array(n, pa.int32()),
-                "whole": pa.array(whole, pa.int64()), "common": pa.array(common, pa.float32()),
+                "most": pa.array(most, pa.int32()), "whole": pa.array(whole, pa.int64()), "common": pa.array(common, pa.float32()),
                 "spread": pa.array(spread, pa.binary()), "prefix": pa.array(prefix, pa.list_(pa.int64()))})
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        sign, "doc_id long, n int, whole long, common float, spread binary, prefix array<long>")
+        sign, "doc_id long, n int, most int, whole long, common float, spread binary, prefix array<long>")
 
 
 def shared_prefixes(signed: DataFrame) -> DataFrame:
@@ -129,8 +134,8 @@ def needed(n_a: Column, n_b: Column) -> Column:
 def meeting(rows: DataFrame, one: str, other: str) -> DataFrame:
     """Pairs (a, b) of the sets in two columns whose overlap can still be enough.
 
-    ``most`` is a set's size without the shingles that only it has.  If the
-    first shingle that two sets share comes late in either, too few are left.
+    If few shingles of a set are in any other (``most``), or the first one that
+    two sets share comes late in either, too few are left.
     """
     x, y = F.col(one), F.col(other)
     left = F.least(x["n"] - x["place"], y["n"] - y["place"], x["most"], y["most"])
@@ -189,13 +194,8 @@ def verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
 
 def links(documents: DataFrame, signed: DataFrame, nodes: DataFrame) -> DataFrame:
     """Links (a, b) between distinct sets that connect all components."""
-    shared = kept(shared_prefixes(signed).join(nodes.select("whole", "node", "n", "common"), "whole")
-                  .drop("whole"), "shared")
-    prefix = F.col("n") - F.ceil(F.col("n") * LEAST_PERCENT / 100 - 1e-9) + 1
-    able = (shared.groupBy("node", "n").agg(F.count("*").alias("others"))
-            .select("node", (F.col("n") - prefix + F.col("others")).alias("most")))
-    members = shared.join(able, "node").select(
-        "shingle", F.struct((-F.col("common")).alias("rare"), "node", "n", "most", "place").alias("set"))
+    members = kept(shared_prefixes(signed).join(nodes.select("whole", "node", "n", "most", "common"), "whole").select(
+        "shingle", F.struct((-F.col("common")).alias("rare"), "node", "n", "most", "place").alias("set")), "shared")
     groups = members.groupBy("shingle").agg(F.count("*").alias("size"), F.min("set").alias("hub"))
     sized = kept(members.join(groups, "shingle"), "members")
     small = sized.filter(F.col("size") <= SMALL_GROUP).select("shingle", "set")
@@ -230,8 +230,8 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     """doc_id, size of its set and the smallest id that links reach, for every document."""
     signed = kept(signatures(documents, shingle_levels(documents)), "signatures")
     nodes = signed.filter("n > 0 and doc_id is not null").groupBy("whole").agg(
-        F.min("doc_id").alias("node"), F.first("n").alias("n"), F.first("common").alias("common"),
-        F.first("spread").alias("spread"))
+        F.min("doc_id").alias("node"), F.first("n").alias("n"), F.first("most").alias("most"),
+        F.first("common").alias("common"), F.first("spread").alias("spread"))
     labels = components(links(documents, signed, nodes)
                         .union(signed.filter("n > 0").join(nodes.select("whole", "node"), "whole")
                                .filter("doc_id != node").select("doc_id", "node")))

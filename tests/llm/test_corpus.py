@@ -168,6 +168,16 @@ def test_similar_documents_equal_all_pairs(documents, texts):
     assert got == {i: (len(sets[i]), smallest[i]) for i in texts}
 
 
+def test_lengthened_copies_are_linked(spark):
+    chance = random.Random(12)
+    texts = {}
+    for size, percent in itertools.product((94, 284, 504), (5, 11, 12, 14, 20, 25, 30)):
+        base = words(chance, size)
+        texts |= {len(texts): base, len(texts) + 1: f"{base} {words(chance, size * percent // 100)}"}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    test_similar_documents_equal_all_pairs(rows, texts)
+
+
 def test_large_groups_of_near_copies_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "SMALL_GROUP", 2)  # every group goes through its hub
     chance = random.Random(8)
