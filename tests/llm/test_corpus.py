@@ -227,14 +227,31 @@ def test_main_text_of_pages(spark):
                    **{10 + i: f"Story {i} has its own {i} words" for i in range(3)}}
 
 
-def test_recurring_runs_equal_brute_force():
-    tokens = np.random.default_rng(4).integers(0, 3, 300)
-    page = np.repeat(np.arange(6), 50)
-    want = np.zeros(300, bool)
-    for a, b in itertools.product(range(296), repeat=2):
-        if page[a] != page[b] and np.array_equal(tokens[a:a + 5], tokens[b:b + 5]):
-            want[a:a + 5] = True
-    assert np.array_equal(pages.recurring(tokens, page), want)
+def test_recurring_runs_equal_brute_force(spark):
+    tokens = np.random.default_rng(4).integers(0, 3, (6, 50))
+    want = np.zeros((6, 50), bool)
+    for a, b in itertools.permutations(range(6), 2):
+        for i, j in itertools.product(range(46), repeat=2):
+            if np.array_equal(tokens[a, i:i + 5], tokens[b, j:j + 5]):
+                want[a, i:i + 5] = True
+    rows = [(i, "http://a.b/", "".join(f"<div>{t}</div>" for t in page)) for i, page in enumerate(tokens)]
+    got = {r.page_id: r.text.split() for r in pages.main_texts(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: [str(t) for t in tokens[i][~want[i]]] for i in range(6)}
+    assert want.any() and not want.all()
+
+
+def test_boilerplate_on_two_pages_of_a_large_host_is_removed(spark):
+    def page(i: int) -> str:
+        notice = f"<div>notice {i % 4500} is on two pages only</div>" if i % 4500 < 20 else ""
+        return f"{notice}<div>own words of page {i}</div>"
+
+    rows = [(i, f"http://a.b/{i}", page(i)) for i in range(9000)]
+    rows += [(9000, "http://other.host/", page(7))]
+    got = {r.page_id: r.text for r in pages.main_texts(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got.pop(9000) == "notice 7 is on two pages only\n\nown words of page 7"
+    assert got == {i: f"own words of page {i}" for i in range(9000)}
 
 
 def held_out(spark, folder: str, found, label: str) -> list[tuple]:
