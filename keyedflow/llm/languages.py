@@ -27,7 +27,7 @@ from keyedflow.llm.textbytes import mix, runs
 
 GRAM = 4  # bytes
 HASHES = 3
-SAMPLE_DOCUMENTS = 20_000
+SAMPLE_DOCUMENTS = 20_000  # of each language
 USUAL = 0.3  # an n-gram belongs to a language at this share of its highest rate in any
 UNKNOWN = "und"
 
@@ -103,12 +103,15 @@ class LanguageFilters:
 def learn_languages(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> LanguageFilters:
     """Learn the filters from documents with a known ``lang``.
 
-    About ``sample`` documents are read, chosen by a hash of their id; the
-    size of the filters follows from that bound.
+    Of each language about ``sample`` documents are read, or all if it has no
+    more, chosen by a hash of their id; the size of the filters follows from
+    that bound.
     """
     known = documents.filter("lang is not null and text is not null and doc_id is not null")
-    rows = known.select("doc_id", "text", "lang").filter(
-        in_sample("doc_id", known.select("doc_id").count(), sample))
+    chosen = F.lit(False)
+    for row in known.groupBy("lang").count().collect():
+        chosen = F.when(F.col("lang") == row["lang"], in_sample("doc_id", row["count"], sample)).otherwise(chosen)
+    rows = known.select("doc_id", "text", "lang").filter(chosen)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, dict[int, int]] = {}

@@ -254,6 +254,16 @@ def test_boilerplate_on_two_pages_of_a_large_host_is_removed(spark):
     assert got == {i: f"own words of page {i}" for i in range(9000)}
 
 
+def test_rare_languages_are_learnt_from_all_their_documents(spark):
+    chance = random.Random(6)
+    common, rare = ([words(chance, 1) for _ in range(300)] for _ in range(2))  # words of two made-up languages
+    rows = [(i, " ".join(chance.choices(common, k=30)), "aa") for i in range(4000)]
+    rows += [(i, " ".join(chance.choices(rare, k=30)), "bb") for i in range(4000, 4100)]
+    filters = languages.learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), 200)
+    shares = filters.shares(pa.array([" ".join(chance.choices(rare, k=30)) for _ in range(50)]))
+    assert shares[:, filters.languages.index("bb")].min() > 0.7
+
+
 def held_out(spark, folder: str, found, label: str) -> list[tuple]:
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))
     return found.join(labels, "doc_id").filter(f"held_out and {label} is not null").select(label, "predicted").collect()
