@@ -6,7 +6,7 @@ hide a copied passage.  Seeds of the benchmark and of the corpus are joined.
 Around each hit the words under the mask are known to be equal, at one shift
 between the texts; the hits of neighbouring shifts together say how many words
 of the item a document holds.  A document that holds at least half of an
-item's words this way is contaminated by it.
+item's words this way, or a long unbroken run of them, is contaminated by it.
 
 Words are runs of letters and digits in lower case.  Items of fewer than four
 words say too little to be told apart and match nothing, like null and empty
@@ -25,6 +25,7 @@ from keyedflow.llm.tables import read
 CLOSE = (0, 1, 2, 3)
 SPACED = (0, 1, 3, 4)  # the third word may be any
 LEAST_SHARE = 0.5
+LEAST_RUN = 13  # words copied without a gap, whatever share of the item they are
 SHIFT_BAND = 16  # words put in or left out within a passage shift the rest by less
 BROADCAST_SEEDS = 2_000_000  # rows of three numbers each, some 64 MB
 
@@ -71,17 +72,24 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     shift = F.when(spaced, F.col("doc_at") - F.col("n_close")).otherwise(F.col("doc_at")) - F.col("item_at")
     covered = F.when(spaced, F.array(*map(F.lit, SPACED))).otherwise(F.array(*map(F.lit, CLOSE)))
     # bands overlap by half, so hits whose shifts differ by less than half a band share one
-    bands = F.array(F.floor(shift / SHIFT_BAND) * 2,
-                    F.floor((shift + SHIFT_BAND // 2) / SHIFT_BAND) * 2 + 1)
-    words = (hits.select("doc_id", "item_id", "n_words", "item_at", covered.alias("covered"),
-                         F.explode(bands).alias("band"))
-             .select("doc_id", "item_id", "n_words", "band",
+    bands = F.array(F.floor(F.col("shift") / SHIFT_BAND) * 2,
+                    F.floor((F.col("shift") + SHIFT_BAND // 2) / SHIFT_BAND) * 2 + 1)
+    words = (hits.select("doc_id", "item_id", "n_words", "item_at", shift.alias("shift"), covered.alias("covered"))
+             .select("doc_id", "item_id", "n_words", "shift",
                      F.explode(F.transform("covered", lambda p: p + F.col("item_at"))).alias("word")))
-    return (words.groupBy("doc_id", "item_id", "n_words", "band")
-            .agg(F.count_distinct("word").alias("found"))
-            .groupBy("doc_id", "item_id", "n_words").agg(F.max("found").alias("words_found"))
+    # the words found at one shift, at most those of the item
+    shifts = (words.groupBy("doc_id", "item_id", "n_words", "shift")
+              .agg(F.sort_array(F.collect_set("word")).alias("words")))
+    far = F.zip_with(F.slice("words", LEAST_RUN, F.size("words")), "words", lambda last, first: last - first)
+    unbroken = F.coalesce(F.array_contains(far, LEAST_RUN - 1), F.lit(False))
+    return (shifts.withColumns({"unbroken": unbroken, "band": F.explode(bands)})
+            .select("doc_id", "item_id", "n_words", "band", "unbroken", F.explode("words").alias("word"))
+            .groupBy("doc_id", "item_id", "n_words", "band")
+            .agg(F.count_distinct("word").alias("found"), F.max("unbroken").alias("unbroken"))
+            .groupBy("doc_id", "item_id", "n_words")
+            .agg(F.max("found").alias("words_found"), F.max("unbroken").alias("unbroken"))
             .withColumn("share", F.col("words_found") / F.col("n_words"))
-            .filter(F.col("share") >= LEAST_SHARE).drop("n_words"))
+            .filter((F.col("share") >= LEAST_SHARE) | F.col("unbroken")).drop("n_words", "unbroken"))
 
 
 def contaminated_query(spark: SparkSession, tables: str) -> DataFrame:

@@ -214,6 +214,18 @@ def test_contaminated_documents_are_found_despite_changed_words(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 0), (2, 1), (3, 2)]
 
 
+def test_long_copied_runs_contaminate_whatever_their_share(spark):
+    chance = random.Random(10)
+    item = words(chance, 200).split()
+    gapped = item[50:74]
+    gapped[12] = "other"  # 12 words, a changed one and 11 words
+    rows = [(i, " ".join([words(chance, 40), *part, words(chance, 40)])) for i, part in
+            enumerate([item[:29], item[100:113], item[100:112], gapped, item[187:]])]
+    found = decontamination.contaminated(spark.createDataFrame(rows, "doc_id long, text string"),
+                                         spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    assert {r.doc_id: r.words_found for r in found.collect()} == {0: 29, 1: 13, 4: 13}
+
+
 def test_main_text_of_pages(spark):
     article = ("<html><head><title>t</title><style>p{}</style><body><nav><a>Home</a></nav><article><h1>A &amp; B</h1>"
                "<p>one<br>two  <b>three</b><p>four<aside>more</aside><div class='comments'>me too</div></article>"
