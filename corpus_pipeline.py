@@ -27,16 +27,28 @@ def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
                         & (F.col("_language_score") >= LEAST_LANGUAGE_SCORE)).select(docs.columns)
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, which tells all rows apart: the id, or a number in the order of ids if some lack or share one."""
+    rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    if rows == ids:
+        return docs.withColumn("_row", F.col("doc_id"))
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+    return kept(ordered.withColumn("_row", F.monotonically_increasing_id()), "rows")  # written, so numbers stay
+
+
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
-    copies = jaccard.similar_documents(docs).filter("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_keys(docs)
+    copies = (jaccard.similar_documents(rows.withColumn("doc_id", F.col("_row")))
+              .filter("doc_id != component_id").select(F.col("doc_id").alias("_row")))
+    return rows.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold items of the benchmark."""
-    found = decontamination.contaminated(docs, read(spark, sf_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_keys(docs)
+    found = decontamination.contaminated(rows.withColumn("doc_id", F.col("_row")), read(spark, sf_dir, "benchmark"))
+    return rows.join(found.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(docs.columns)
 
 
 def mixed_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,7 +17,8 @@ components is lost, and a group of near copies costs one comparison per copy.
 Words are runs of bytes other than ASCII white space, A-Z as a-z.  A text with
 fewer than five words has one shingle, all its words; null texts and texts
 without words are linked with nothing.  Rows that share an id are one document
-and so in one component; rows without an id get their text's component.
+and so in one component; rows without an id get the component of the documents
+with the same set, or null if there are none.
 """
 
 from __future__ import annotations
@@ -235,10 +236,11 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     labels = components(links(documents, signed, nodes)
                         .union(signed.filter("n > 0").join(nodes.select("whole", "node"), "whole")
                                .filter("doc_id != node").select("doc_id", "node")))
-    return (signed.select("doc_id", F.col("n").cast("long").alias("n_shingles"))
-            .join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-            .withColumn("component", F.coalesce("component", "doc_id"))
-            .select("doc_id", "n_shingles", F.col("component").alias("component_id")))
+    without_id = signed.filter("doc_id is null").join(nodes.select("whole", "node"), "whole", "left")
+    rows = (signed.filter("doc_id is not null").select("doc_id", "n", F.col("doc_id").alias("id"))
+            .union(without_id.select("doc_id", "n", F.col("node").alias("id"))))
+    return rows.join(labels, "id", "left").select(
+        "doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
 
 
 def similar_documents_query(spark: SparkSession, tables: str) -> DataFrame:

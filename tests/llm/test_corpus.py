@@ -14,6 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from keyedflow.llm import (components, decontamination, fingerprints, jaccard, languages, mixing, packing,
                            pages, quality, repeats, toxicity)
 
@@ -192,6 +193,21 @@ def test_large_groups_of_near_copies_lose_no_link(spark, monkeypatch):
     test_similar_documents_equal_all_pairs(rows, texts)
 
 
+def test_rows_without_an_id_of_their_own_are_removed_too(spark, tmp_path):
+    chance = random.Random(14)
+    a, b, c, d, item = (words(chance, n) for n in (60, 60, 60, 60, 30))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(3, a), (None, a), (None, f"{a} more"), (5, b), (5, b), (None, c), (7, d), (7, item), (None, f"{item} x y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.without_near_copies(spark, docs, str(tmp_path))
+    assert sorted(map(repr, map(tuple, left.collect()))) == sorted(map(repr, [
+        (3, a), (5, b), (None, c), (7, d), (7, item)]))
+    left = corpus_pipeline.without_benchmark(spark, docs, str(tmp_path))
+    assert sorted(map(repr, map(tuple, left.collect()))) == sorted(map(repr, rows[:7]))
+    found = jaccard.similar_documents(docs.limit(2)).collect()
+    assert [r.component_id for r in found] == [3, 3]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     found = components.components(spark.createDataFrame(links, "a long, b long")).collect()
