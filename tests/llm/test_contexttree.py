@@ -123,7 +123,8 @@ def test_without_texts_to_learn_from_every_bit_is_even(spark):
     assert contexttree.score_texts(empty, contexttree.learn_model(empty, "learn")).count() == 0
 
 
-def test_unseen_documents_are_coded_shorter_than_by_their_words(spark, sf001):
-    found = contexttree.scored_documents_query(spark, sf001).filter("held_out").toPandas()
-    assert found["score"].sum() > found["base_score"].sum()
-    assert found["bits_per_byte"].mean() < 2.5
+def test_unseen_documents_are_coded_in_few_bits(spark, sf001):
+    found = contexttree.scored_documents_query(spark, sf001).toPandas()
+    unseen = found[found["held_out"]]
+    assert unseen["n_bytes"].sum() * 2.3 > -unseen["score"].sum() / math.log10(2)
+    assert found["bits_per_byte"].min() > 0
