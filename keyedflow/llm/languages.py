@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from keyedflow.llm.folds import in_fold, in_sample
 from keyedflow.llm.tables import read
-from keyedflow.llm.textbytes import mix, runs
+from keyedflow.llm.textbytes import mix, runs, slices
 
 GRAM = 4  # bytes
 HASHES = 3
@@ -38,8 +38,12 @@ LETTERS[[i for i in range(128) if not chr(i).isalpha()]] = 32
 def grams(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, n-grams as integers, number of them per row) for runs of rows."""
     edge, none = (pa.scalar(x, pa.large_string()) for x in ("  ", ""))
-    lower = pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
-    padded = pc.binary_join_element_wise(edge, lower, edge, none)
+    for start, part in slices(texts.cast(pa.large_string())):
+        padded = pc.binary_join_element_wise(edge, pc.utf8_lower(pc.fill_null(part, "")), edge, none)
+        yield from ((start + first, *found) for first, *found in _grams(padded))
+
+
+def _grams(padded: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     for first, data, offsets in runs(padded):
         data = LETTERS[data].astype(np.uint64)
         found = np.zeros(len(data) - GRAM + 1, np.uint64)

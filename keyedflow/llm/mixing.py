@@ -3,9 +3,9 @@
 A classifier learnt from a table of labelled documents says how likely each
 document belongs to each domain.  Every document then gets a rate, the number
 of times it should be used, such that the expected tokens of each domain match
-a target: non-negative least squares, solved by projected gradient steps.  A
-step needs only the domain totals under the current rates, one aggregate over
-the corpus; the rates themselves follow from the steps and are never stored.
+a target: non-negative least squares, solved by projected gradient steps.
+Texts are classified once and the probabilities are written to a table; a step
+needs only the domain totals under the current rates, one aggregate over it.
 
 A null text has no tokens and so no influence.  A domain without documents
 can't meet its target and is left out of account.  Without labels for two
@@ -14,9 +14,12 @@ domains every rate is 1.
 
 from __future__ import annotations
 
+import warnings
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +29,7 @@ from keyedflow.llm.subwords import SubwordClassifier, bags, train
 from keyedflow.llm.tables import kept, read
 
 SAMPLE_DOCUMENTS = 1_200  # of each domain
-STEPS = 25
+STEPS = 60
 CLOSE_ENOUGH = 0.002  # of a domain's target
 MOST = 1.0  # times a document may be used
 
@@ -54,32 +57,32 @@ def learn_domains(documents: DataFrame, labelled: DataFrame) -> SubwordClassifie
 
 @dataclass
 class Mixture:
-    """A classifier and the gradient steps that lead from rate 1 to each document's rate."""
+    """Gradient steps that lead from rate 1 to each document's rate."""
 
-    model: SubwordClassifier
+    domains: list[str]
     most: float = MOST
     steps: list[np.ndarray] = field(default_factory=list)
     expected: dict[str, float] = field(default_factory=dict)
+    missed: dict[str, float] = field(default_factory=dict)
 
-    def membership(self, text: str = "text") -> Column:
-        """Probability of each domain, in the order of the model's classes."""
-        model = self.model
+    def rates(self, members: np.ndarray) -> np.ndarray:
+        """Rate of each document from its probabilities of the domains, one row per document."""
+        rates = np.full(len(members), min(1.0, self.most))
+        for step in self.steps:
+            rates = np.clip(rates - members @ step, 0.0, self.most)
+        return rates
 
-        @F.pandas_udf("array<float>")
-        def predict(texts):
-            import pandas as pd
+    def rate(self, member: str) -> Column:
+        """Rate of a document from its ``member`` column."""
+        @F.pandas_udf("double")
+        def rate(members: pd.Series) -> pd.Series:
+            return pd.Series(self.rates(_matrix(members, len(self.domains))))
 
-            return pd.Series(list(model.probabilities(pa.array(texts, pa.large_string(), from_pandas=True))))
+        return rate(F.col(member))
 
-        return predict(F.col(f"`{text}`"))
 
-    def rate(self, membership: str) -> Column:
-        """Rate of a document from its membership column."""
-        value = F.lit(min(1.0, self.most))
-        for step in self.steps:
-            move = sum((F.col(membership)[k] * float(g) for k, g in enumerate(step)), F.lit(0.0))
-            value = F.least(F.lit(self.most), F.greatest(F.lit(0.0), value - move))
-        return value
+def _matrix(members, domains: int) -> np.ndarray:
+    return np.concatenate([np.zeros(0), *members]).reshape(-1, domains)
 
 
 def tokens(text: str = "text") -> Column:
@@ -87,62 +90,95 @@ def tokens(text: str = "text") -> Column:
     return F.coalesce(F.regexp_count(F.col(f"`{text}`"), F.lit(r"\S+")), F.lit(0)).cast("long")
 
 
-def fit_mixture(documents: DataFrame, labelled: DataFrame, targets: dict[str, float],
-                most: float = MOST) -> Mixture:
-    """Find rates under which the domains' expected tokens stand in the proportions ``targets``."""
-    mixture = Mixture(learn_domains(documents, labelled), most)
-    names = mixture.model.classes
-    if len(names) < 2:
+def with_members(rows: DataFrame, model: SubwordClassifier) -> DataFrame:
+    """Rows of (doc_id, text, ...) with ``tokens``, ``member`` and ``chance``, to be written before use.
+
+    ``member`` has the probability of each of the model's classes.  ``chance``
+    is spread evenly over 0 to 1: a hash of id and text, or a random number for
+    a row without an id, which is why the rows must be written once.
+    """
+    @F.pandas_udf("array<float>")
+    def members(texts: pd.Series) -> pd.Series:
+        return pd.Series(list(model.probabilities(pa.array(texts, pa.large_string(), from_pandas=True))))
+
+    hashed = F.pmod(F.xxhash64("doc_id", "text", F.lit("mix")), F.lit(1 << 30)) / float(1 << 30)
+    chance = F.when(F.col("doc_id").isNotNull(), hashed).otherwise(F.rand(7))
+    return rows.withColumns({"tokens": tokens(), "member": members("text"), "chance": chance})
+
+
+def fit_mixture(sized: DataFrame, domains: list[str], targets: dict[str, float], most: float = MOST) -> Mixture:
+    """Find rates under which the domains' expected tokens stand in the proportions ``targets``.
+
+    ``sized`` has ``tokens`` and ``member``.  A domain that stays further from
+    its target than ``CLOSE_ENOUGH`` is named in ``missed``, with a warning.
+    """
+    mixture = Mixture(domains, most)
+    if len(domains) < 2:
         return mixture
-    sized = kept(documents.select(tokens().alias("tokens"), mixture.membership().alias("member")), "members")
 
     def totals() -> np.ndarray:
-        used = sized.withColumn("used", mixture.rate("member") * F.col("tokens"))
-        found = used.agg(*[F.sum(F.col("used") * F.col("member")[k]) for k in range(len(names))]).first()
-        return np.array([x or 0.0 for x in found])
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                members = batch.column("member").flatten().to_numpy(zero_copy_only=False)
+                members = members.reshape(-1, len(domains)).astype(float)
+                found = (mixture.rates(members) * batch.column("tokens").to_numpy()) @ members
+                yield pa.RecordBatch.from_pydict({"domain": pa.array(np.arange(len(domains))), "used": pa.array(found)})
+
+        found = (sized.select("tokens", "member").mapInArrow(add, "domain long, used double")
+                 .groupBy("domain").agg(F.sum("used").alias("used")).collect())
+        out = np.zeros(len(domains))
+        for row in found:
+            out[row.domain] = row.used
+        return out
 
     available = totals()
-    shares = np.array([targets.get(name, 0.0) for name in names])
-    main = names.index(next(iter(targets))) if next(iter(targets)) in names else int(available.argmax())
+    shares = np.array([targets.get(name, 0.0) for name in domains])
+    main = domains.index(next(iter(targets))) if next(iter(targets)) in domains else int(available.argmax())
     wanted = shares * available[main] / max(shares[main], 1e-9)
+    near = CLOSE_ENOUGH * np.maximum(wanted, available / 100)
     now = available
     for _ in range(STEPS):
         gap = np.where(available > 0, now - wanted, 0.0)
-        if np.all(np.abs(gap) <= CLOSE_ENOUGH * np.maximum(wanted, available / 100)):
+        if np.all(np.abs(gap) <= near):
             break
         mixture.steps.append(gap / np.maximum(available, 1.0))  # scaled by each domain's size
-        now = totals()
-    mixture.expected = dict(zip(names, now.tolist(), strict=True))
+        before, now = now, totals()
+        if np.all(np.abs(now - before) <= near / 100):  # the rest is out of reach
+            break
+    mixture.expected = dict(zip(domains, now.tolist(), strict=True))
+    gap = np.where(available > 0, now - wanted, 0.0)
+    mixture.missed = {name: float(g) for name, g, n in zip(domains, gap, near, strict=True) if abs(g) > n}
+    if mixture.missed:
+        warnings.warn(f"domains off their target tokens: {mixture.missed}", stacklevel=2)
     return mixture
 
 
-def with_copies(documents: DataFrame, mixture: Mixture) -> DataFrame:
-    """Add ``member``, ``rate`` and ``copies``, the rate rounded up or down by a hash of the row's id.
+def with_copies(sized: DataFrame, mixture: Mixture) -> DataFrame:
+    """Add ``rate`` and ``copies``, the rate rounded up or down by the row's ``chance``.
 
     Over many documents the copies add up to the rates.
     """
-    chance = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 30)) / float(1 << 30)
-    return (documents.withColumn("member", mixture.membership())
-            .withColumn("rate", mixture.rate("member"))
-            .withColumn("copies", F.floor(F.col("rate") + chance).cast("int")))
+    return (sized.withColumn("rate", mixture.rate("member"))
+            .withColumn("copies", F.floor(F.col("rate") + F.col("chance")).cast("int")))
 
 
 def mixed(documents: DataFrame, labelled: DataFrame, targets: dict[str, float] | None = None) -> DataFrame:
     """The documents of the mixed corpus, each as often as its copies say, with their own columns."""
-    mixture = fit_mixture(documents, labelled, targets or TARGETS)
+    model = learn_domains(documents, labelled)
     own = F.struct(*[F.col(f"`{c}`") for c in documents.columns])
-    narrow = documents.select(own.alias("row"), "doc_id", "text")
-    return (with_copies(narrow, mixture).filter("copies > 0")
-            .select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).select("row.*"))
+    rows = with_members(documents.select(own.alias("row"), "doc_id", "text"), model)
+    sized = kept(rows.drop("doc_id", "text"), "members")
+    copies = with_copies(sized, fit_mixture(sized, model.classes, targets or TARGETS)).filter("copies > 0")
+    return copies.select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).select("row.*")
 
 
 def document_rates(documents: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
     """Size, membership, rate and copies of every document."""
-    mixture = fit_mixture(documents, labelled, targets)
-    names = mixture.model.classes
-    return with_copies(documents.select("doc_id", "text"), mixture).select(
-        "doc_id", tokens().alias("n_tokens"),
-        *[F.col("member")[k].alias(f"p_{name}") for k, name in enumerate(names)], "rate", "copies")
+    model = learn_domains(documents, labelled)
+    sized = kept(with_members(documents.select("doc_id", "text"), model).drop("text"), "members")
+    return with_copies(sized, fit_mixture(sized, model.classes, targets)).select(
+        "doc_id", F.col("tokens").alias("n_tokens"),
+        *[F.col("member")[k].alias(f"p_{name}") for k, name in enumerate(model.classes)], "rate", "copies")
 
 
 def document_rates_query(spark: SparkSession, tables: str) -> DataFrame:

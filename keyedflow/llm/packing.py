@@ -38,7 +38,7 @@ from keyedflow.llm.tables import read
 from keyedflow.session import fresh_path
 
 BLOCK_TOKENS = 1 << 16
-RUN_CHARS = 1 << 22  # text encoded at a time
+RUN_CHARS = 1 << 20  # text encoded at a time
 BLANK = re.compile(r"[\t-\r ]")
 WORD_VOCABULARY = "word_bpe_49k.json"
 END_ID = 1

@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from keyedflow.llm.textbytes import mix, runs
+from keyedflow.llm.textbytes import mix, runs, slices
 
 SIZES = (3, 4, 5, 6)
 BUCKETS = 1 << 20
@@ -36,9 +36,15 @@ LETTERS[[i for i in range(128) if not chr(i).isalpha()]] = 32
 def subwords(texts: pa.Array, fold_case: bool = True) -> Iterator[tuple[int, list[tuple[np.ndarray, np.ndarray]]]]:
     """For runs of rows: (first row, [(buckets in text order, first bucket of each row)] per size)."""
     edge, none = (pa.scalar(x, pa.large_string()) for x in (" ", ""))
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    texts = pc.utf8_lower(texts) if fold_case else texts
-    for first, data, offsets in runs(pc.binary_join_element_wise(edge, texts, edge, none)):
+    for start, part in slices(texts.cast(pa.large_string())):
+        part = pc.fill_null(part, "")
+        part = pc.utf8_lower(part) if fold_case else part
+        padded = pc.binary_join_element_wise(edge, part, edge, none)
+        yield from ((start + first, found) for first, found in _subwords(padded, fold_case))
+
+
+def _subwords(padded: pa.Array, fold_case: bool) -> Iterator[tuple[int, list[tuple[np.ndarray, np.ndarray]]]]:
+    for first, data, offsets in runs(padded):
         data = LETTERS[data] if fold_case else data
         spaces = np.concatenate(([0], np.cumsum(data == 32)))
         grown = data.astype(np.uint64)

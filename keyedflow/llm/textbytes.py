@@ -72,6 +72,15 @@ def runs(column: pa.Array, limit: int = RUN_BYTES) -> Iterator[tuple[int, np.nda
         first = last
 
 
+def slices(column: pa.Array, limit: int = 4 * RUN_BYTES) -> Iterator[tuple[int, pa.Array]]:
+    """Cut a string column into (first row, rows) of at most ``limit`` bytes, or one longer text.
+
+    Work that copies whole columns then holds copies of a slice, not of a batch.
+    """
+    for first, _, offsets in runs(column, limit):
+        yield first, column.slice(first, len(offsets) - 1)
+
+
 def prefix_hashes(data: np.ndarray) -> np.ndarray:
     """Polynomial hashes of all prefixes; ``span_hashes`` reads any substring's from them."""
     out = np.zeros(len(data) + 1, dtype=np.uint64)

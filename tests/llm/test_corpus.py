@@ -348,3 +348,28 @@ def test_shingle_hashes_of_short_texts():
     words_, counts = jaccard.word_hashes(*next(jaccard.runs(pa.array(["a b", "A\tB", "b a", "", None])))[1:])
     found, per_row = jaccard.shingle_hashes(words_, counts)
     assert per_row.tolist() == [1, 1, 1, 0, 0] and found[0] == found[1] != found[2]
+
+
+def test_rows_without_an_id_are_thinned_one_by_one(spark):
+    chance = random.Random(8)
+
+    def made(letters: str) -> str:
+        return " ".join("".join(chance.choices(letters, k=4)) for _ in range(40))
+
+    rows = [(i, made("abcd" if i % 2 else "wxyz"), None, None, None) for i in range(400)]
+    rows += [(None, made("wxyz"), None, None, None) for _ in range(400)]
+    table = spark.createDataFrame(rows, SHAPE).repartition(3)
+    labelled = spark.createDataFrame([(i, "clean" if i % 2 else "junk") for i in range(400)], "doc_id long, domain string")
+    # 200 clean texts against 600 of junk: half of the junk is to stay
+    rates = mixing.document_rates(table, labelled, {"clean": 0.4, "junk": 0.6}).toPandas()
+    lost = rates[rates["doc_id"].isna()]
+    assert len(lost) == 400 and abs(lost["rate"] - 0.5).max() < 0.1
+    assert 150 < lost["copies"].sum() < 250
+    assert rates.loc[rates["doc_id"] % 2 == 1, "copies"].eq(1).all()
+
+
+def test_a_target_out_of_reach_is_reported(spark):
+    sized = spark.createDataFrame([(10, [1.0, 0.0]), (10, [0.0, 1.0])], "tokens long, member array<float>")
+    with pytest.warns(UserWarning, match="junk"):
+        mixture = mixing.fit_mixture(sized, ["clean", "junk"], {"clean": 0.2, "junk": 0.8})
+    assert mixture.missed["junk"] == pytest.approx(-30)
