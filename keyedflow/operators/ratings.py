@@ -7,7 +7,7 @@ all ratings is reduced in every map task and sends one row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyedflow.functions.render import decimal_key
@@ -59,3 +59,9 @@ def valid_ratings(ratings: DataFrame) -> DataFrame:
     for _, c, lo, hi in RATING_RANGES[:3]:
         cond = cond & F.col(c).between(lo, hi)
     return ratings.where(cond)
+
+
+def in_declared_time(column: str) -> Column:
+    """Whether a time in epoch milliseconds lies in the declared range."""
+    _, _, low, high = RATING_RANGES[3]
+    return F.col(column).between(low, high)

@@ -24,7 +24,7 @@ from keyedflow.plans.users import TABLE_REPLICATED_SQL
 from keyedflow.session import fresh_path
 from keyedflow.sources.delimited import MOVIE_FIELDS, USER_FIELDS, user_records
 from keyedflow.sources.tables import read_table
-from keyedflow.streaming import jobs, snapshots, state
+from keyedflow.streaming import erasure, jobs, snapshots, standings, state
 from keyedflow.streaming.replay import (month_of, quarter_of, replay_by_period,
                                        replay_in_slices, stage_split)
 from keyedflow.streaming.sinks import AVRO
@@ -79,6 +79,24 @@ FROM rating_events"""
 RATING_COUNT_JOB_SQL = RATING_COUNT_BY_MOVIE_SQL
 USERS_TABLE_UPSERT_SQL = TABLE_REPLICATED_SQL
 
+MOVIE_SCORE_JOB_SQL = """
+WITH r AS (SELECT rmid, ruid, arg_max(rating, event_seq) AS rating FROM rating_events
+           WHERE ruid BETWEEN 1 AND 6040 AND rmid BETWEEN 1 AND 3952 AND rating BETWEEN 1 AND 5
+           GROUP BY rmid, ruid)
+SELECT rmid, count(*) AS raters, avg(rating) AS mean_rating FROM r GROUP BY rmid"""
+TRENDING_MOVIES_JOB_SQL = """
+WITH r AS (SELECT DISTINCT event_seq, rmid, CAST(timezone('UTC', to_timestamp("timestamp" / 1000.0)) AS DATE) AS day
+           FROM rating_events WHERE "timestamp" BETWEEN 1487715775521 AND 1519273364600),
+c AS (SELECT day, rmid, count(*) AS ratings FROM r GROUP BY day, rmid)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY ratings DESC, rmid) AS INTEGER) AS rank, rmid, ratings
+FROM c QUALIFY rank <= 10"""
+USER_ERASURE_JOB_SQL = """
+WITH d AS (SELECT uid, max(log_time) AS deleted_at FROM profile_updates
+           WHERE value IS NULL AND uid IS NOT NULL GROUP BY uid)
+SELECT DISTINCT event_seq, topic_part, record_key, ruid, rmid, rating, "timestamp", log_time
+FROM rating_events LEFT JOIN d ON uid = CAST(ruid AS VARCHAR)
+WHERE deleted_at IS NULL OR log_time >= deleted_at"""
+
 
 def _glob(name: str) -> str:
     return f"{name}.parquet"
@@ -326,6 +344,28 @@ def rating_count_update_log_query(spark: SparkSession, base: str) -> DataFrame:
     return _batches(spark, f"{out}/updates").select("batch", "movie_id", "count")
 
 
+def movie_score_job_query(spark: SparkSession, base: str) -> DataFrame:
+    """Raters and mean stars per movie, each user's latest rating counting."""
+    out, ckpt = _run_dirs(spark, "movie-scores")
+    standings.movie_score_job(spark, base, out, ckpt, glob=_glob("rating_events"))
+    return standings.movie_scores(spark, out)
+
+
+def trending_movies_job_query(spark: SparkSession, base: str) -> DataFrame:
+    """The ten most rated movies of each day on which ratings were made."""
+    out, ckpt = _run_dirs(spark, "trending-movies")
+    standings.trending_movies_job(spark, base, out, ckpt, glob=_glob("rating_events"))
+    return standings.trending_movies(spark, out)
+
+
+def user_erasure_job_query(spark: SparkSession, base: str) -> DataFrame:
+    """The stored rating log after erasing what users rated before they deleted their account."""
+    log = f"{fresh_path(spark, 'stored-ratings')}/log"
+    erasure.store_ratings(spark, log, read_table(spark, base, "rating_events"))
+    erasure.erase_deleted_accounts(spark, log, read_table(spark, base, "profile_updates"))
+    return erasure.stored_ratings(spark, log)
+
+
 # ------------------------------------------------------------------ users
 def users_table_upsert_query(spark: SparkSession, base: str) -> DataFrame:
     """The stored user table after merging the change log quarter by quarter."""

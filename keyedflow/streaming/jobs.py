@@ -20,7 +20,7 @@ Output layout per job (under ``--output``):
                   ``log/batch_id=N`` per micro-batch when fanned out
 * ``print/``      labelled print lines, ``batch_id=N`` per micro-batch
 * ``updates/``    new totals per micro-batch, ``batch_id=N``
-* ``compacted/``  latest value per key, snapshots ``snapshot_id=N``
+* ``compacted/``  latest value per key, a stored table (see ``snapshots``)
 * ``records/``    Avro records, ``batch_id=N/part=P``; ``rejects/`` bad lines
 """
 
@@ -133,9 +133,9 @@ def _count_outputs(output: str, key: str, label: str, compact: bool,
     every ``compact_every`` batches.  ``outputs`` picks the outputs a run
     keeps; compaction reads the update log, so it implies ``updates``.
 
-    Compaction works like a log cleaner: it rewrites the compacted table
-    from the log batches since the last snapshot, not on every batch, so a
-    long-running count does not rewrite its whole vocabulary per batch.
+    Compaction works like a log cleaner: it folds the log batches since the
+    last version into the compacted table and rewrites only the buckets whose
+    keys they hold, not the whole vocabulary.
     """
     extra = extra or []
 
@@ -195,8 +195,7 @@ def word_count_job(spark: SparkSession, input_dir: str, output: str, checkpoint:
     The counts live in durable state under ``checkpoint/name``: restarting
     with the same name resumes them, a new name starts from zero.  Every
     micro-batch appends its new totals to ``updates/`` and prints them;
-    ``compacted/`` folds the update log into the latest count per word every
-    few batches and at the end of a catch-up run.  The state can be read at
+    ``compacted/`` folds the update log into the latest count per word.  The state can be read at
     any time with :mod:`keyedflow.streaming.state`.
     """
     lines = drop_redelivered(_source(spark, input_dir, "text_lines", glob), "line_id")
@@ -221,8 +220,8 @@ def movie_filter_job(spark: SparkSession, input_dir: str, output: str, checkpoin
     """Movies of one year, printed, with a running count per year.
 
     Both outputs come from one read: each micro-batch prints its kept
-    records and adds its per-year counts to the running totals kept as
-    snapshots in ``totals/``, printing the new totals.
+    records and adds its per-year counts to the running totals stored in
+    ``totals/``, printing the new totals.
     """
     kept = filter_year(movie_stream(spark, input_dir, glob), year)
 
@@ -233,13 +232,10 @@ def movie_filter_job(spark: SparkSession, input_dir: str, output: str, checkpoin
 
     def totals(batch: DataFrame, bid: int) -> None:
         spark = batch.sparkSession
-        counts = batch.groupBy(F.col("YEAR").alias("year")).agg(F.count(F.lit(1)).alias("n"))
-        base = snapshots.latest_snapshot(spark, _p(output, "totals"), before=bid)
-        merged = counts.select("year", "n")
-        if base is not None:
-            merged = base.select("year", F.col("count").alias("n")).unionByName(merged)
-        new = merged.groupBy("year").agg(F.sum("n").cast("long").alias("count"))
-        new.withColumn("deleted", F.lit(False)).write.mode("overwrite").parquet(_p(output, "totals", f"{snapshots.SNAPSHOT}={bid}"))
+        counts = batch.groupBy(F.col("YEAR").alias("year")).agg(F.count(F.lit(1)).alias("count"))
+        snapshots.merge(spark, _p(output, "totals"), counts, bid, keys=["year"],
+                        combine=lambda rows: rows.groupBy("year").agg(F.sum("count").alias("count")))
+        new = snapshots.latest_snapshot(spark, _p(output, "totals"))
         touched = new.join(counts.select("year"), "year", "left_semi")
         write_batch(touched.select(print_line(f"count-{year}", F.col("year"), F.col("count"))
                                    .alias("line")), _p(output, "print_counts"), bid, fmt="text")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -287,3 +289,29 @@ def test_state_entry_point_writes_counts(spark):
     jobs.word_count_job(spark, f"{root}/in", f"{root}/out", f"{root}/ckpt", name="wc", glob=NESTED)
     state.main([f"{root}/ckpt/wc", "test", "--output", f"{root}/found"])
     assert rows_of(spark.read.json(f"{root}/found").select("word", "count")) == [("test", 2)]
+
+
+def test_stored_tables_rewrite_touched_buckets_and_survive_a_crash(spark):
+    path = tempfile.mkdtemp(prefix="keyedflow-test-")
+    shape, kw = "key string, seq long, v string", {"key": "key", "order": ["seq"], "value_cols": ["v"]}
+    first = spark.createDataFrame([(f"k{i}", 1, "old") for i in range(200)], shape)
+    change = spark.createDataFrame([("k7", 2, "new")], shape)
+    snapshots.upsert(spark, path, first, 0, **kw)
+    before = snapshots.latest_version(spark, path).places
+    # a crash after the data was written but before the commit: files without a record
+    change.withColumn("deleted", F.lit(False)).write.parquet(f"{path}/data/1-crashed/bucket=0")
+    assert snapshots.latest_snapshot(spark, path).where("v = 'old'").count() == 200
+    snapshots.upsert(spark, path, change, 1, **kw)
+    after = snapshots.latest_version(spark, path).places
+    assert len(before) > 1 and sum(before[b] != after[b] for b in before) == 1
+    want = sorted([(f"k{i}", "old") for i in range(200) if i != 7] + [("k7", "new")])
+    assert rows_of(snapshots.latest_snapshot(spark, path).select("key", "v")) == want
+    # the same batch again starts from the version before it
+    snapshots.upsert(spark, path, change, 1, **kw)
+    assert rows_of(snapshots.latest_snapshot(spark, path).select("key", "v")) == want
+    replaced = {f"{path}/{before[b]}" for b in before if before[b] != after[b]}
+    assert all(os.path.exists(p) for p in replaced)  # still read by those who opened version 0
+    snapshots.upsert(spark, path, change, 2, **kw)
+    assert not any(os.path.exists(p) for p in replaced)
+    assert os.path.exists(f"{path}/data/1-crashed")  # not written by this run, so left alone
+    assert rows_of(snapshots.latest_snapshot(spark, path).select("key", "v")) == want
