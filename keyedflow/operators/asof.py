@@ -10,9 +10,9 @@ Spark has no as-of join, and the plain ways to write one fail at scale:
 
 The operators here partition by ``(key, bucket)``.  A key with at most
 ``rows_per_task`` rows (probes plus versions) keeps one bucket, so most keys
-need no extra work.  A hot key's time range is cut into about
-``rows / rows_per_task`` equal buckets, so its rows spread over that many
-tasks.  Inside a bucket one sort of the union gives each probe the latest
+need no extra work.  A hot key's time range is cut at approximate quantiles
+into about ``rows / rows_per_task`` buckets with as many rows each, so its rows
+spread over that many tasks.  Inside a bucket one sort of the union gives each probe the latest
 version (or the running total) before it; what happened in earlier buckets
 of the key is carried in through a small summary with one row per (key,
 bucket): the last version of the bucket, or its total, aggregated map-side.
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 _MIN_LONG = -(2 ** 63)
 ROWS_PER_TASK = 1_000_000
+MOST_CUTS = 256
 
 
 def _order(df: DataFrame, name: str) -> Column:
@@ -50,31 +51,36 @@ def _materialize(df: DataFrame, materialize: bool) -> DataFrame:
     return df.checkpoint(eager=True) if materialize else df
 
 
-def hot_key_widths(frames: list[DataFrame], rows_per_task: int) -> DataFrame:
-    """Bucket width for each key with more than ``rows_per_task`` rows.
+def hot_key_cuts(frames: list[DataFrame], rows_per_task: int) -> DataFrame:
+    """Where to cut each key with more than ``rows_per_task`` rows: ``_k`` and ``_cuts``.
 
     ``frames`` hold ``_k`` and ``_t`` (order values; ``_MIN_LONG`` means
-    before all time and is left out of the range).  A hot key with ``n`` rows
-    over the range ``lo..hi`` gets width ``(hi - lo + 1) * rows_per_task / n``.
+    before all time and is left out).  The cuts are approximate quantiles of
+    ``_t``, so each bucket between two of them holds about as many rows, however
+    unevenly these are spread over time.  Keys are counted first, and quantiles
+    are taken of hot keys only.  A key with over ``MOST_CUTS`` times as many
+    rows gets larger buckets.
     """
     keys = frames[0].select("_k", "_t")
     for f in frames[1:]:
         keys = keys.unionByName(f.select("_k", "_t"))
-    real = F.when(F.col("_t") > F.lit(_MIN_LONG), F.col("_t"))
-    stats = keys.groupBy("_k").agg(F.count(F.lit(1)).alias("_n"), F.min(real).alias("_lo"),
-                                   F.max(real).alias("_hi"))
-    width = F.greatest(F.lit(1.0), (F.col("_hi") - F.col("_lo") + F.lit(1))
-                       * F.lit(float(rows_per_task)) / F.col("_n"))
-    return (stats.where((F.col("_n") > rows_per_task) & F.col("_lo").isNotNull())
-            .select("_k", F.floor(width).cast("long").alias("_width")))
+    counts = keys.groupBy("_k").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_task)
+    fractions = [i / MOST_CUTS for i in range(1, MOST_CUTS)]
+    marks = (keys.where(F.col("_t") > F.lit(_MIN_LONG)).join(F.broadcast(counts), "_k")
+             .groupBy("_k").agg(F.max("_n").alias("_n"),
+                                F.percentile_approx("_t", fractions, 20 * MOST_CUTS).alias("_marks")))
+    # every step-th mark, so that the buckets between them hold about rows_per_task rows
+    step = F.greatest(F.lit(1), F.floor(F.lit(float(MOST_CUTS * rows_per_task)) / F.col("_n"))).cast("int")
+    cuts = F.array_distinct(F.filter("_marks", lambda m, i: (i + 1) % step == 0))
+    return marks.select("_k", cuts.alias("_cuts"))
 
 
-def with_buckets(frame: DataFrame, widths: DataFrame) -> DataFrame:
-    """Adds ``_b``: 0 for ordinary keys, ``floor(_t / width)`` for hot keys."""
-    joined = frame.join(F.broadcast(widths), "_k", "left")
-    bucket = F.when(F.col("_width").isNull(), F.lit(0).cast("long")).otherwise(
-        F.floor(F.col("_t") / F.col("_width")).cast("long"))
-    return joined.withColumn("_b", bucket).drop("_width")
+def with_buckets(frame: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Adds ``_b``: 0 for ordinary keys, the number of cuts at or before ``_t`` for hot keys."""
+    joined = frame.join(F.broadcast(cuts), "_k", "left")
+    bucket = F.when(F.col("_cuts").isNull(), F.lit(0)).otherwise(
+        F.size(F.filter("_cuts", lambda c: c <= F.col("_t"))))
+    return joined.withColumn("_b", bucket.cast("long")).drop("_cuts")
 
 
 def asof_latest(probes: DataFrame, versions: DataFrame, *, key: str,
@@ -104,9 +110,9 @@ def asof_latest(probes: DataFrame, versions: DataFrame, *, key: str,
                       F.struct(*[F.col(c) for c in probe_cols]).alias("_p"))
     v = _materialize(v, materialize)
     p = _materialize(p, materialize)
-    widths = hot_key_widths([p, v], rows_per_task)
-    v = with_buckets(v, widths)
-    p = with_buckets(p, widths)
+    cuts = hot_key_cuts([p, v], rows_per_task)
+    v = with_buckets(v, cuts)
+    p = with_buckets(p, cuts)
 
     # Latest version per (key, bucket); the struct orders by time, then seq.
     per_bucket = (v.groupBy("_k", "_b")
@@ -158,9 +164,9 @@ def asof_running_count(probes: DataFrame, events: DataFrame, *, key: str,
                       F.struct(*[F.col(c) for c in probe_cols]).alias("_p"))
     e = _materialize(e, materialize)
     p = _materialize(p, materialize)
-    widths = hot_key_widths([p, e], rows_per_task)
-    e = with_buckets(e, widths)
-    p = with_buckets(p, widths)
+    cuts = hot_key_cuts([p, e], rows_per_task)
+    e = with_buckets(e, cuts)
+    p = with_buckets(p, cuts)
 
     per_bucket = (e.groupBy("_k", "_b").agg(F.sum("_w").alias("_n"))
                   .select("_k", "_b", "_n", F.lit(False).alias("_probe")))
@@ -195,8 +201,8 @@ def running_number(df: DataFrame, *, key: str, order: str,
     """
     framed = _materialize(df.withColumn("_k", F.col(key)).withColumn("_t", _order(df, order)),
                           materialize)
-    widths = hot_key_widths([framed], rows_per_task)
-    rows = with_buckets(framed, widths)
+    cuts = hot_key_cuts([framed], rows_per_task)
+    rows = with_buckets(framed, cuts)
     per_bucket = rows.groupBy("_k", "_b").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("_k").orderBy("_b").rangeBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select("_k", "_b", F.coalesce(F.sum("_n").over(before), F.lit(0))
@@ -206,3 +212,35 @@ def running_number(df: DataFrame, *, key: str, order: str,
     return (numbered.join(carry, ["_k", "_b"])
             .withColumn(result, (F.col("_carry") + F.col("_in")).cast("long"))
             .drop("_k", "_t", "_b", "_carry", "_in"))
+
+
+def validity_spans(log: DataFrame, *, key: str, order: str, seq: str, time: str, deleted: str,
+                   rows_per_task: int = ROWS_PER_TASK, materialize: bool = True) -> DataFrame:
+    """Each record of a change log with the number of its version and the time of the next record.
+
+    Records of a key follow each other by ``order``, then ``seq`` (both
+    numbers or timestamps, not null).  Adds ``version``, counting the key's
+    records that aren't ``deleted`` from 1, and ``until``, the ``time`` of its
+    next record, null for the last one.  Deletes come too, with the number of
+    the version they end.  A hot key is numbered bucket by bucket: the versions
+    in earlier buckets are added, and the time of the first record in a later
+    bucket is carried back.
+    """
+    framed = _materialize(log.withColumns({
+        "_k": F.col(key), "_t": _order(log, order), "_s": F.col(seq),
+        "_live": (~F.coalesce(F.col(deleted), F.lit(False))).cast("int")}), materialize)
+    rows = with_buckets(framed, hot_key_cuts([framed], rows_per_task))
+    first = F.min(F.struct("_t", "_s", F.col(time).alias("_time")))
+    buckets = rows.groupBy("_k", "_b").agg(F.sum("_live").alias("_n"), first.alias("_first"))
+    along = Window.partitionBy("_k").orderBy("_b")
+    carry = buckets.select(
+        "_k", "_b", F.lead("_first._time").over(along).alias("_after"),
+        F.coalesce(F.sum("_n").over(along.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("_k", "_b").orderBy("_t", "_s")
+    numbered = rows.withColumns({
+        "_in": F.sum("_live").over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        "_next": F.lead(F.struct(F.col(time).alias("_time"))).over(within)})
+    return (numbered.join(carry, ["_k", "_b"])
+            .withColumns({"version": (F.col("_before") + F.col("_in")).cast("long"),
+                          "until": F.when(F.col("_next").isNull(), F.col("_after")).otherwise(F.col("_next._time"))})
+            .select(*log.columns, "version", "until"))

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyedflow.operators.asof import ROWS_PER_TASK, validity_spans
 from keyedflow.operators.records import partition_by_key
 from keyedflow.operators.tables import (latest_by_key, latest_user_lines,
                                         user_log, user_table)
-from keyedflow.sources.delimited import USER_FIELDS, rejects, user_records
-from keyedflow.sources.tables import read_table
+from keyedflow.sources.delimited import USER_FIELDS, records, rejects, user_records
+from keyedflow.sources.tables import read_records, read_table
 
 # ---------------------------------------------------------------- DuckDB SQL
 _SPLIT = """regexp_extract_all(',' || raw, ',((?:[^,"]|"[^"]*(?:"|$))*)', 1)"""
@@ -55,6 +56,15 @@ FROM w WHERE rn = 1 AND value IS NOT NULL"""
 TABLE_REPLICATED_SQL = USERS_CTE + """
 SELECT key, UID, GENDER, AGE, OCCUPATION, ZIP FROM user_final WHERE NOT deleted"""
 
+USER_HISTORY_JOB_SQL = USERS_CTE + """,
+h AS (SELECT key, phase, seq, deleted, u.UID, u.GENDER, u.AGE, u.OCCUPATION, u.ZIP,
+             coalesce(vtime, l.log_time) AS valid_from
+      FROM ulog u LEFT JOIN users l ON phase = 0 AND l.line_id = seq),
+v AS (SELECT *, CAST(sum(CAST(NOT deleted AS INTEGER)) OVER w AS BIGINT) AS version,
+             lead(valid_from) OVER w AS valid_to
+      FROM h WINDOW w AS (PARTITION BY key ORDER BY phase, CASE WHEN phase = 1 THEN valid_from END, seq))
+SELECT key, version, UID, GENDER, AGE, OCCUPATION, ZIP, valid_from, valid_to FROM v WHERE NOT deleted"""
+
 
 # ------------------------------------------------------------------- queries
 def users(spark: SparkSession, base: str) -> DataFrame:
@@ -108,3 +118,18 @@ def table_replicated_query(spark: SparkSession, base: str) -> DataFrame:
 def loaded_users(spark: SparkSession, base: str) -> DataFrame:
     """Users as the CSV import alone leaves them, highest line per UID."""
     return latest_user_lines(users(spark, base))
+
+
+def user_history_job_query(spark: SparkSession, base: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Every version of every user's profile with the time span in which it was current."""
+    imported = records(read_table(spark, base, "user_lines"), USER_FIELDS, keep=("line_id", "log_time"))
+    first = imported.select(F.col("UID").alias("key"), F.lit(-(2 ** 63)).alias("at"), F.col("line_id").alias("seq"),
+                            "log_time", F.lit(False).alias("deleted"), *USER_FIELDS)
+    changes = read_records(spark, base, "profile_updates").select(
+        F.col("uid").alias("key"), F.unix_micros("log_time").alias("at"), F.col("change_seq").alias("seq"),
+        "log_time", F.col("value").isNull().alias("deleted"), *[F.col(f"value.{c}").alias(c) for c in USER_FIELDS])
+    log = first.unionByName(changes).where(F.col("key").isNotNull())
+    spans = validity_spans(log, key="key", order="at", seq="seq", time="log_time", deleted="deleted",
+                           rows_per_task=rows_per_task)
+    return spans.where(~F.col("deleted")).select("key", "version", *USER_FIELDS, F.col("log_time").alias("valid_from"),
+                                                 F.col("until").alias("valid_to"))

@@ -154,19 +154,31 @@ def test_asof_hot_key_split_does_not_change_result(spark, sf001):
 
 
 def test_hot_key_table_is_bounded_by_rows_over_rows_per_task(spark):
-    """Only keys above the threshold get widths, so at most N / rows_per_task."""
-    from keyedflow.operators.asof import hot_key_widths
+    """Only keys above the threshold get cuts, so at most N / rows_per_task."""
+    from keyedflow.operators.asof import hot_key_cuts
     rng = random.Random(5)
     rows = [("hot" if rng.random() < 0.4 else f"k{rng.randrange(50)}", rng.randrange(10**6))
             for _ in range(3000)]
     frame = spark.createDataFrame(rows, "_k string, _t long")
     for per_task in (10, 100, 1000):
-        widths = dict(hot_key_widths([frame], per_task).collect())
-        assert len(widths) <= len(rows) // per_task
+        cuts = dict(hot_key_cuts([frame], per_task).collect())
+        assert len(cuts) <= len(rows) // per_task
         counts = {}
         for k, _ in rows:
             counts[k] = counts.get(k, 0) + 1
-        assert set(widths) == {k for k, n in counts.items() if n > per_task}
+        assert set(cuts) == {k for k, n in counts.items() if n > per_task}
+
+
+def test_a_hot_key_is_cut_by_rows_whatever_their_times(spark):
+    """Early outliers and a burst don't put most of a key's rows into one bucket."""
+    from keyedflow.operators.asof import hot_key_cuts, with_buckets
+    rng = random.Random(6)
+    times = [-10 ** 15, 0, *[10 ** 12 + int(rng.expovariate(1e-3)) for _ in range(10_000)]]
+    frame = spark.createDataFrame([("hot", t) for t in times] + [("cold", 5)], "_k string, _t long")
+    for per_task in (100, 1000):
+        found = with_buckets(frame, hot_key_cuts([frame], per_task)).groupBy("_k", "_b").count().collect()
+        assert max(r["count"] for r in found) <= 2 * per_task
+        assert len(found) <= 3 * len(times) / per_task
 
 
 def test_joins_see_files_added_between_calls_and_refuse_large_tables(spark):
