@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from keyedflow.llm.components import components
 from keyedflow.llm.tables import kept, read
-from keyedflow.llm.textbytes import mix, runs, shingle_hashes, word_hashes
+from keyedflow.llm.textbytes import mix, runs, shingle_hashes, small_batches, word_hashes
 
 LEAST_PERCENT = 80
 COUNTERS = 1 << 24  # shared by all shingles; more make the order finer, none changes the result
@@ -62,7 +62,7 @@ def shingle_levels(documents: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(COUNTERS, np.uint32)
-        for batch in batches:
+        for batch in small_batches(batches):
             for _, data, offsets in runs(batch.column("text")):
                 found, _ = shingle_hashes(*word_hashes(data, offsets))
                 np.add.at(totals, (found % np.uint64(COUNTERS)).astype(np.int64), np.uint32(1))
@@ -98,7 +98,7 @@ def signatures(documents: DataFrame, levels: np.ndarray) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(levels)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             n, most, whole, common, spread, prefix = [], [], [], [], [], []
             for found in shingle_sets(batch.column("text")):
                 level = shared.value[(found % np.uint64(COUNTERS)).astype(np.int64)]
@@ -169,7 +169,7 @@ def verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             yield pa.RecordBatch.from_pydict({
                 "id": batch.column("doc_id"), "shingles": pa.array(
                     [s.tobytes() for s in shingle_sets(batch.column("text"))], pa.binary())})

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from keyedflow.llm.folds import in_fold, in_sample
 from keyedflow.llm.tables import read
-from keyedflow.llm.textbytes import mix, runs, slices
+from keyedflow.llm.textbytes import mix, release_memory, runs, slices, small_batches
 
 GRAM = 4  # bytes
 HASHES = 3
@@ -119,7 +119,7 @@ def learn_languages(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Lan
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, dict[int, int]] = {}
-        for batch in batches:
+        for batch in small_batches(batches):
             langs = np.array(batch.column("lang").to_pylist(), dtype=object)
             for lang in set(langs):
                 mine = totals.setdefault(lang, {})
@@ -147,16 +147,15 @@ def learn_languages(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Lan
 def add_languages(documents: DataFrame, filters: LanguageFilters, text: str = "text",
                   language: str = "lang_pred", score: str = "score") -> DataFrame:
     """The documents with each text's language and its share of n-grams in it."""
-    @F.pandas_udf("lang string, score double")
-    def predict(texts):
-        import pandas as pd
-
-        shares = filters.shares(pa.array(texts, pa.large_string(), from_pandas=True))
-        if not filters.languages:
-            return pd.DataFrame({"lang": [UNKNOWN] * len(texts), "score": [0.0] * len(texts)})
-        best = shares.argmax(axis=1)
-        return pd.DataFrame({"lang": np.array(filters.languages, dtype=object)[best],
-                             "score": shares[np.arange(len(best)), best]})
+    @F.arrow_udf("lang string, score double")
+    def predict(texts: pa.Array) -> pa.Array:
+        names, scores = pa.array([UNKNOWN] * len(texts), pa.string()), np.zeros(len(texts))
+        if filters.languages and len(texts):
+            shares = filters.shares(texts)
+            best = shares.argmax(axis=1)
+            names, scores = pa.array(filters.languages, pa.string()).take(pa.array(best)), shares.max(axis=1)
+        release_memory()
+        return pa.StructArray.from_arrays([names, pa.array(scores)], names=["lang", "score"])
 
     column = F.col(f"`{text}`")
     lettered = F.coalesce(column.rlike(r"\p{L}"), F.lit(False))

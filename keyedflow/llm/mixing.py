@@ -19,7 +19,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +26,7 @@ from pyspark.sql import functions as F
 from keyedflow.llm.folds import labelled_sample
 from keyedflow.llm.subwords import SubwordClassifier, bags, train
 from keyedflow.llm.tables import kept, read
+from keyedflow.llm.textbytes import release_memory
 
 SAMPLE_DOCUMENTS = 1_200  # of each domain
 STEPS = 60
@@ -74,15 +74,16 @@ class Mixture:
 
     def rate(self, member: str) -> Column:
         """Rate of a document from its ``member`` column."""
-        @F.pandas_udf("double")
-        def rate(members: pd.Series) -> pd.Series:
-            return pd.Series(self.rates(_matrix(members, len(self.domains))))
+        @F.arrow_udf("double")
+        def rate(members: pa.Array) -> pa.Array:
+            return pa.array(self.rates(_matrix(members, len(self.domains))))
 
         return rate(F.col(member))
 
 
-def _matrix(members, domains: int) -> np.ndarray:
-    return np.concatenate([np.zeros(0), *members]).reshape(-1, domains)
+def _matrix(members: pa.Array, domains: int) -> np.ndarray:
+    """Probabilities of the domains, one row per document."""
+    return members.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(members), domains)
 
 
 def tokens(text: str = "text") -> Column:
@@ -97,9 +98,12 @@ def with_members(rows: DataFrame, model: SubwordClassifier) -> DataFrame:
     is spread evenly over 0 to 1: a hash of id and text, or a random number for
     a row without an id, which is why the rows must be written once.
     """
-    @F.pandas_udf("array<float>")
-    def members(texts: pd.Series) -> pd.Series:
-        return pd.Series(list(model.probabilities(pa.array(texts, pa.large_string(), from_pandas=True))))
+    @F.arrow_udf("array<float>")
+    def members(texts: pa.Array) -> pa.Array:
+        found = model.probabilities(texts)
+        release_memory()
+        ends = np.arange(len(found) + 1, dtype=np.int32) * found.shape[1]
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(found.reshape(-1), pa.float32()))
 
     hashed = F.pmod(F.xxhash64("doc_id", "text", F.lit("mix")), F.lit(1 << 30)) / float(1 << 30)
     chance = F.when(F.col("doc_id").isNotNull(), hashed).otherwise(F.rand(7))
@@ -119,8 +123,7 @@ def fit_mixture(sized: DataFrame, domains: list[str], targets: dict[str, float],
     def totals() -> np.ndarray:
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                members = batch.column("member").flatten().to_numpy(zero_copy_only=False)
-                members = members.reshape(-1, len(domains)).astype(float)
+                members = _matrix(batch.column("member"), len(domains))
                 found = (mixture.rates(members) * batch.column("tokens").to_numpy()) @ members
                 yield pa.RecordBatch.from_pydict({"domain": pa.array(np.arange(len(domains))), "used": pa.array(found)})
 

@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from keyedflow.llm.ordering import LOWEST
 from keyedflow.llm.tables import read
+from keyedflow.llm.textbytes import small_batches
 from keyedflow.session import fresh_path
 
 BLOCK_TOKENS = 1 << 16
@@ -210,7 +211,7 @@ def _blocks(tokenizer: str, end_id: int) -> Callable:
                 "part_start": done, "n_tokens": n_held, "bits": bits,
                 "payload": pack_ids(np.concatenate(held), bits)}], schema=ARROW_BLOCKS)
 
-        for batch in batches:
+        for batch in small_batches(batches):
             doc_ids = batch.column("doc_id").to_pylist()
             for pieces, closes in _runs(batch):
                 found, counts = encoder.encode(pa.array(pieces, pa.large_string()))

@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from keyedflow.llm.textbytes import mix, runs, slices
+from keyedflow.llm.textbytes import mix, runs, slices, small_batches
 
 SIZES = (3, 4, 5, 6)
 BUCKETS = 1 << 20
@@ -99,7 +99,7 @@ def bags(labelled: DataFrame, label: str, fold_case: bool = True) -> list[tuple]
     Only for bounded samples: a text becomes a few kilobytes.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = []
             for _, sizes in subwords(batch.column("text"), fold_case):
                 for i in range(len(sizes[0][1]) - 1):

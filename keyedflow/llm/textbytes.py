@@ -10,6 +10,7 @@ tab, form feed and carriage return; A-Z count as a-z.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -72,6 +73,27 @@ def runs(column: pa.Array, limit: int = RUN_BYTES) -> Iterator[tuple[int, np.nda
         first = last
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Spark reuses Python workers for later stages and jobs; without this each
+    keeps the most that any operator once needed.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim is not None:
+        trim(0)
+
+
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 2048) -> Iterator[pa.RecordBatch]:
+    """A task's rows in batches of at most ``rows``; gives memory back at the end of the task."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+    del batches
+    release_memory()
+
+
 def slices(column: pa.Array, limit: int = 4 * RUN_BYTES) -> Iterator[tuple[int, pa.Array]]:
     """Cut a string column into (first row, rows) of at most ``limit`` bytes, or one longer text.
 
