@@ -33,12 +33,14 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyedflow import storage
 from keyedflow.llm.folds import in_fold
 from keyedflow.llm.tables import kept, read
 from keyedflow.llm.textbytes import LOWER, SPACE, runs, word_hashes
+from keyedflow.session import fresh_path
 
 DEPTH = 5
-COMMON = 1 << 20  # n-grams, and words, that every task looks up in place
+COMMON = 1 << 19  # n-grams, and words, that every task looks up in place
 PIECE_BYTES = 1 << 21
 HELD_KEYS = 1 << 21  # different n-grams a task counts before it passes them on
 END = 255  # no byte of UTF-8; ends a text and stands before it
@@ -184,11 +186,12 @@ def _last_bytes(column: str, count: int) -> Column:
     return F.col(column).bitwiseAND((1 << 8 * count) - 1)
 
 
-def context_tree(grams: DataFrame) -> DataFrame:
-    """(key, log10): probability of the last byte of each n-gram after the others.
+def context_tree(grams: DataFrame, folder: str) -> DataFrame:
+    """(key, n, log10): probability of the last byte of each n-gram after the others.
 
     A node stands for a context and the first bits of the next byte; its key is
-    the context's bytes and those bits after a leading 1.
+    the context's bytes and those bits after a leading 1.  The levels of the
+    tree are written to ``folder`` and read until the result is.
     """
     bits = F.explode(F.sequence(F.lit(0), F.lit(7))).alias("k")
     node = (F.shiftleft(F.shiftright("key", 8), 8).bitwiseOR(F.expr("shiftleft(1L, k)"))
@@ -198,12 +201,13 @@ def context_tree(grams: DataFrame) -> DataFrame:
     one = F.col("bit") == 1
     leaves = decisions.groupBy("node").agg(F.sum(F.when(one, 0).otherwise(F.col("n"))).alias("zeros"),
                                            F.sum(F.when(one, F.col("n")).otherwise(0)).alias("ones"))
-    levels = [kept(_with_estimates(leaves).withColumn("below", F.lit(0.0)), "tree")]
+    # estimates follow from the counts, so the stored levels need not hold them
+    levels = [_with_estimates(kept(leaves, f"depth-{DEPTH}", folder)).withColumn("below", F.lit(0.0))]
     weighted = F.col("own")
     for depth in range(DEPTH - 1, -1, -1):
         level = (levels[-1].withColumn("weighted", weighted).groupBy(_last_bytes("node", depth + 1).alias("node"))
                  .agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("weighted").alias("below")))
-        levels.append(kept(_with_estimates(level), "tree"))
+        levels.append(_with_estimates(kept(level, f"depth-{depth}", folder)))
         weighted = (F.greatest("own", "below") + F.log1p(F.exp(-F.abs(F.col("own") - F.col("below"))))
                     - float(np.log(2)))
 
@@ -220,29 +224,53 @@ def context_tree(grams: DataFrame) -> DataFrame:
                              (left * (1 - used)).alias("left"))
     ones = known.select(F.col("parent").alias("node"), F.col("mixed").alias("p"))
     return (decisions.join(ones, "node")
-            .groupBy("key").agg(F.sum(F.log10(F.when(one, F.col("p")).otherwise(1 - F.col("p")))).alias("log10")))
+            .groupBy("key").agg(F.max("n").alias("n"), F.sum(
+                F.log10(F.when(one, F.col("p")).otherwise(1 - F.col("p")))).alias("log10")))
 
 
-@dataclass
 class Common:
-    """The commonest keys of a table and their values, for looking up in place."""
+    """The commonest keys of a table and their values, hashed for looking up in place.
+
+    A key has one slot in each of two tables.  Those that find both taken are
+    left out, like keys that aren't common.
+    """
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self.bits = max(4, int(4 * len(keys)).bit_length())
+        self.keys = np.full((2, 1 << self.bits), -1)
+        self.values = np.zeros((2, 1 << self.bits))
+        for turn in range(2):
+            slots, first = np.unique(self.slots(keys, turn), return_index=True)
+            self.keys[turn, slots], self.values[turn, slots] = keys[first], values[first]
+            keys, values = np.delete(keys, first), np.delete(values, first)
 
-    keys: np.ndarray
-    values: np.ndarray
+    def slots(self, keys: np.ndarray, turn: int) -> np.ndarray:
+        factor = np.uint64((0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)[turn])
+        return ((keys.view(np.uint64) * factor) >> np.uint64(64 - self.bits)).view(np.int64)
 
     @staticmethod
-    def of(table: DataFrame, value: str, order: str) -> "Common":
-        rows = table.orderBy(F.desc(order), "key").limit(COMMON).select("key", value).toPandas()
-        rows = rows.sort_values("key")
-        return Common(rows["key"].to_numpy(np.int64), rows[value].to_numpy(float))
+    def of(table: DataFrame, value: str) -> "Common":
+        """Keys from the count on that at most ``COMMON`` keys reach, in steps of a few percent."""
+        step = F.floor(F.log2("n") * 16)
+        least, room = None, COMMON
+        for count in table.filter("n > 0").groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+            room -= count["count"]
+            if room < 0:
+                break
+            least = count["step"]
+        rows = table.filter((F.col("n") > 0) & (step >= F.lit(least))).select("key", F.col(value).cast("double"))
+        return Common(*(c.to_numpy() for c in rows.toArrow().columns))
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Value of each key (0 if it isn't here) and whether it is here."""
-        if not len(self.keys):
-            return np.zeros(len(keys)), np.zeros(len(keys), bool)
-        places = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        here = self.keys[places] == keys
-        return np.where(here, self.values[places], 0.0), here
+        slots = self.slots(keys, 0)
+        here = self.keys[0][slots] == keys
+        values = self.values[0][slots]
+        rest = np.flatnonzero(~here)
+        slots = self.slots(keys[rest], 1)
+        here[rest] = self.keys[1][slots] == keys[rest]
+        values[rest] = np.where(here[rest], self.values[1][slots], 0.0)
+        return values, here
 
 
 PARTS = ("row long, doc_id long, held_out boolean, n_tokens long, n_bytes long, n_known long, base_score double, "
@@ -273,14 +301,17 @@ def learn_model(documents: DataFrame, learn: str) -> ByteModel:
     texts = F.sum(F.when(F.col("key") == END_WORD, F.col("n")))
     tokens, vocabulary, texts = words.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(texts, F.lit(0))).first()
-    return ByteModel(kept(context_tree(grams).join(grams, "key"), "grams"), words, tokens, vocabulary, texts)
+    folder = fresh_path(documents.sparkSession, "tree")
+    probabilities = kept(context_tree(grams, folder), "grams")
+    storage.remove(documents.sparkSession, folder)
+    return ByteModel(probabilities, words, tokens, vocabulary, texts)
 
 
 def score_texts(documents: DataFrame, model: ByteModel) -> DataFrame:
     """Code length and unigram baseline of every text of (doc_id, text, held_out)."""
     spark = documents.sparkSession
     common = spark.sparkContext.broadcast(
-        (Common.of(model.grams, "log10", "n"), Common.of(model.words, "n", "n")))
+        (Common.of(model.grams, "log10"), Common.of(model.words, "n")))
     tokens, vocabulary, texts = model.train_tokens, model.vocabulary, model.train_texts
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

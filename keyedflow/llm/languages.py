@@ -140,8 +140,10 @@ def learn_languages(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Lan
     counts["rate"] = counts["n"] / counts["lang"].map(totals)
     usual = counts[counts["rate"] >= USUAL * counts.groupby("gram")["rate"].transform("max")]
     languages = totals.sort_values(ascending=False, kind="stable").index.tolist()
-    return LanguageFilters.build(languages, [
-        usual.loc[usual["lang"] == lang, "gram"].to_numpy().astype(np.uint64) for lang in languages])
+    members = [usual.loc[usual["lang"] == lang, "gram"].to_numpy().astype(np.uint64) for lang in languages]
+    del counts, usual
+    release_memory()
+    return LanguageFilters.build(languages, members)
 
 
 def add_languages(documents: DataFrame, filters: LanguageFilters, text: str = "text",

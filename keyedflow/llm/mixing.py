@@ -29,7 +29,7 @@ from keyedflow.llm.tables import kept, read
 from keyedflow.llm.textbytes import release_memory
 
 SAMPLE_DOCUMENTS = 1_200  # of each domain
-STEPS = 60
+STEPS = 25
 CLOSE_ENOUGH = 0.002  # of a domain's target
 MOST = 1.0  # times a document may be used
 
@@ -52,7 +52,11 @@ def learn_domains(documents: DataFrame, labelled: DataFrame) -> SubwordClassifie
     for name in names:
         rows += bags(labelled_sample(documents, labelled.filter(F.col("domain") == name), SAMPLE_DOCUMENTS),
                      "domain", fold_case=False)
-    return train(rows, fold_case=False)
+        release_memory()
+    model = train(rows, fold_case=False)
+    del rows
+    release_memory()
+    return model
 
 
 @dataclass
@@ -146,7 +150,7 @@ def fit_mixture(sized: DataFrame, domains: list[str], targets: dict[str, float],
             break
         mixture.steps.append(gap / np.maximum(available, 1.0))  # scaled by each domain's size
         before, now = now, totals()
-        if np.all(np.abs(now - before) <= near / 100):  # the rest is out of reach
+        if np.all(np.abs(now - before) <= near / 10):  # the rest is out of reach
             break
     mixture.expected = dict(zip(domains, now.tolist(), strict=True))
     gap = np.where(available > 0, now - wanted, 0.0)
