@@ -216,12 +216,14 @@ def context_tree(grams: DataFrame, folder: str) -> DataFrame:
     known = None
     for depth, level in enumerate(reversed(levels)):
         used = F.lit(1.0) if depth == DEPTH else share
+        # only what the mixture needs is shuffled
+        level = level.select("node", (used * estimate).alias("part"), (1 - used).alias("rest"))
         mixed, left = F.lit(0.0), F.lit(1.0)
         if known is not None:
-            level = level.withColumn("parent", _last_bytes("node", depth)).join(known, "parent")
+            level = level.join(known, _last_bytes("node", depth) == F.col("parent"))
             mixed, left = F.col("mixed"), F.col("left")
-        known = level.select(F.col("node").alias("parent"), (mixed + left * used * estimate).alias("mixed"),
-                             (left * (1 - used)).alias("left"))
+        known = level.select(F.col("node").alias("parent"), (mixed + left * F.col("part")).alias("mixed"),
+                             (left * F.col("rest")).alias("left"))
     ones = known.select(F.col("parent").alias("node"), F.col("mixed").alias("p"))
     return (decisions.join(ones, "node")
             .groupBy("key").agg(F.max("n").alias("n"), F.sum(
