@@ -202,12 +202,12 @@ def context_tree(grams: DataFrame, folder: str) -> DataFrame:
     leaves = decisions.groupBy("node").agg(F.sum(F.when(one, 0).otherwise(F.col("n"))).alias("zeros"),
                                            F.sum(F.when(one, F.col("n")).otherwise(0)).alias("ones"))
     # estimates follow from the counts, so the stored levels need not hold them
-    levels = [_with_estimates(kept(leaves, f"depth-{DEPTH}", folder)).withColumn("below", F.lit(0.0))]
+    levels = [_with_estimates(kept(leaves.sortWithinPartitions("node"), f"depth-{DEPTH}", folder)).withColumn("below", F.lit(0.0))]
     weighted = F.col("own")
     for depth in range(DEPTH - 1, -1, -1):
         level = (levels[-1].withColumn("weighted", weighted).groupBy(_last_bytes("node", depth + 1).alias("node"))
                  .agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("weighted").alias("below")))
-        levels.append(_with_estimates(kept(level, f"depth-{depth}", folder)))
+        levels.append(_with_estimates(kept(level.sortWithinPartitions("node"), f"depth-{depth}", folder)))
         weighted = (F.greatest("own", "below") + F.log1p(F.exp(-F.abs(F.col("own") - F.col("below"))))
                     - float(np.log(2)))
 
