@@ -255,6 +255,35 @@ def test_main_text_of_pages(spark):
                    **{10 + i: f"Story {i} has its own {i} words" for i in range(3)}}
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<div class='has-sidebar'><article><p>one</p></article><div class='sidebar'>x</div></div>", "one"),
+    ("<form id='page'><nav>x</nav><article><p>one</p><form>your name</form><p>two three</p></article></form>",
+     "one\n\ntwo three"),
+    ("<article><div class='article-header'><h1>Title</h1></div><p>one</p></article>", "Title\n\none"),
+    ("<article><section id='social-policy'>one</section><p>two</p></article>", "one\n\ntwo"),
+    ("<article><ul><li class='share'>x<li>one<li>two</ul></article>", "one\n\ntwo"),
+    ("<article><p>one</p></article><section class='comments'><article>me too</article></section>", "one"),
+    ("<div class='related-posts'><article>x</article></div><main class='with-menu'>one</main>", "one"),
+    ("<article><p>one <span class='ad'>x</span> two</p><div class='cookie-banner'>y</div></article>", "one two"),
+    ("<form><div class='top-menu'>x</div><p>a long text</p></form>", "a long text"),
+    ("<article><div class='comments'>" + "far more text than the article has " * 9 + "</div><p>one</p></article>", "one"),
+])
+def test_names_and_forms_leave_out_small_parts_only(page, text):
+    found = pages.blocks(page)
+    assert "\n\n".join([t for t, inside in found if inside] or [t for t, _ in found]) == text
+
+
+def test_copies_of_a_page_without_an_article_keep_their_text(spark):
+    story = "<div>All the news of this day and hour</div><div>{}</div>"
+    texts = [f"Story {i} has {i} its own {i} words" for i in range(4)]
+    rows = [(i, "http://a.b/x", story.format(t)) for i, t in enumerate([*texts, texts[0], texts[0]])]
+    rows += [(10 + i, "http://only.copies/", story.format("one and the same story")) for i in range(2)]
+    got = {r.page_id: r.text for r in pages.main_texts(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    both = "All the news of this day and hour\n\none and the same story"
+    assert got == {**dict(enumerate(texts)), 4: texts[0], 5: texts[0], 10: both, 11: both}
+
+
 def test_recurring_runs_equal_brute_force(spark):
     tokens = np.random.default_rng(4).integers(0, 3, (6, 50))
     want = np.zeros((6, 50), bool)
