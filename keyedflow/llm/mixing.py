@@ -17,6 +17,7 @@ from __future__ import annotations
 import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow.llm.folds import labelled_sample
-from keyedflow.llm.subwords import SubwordClassifier, bags, train
+from keyedflow.llm.subwords import SubwordClassifier, bag_rows, train, train_in_task
 from keyedflow.llm.tables import kept, read
 from keyedflow.llm.textbytes import release_memory
 
@@ -48,15 +49,9 @@ def labelled_domains(labels: DataFrame) -> DataFrame:
 def learn_domains(documents: DataFrame, labelled: DataFrame) -> SubwordClassifier:
     """Train on about ``SAMPLE_DOCUMENTS`` labelled documents of each domain."""
     names = sorted(r[0] for r in labelled.select("domain").distinct().collect())
-    rows = []
-    for name in names:
-        rows += bags(labelled_sample(documents, labelled.filter(F.col("domain") == name), SAMPLE_DOCUMENTS),
-                     "domain", fold_case=False)
-        release_memory()
-    model = train(rows, fold_case=False)
-    del rows
-    release_memory()
-    return model
+    samples = [bag_rows(labelled_sample(documents, labelled.filter(F.col("domain") == name), SAMPLE_DOCUMENTS),
+                        "domain", fold_case=False) for name in names]
+    return train_in_task(reduce(DataFrame.union, samples), fold_case=False) if samples else train([], fold_case=False)
 
 
 @dataclass

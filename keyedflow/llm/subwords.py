@@ -10,7 +10,7 @@ from the n-grams it shares with known ones.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from keyedflow.llm.textbytes import mix, runs, slices, small_batches
+from keyedflow.llm.textbytes import mix, release_memory, runs, slices, small_batches
 
 SIZES = (3, 4, 5, 6)
 BUCKETS = 1 << 20
@@ -93,11 +93,8 @@ class SubwordClassifier:
         return out
 
 
-def bags(labelled: DataFrame, label: str, fold_case: bool = True) -> list[tuple]:
-    """(label, distinct buckets, their shares of the text) of each row, on the driver.
-
-    Only for bounded samples: a text becomes a few kilobytes.
-    """
+def bag_rows(labelled: DataFrame, label: str, fold_case: bool = True) -> DataFrame:
+    """(label, distinct buckets, their shares of the text) of each row; a text becomes a few kilobytes."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             found = []
@@ -112,10 +109,18 @@ def bags(labelled: DataFrame, label: str, fold_case: bool = True) -> list[tuple]
                 "buckets": pa.array([b for b, _ in found], pa.binary()),
                 "shares": pa.array([s for _, s in found], pa.binary())})
 
-    rows = labelled.select("text", label).mapInArrow(
-        count, "label string, buckets binary, shares binary").collect()
-    rows = sorted((r for r in rows if r.label is not None), key=lambda r: (r.label, bytes(r.buckets)))
-    return [(r.label, np.frombuffer(r.buckets, "<i4"), np.frombuffer(r.shares, "<f2")) for r in rows]
+    return labelled.select("text", label).mapInArrow(count, "label string, buckets binary, shares binary")
+
+
+def in_order(rows: Iterable[tuple[str | None, bytes, bytes]]) -> list[tuple]:
+    """Rows of ``bag_rows`` as ``train`` takes them, in an order that doesn't depend on partitions."""
+    rows = sorted((row for row in rows if row[0] is not None), key=lambda row: (row[0], bytes(row[1])))
+    return [(label, np.frombuffer(buckets, "<i4"), np.frombuffer(shares, "<f2")) for label, buckets, shares in rows]
+
+
+def bags(labelled: DataFrame, label: str, fold_case: bool = True) -> list[tuple]:
+    """The rows of ``bag_rows`` on the driver.  Only for bounded samples."""
+    return in_order(bag_rows(labelled, label, fold_case).collect())
 
 
 def telling_buckets(rows: list[tuple], target: np.ndarray, classes: int) -> np.ndarray:
@@ -174,3 +179,29 @@ def train(rows: list[tuple], fold_case: bool = True, seed: int = 11) -> SubwordC
                 total += slope ** 2
                 value -= rate * slope / np.sqrt(total)
     return SubwordClassifier(classes, chosen, SCALE * vectors @ layer, bias, fold_case)
+
+
+def train_in_task(rows: DataFrame, fold_case: bool = True) -> SubwordClassifier:
+    """``train`` on the rows of ``bag_rows`` in one task; only the model comes to the driver.
+
+    Only for bounded samples, like ``bags``.
+    """
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = in_order(row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        model = train(found, fold_case)
+        yield pa.RecordBatch.from_pydict({
+            "classes": pa.array([model.classes], pa.list_(pa.string())),
+            "buckets": pa.array([model.buckets.astype("<i8").tobytes()], pa.binary()),
+            "weights": pa.array([model.weights.astype("<f8").tobytes()], pa.binary()),
+            "bias": pa.array([model.bias.astype("<f8").tobytes()], pa.binary())})
+        del found, model
+        release_memory()
+
+    fitted = rows.repartition(1).mapInArrow(
+        fit, "classes array<string>, buckets binary, weights binary, bias binary").collect()
+    if not fitted:  # Spark runs no task for a table it knows to be empty
+        return train([], fold_case)
+    model = fitted[0]
+    buckets = np.frombuffer(model.buckets, "<i8")
+    return SubwordClassifier(list(model.classes), buckets, np.frombuffer(model.weights, "<f8").reshape(
+        len(buckets), len(model.classes)), np.frombuffer(model.bias, "<f8"), fold_case)

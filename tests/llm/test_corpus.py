@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from keyedflow.llm import (components, decontamination, fingerprints, jaccard, languages, mixing, packing,
-                           pages, quality, repeats, toxicity)
+                           pages, quality, repeats, subwords, toxicity)
 
 SHAPE = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -338,6 +338,18 @@ def test_classifiers_on_held_out_documents(spark, sf001):
     assert np.mean([a == b for a, b in rows]) > 0.99
 
 
+def test_training_in_a_task_gives_the_same_model(spark):
+    chance = random.Random(8)
+    known = {name: [words(chance, 1) for _ in range(40)] for name in ("aa", "bb")}
+    rows = [(" ".join(chance.choices(known[name], k=20)), name) for name in known for _ in range(60)]
+    table = spark.createDataFrame([*rows, ("no label", None), (None, "aa")], "text string, label string").repartition(5)
+    here = subwords.train(subwords.bags(table, "label"))
+    there = subwords.train_in_task(subwords.bag_rows(table, "label"))
+    assert here.classes == there.classes == ["aa", "bb"] and np.array_equal(here.buckets, there.buckets)
+    assert np.allclose(here.weights, there.weights) and np.allclose(here.bias, there.bias)
+    assert subwords.train_in_task(subwords.bag_rows(table.limit(0), "label")).classes == []
+
+
 def test_rates_meet_their_targets(spark, sf001):
     folder = os.path.join(os.path.dirname(sf001), "sf0.1")  # enough labels to tell the domains apart
     documents, labels = (spark.read.parquet(os.path.join(folder, f"{n}.parquet")) for n in ("documents", "labels"))
