@@ -24,6 +24,7 @@ from keyedflow.plans import movies as movie_plans
 from keyedflow.plans import users as user_plans
 from keyedflow.plans.movies import MOVIES_CTE
 from keyedflow.plans.users import USERS_CTE
+from keyedflow.session import written
 from keyedflow.sources.delimited import USER_FIELDS
 from keyedflow.sources.tables import read_records
 
@@ -184,14 +185,15 @@ def rating_user_global_join_job_query(spark: SparkSession, base: str) -> DataFra
 
 
 def rating_join_unmatched_query(spark: SparkSession, base: str) -> DataFrame:
-    """Ratings the user join drops: user never known, or deleted."""
+    """Ratings the user join drops, written to an audit output: user never known, or deleted."""
     r = keyed_ratings(spark, base)
     states = final_users(spark, base, keep_deleted=True).select("key", "deleted")
     joined = r.join(states, r["key"] == states["key"], "left")
-    return (joined.where(states["key"].isNull() | states["deleted"])
-            .select("event_seq", "ruid",
-                    F.when(states["key"].isNull(), F.lit("unknown"))
-                    .otherwise(F.lit("deleted")).alias("reason")))
+    dropped = (joined.where(states["key"].isNull() | states["deleted"])
+               .select("event_seq", "ruid",
+                       F.when(states["key"].isNull(), F.lit("unknown"))
+                       .otherwise(F.lit("deleted")).alias("reason")))
+    return written(dropped, "ratings-without-user")
 
 
 def _asof_users(spark: SparkSession, base: str, with_import: bool,
@@ -217,14 +219,14 @@ def join_stream_table_asof_query(spark: SparkSession, base: str,
 
 def rating_user_join_job_query(spark: SparkSession, base: str,
                                rows_per_task: int = 1_000_000) -> DataFrame:
-    """Rendered pairs of each rating and its user version at its log time.
+    """Rendered pairs of each rating and its user version at its log time, from the output log.
 
     The user log starts with the CSV import, which precedes every rating,
     and continues with the profile changes in log-time order.
     """
     joined = _asof_users(spark, base, with_import=True, rows_per_task=rows_per_task)
-    return joined.select("event_seq", "key",
-                         render_pair(RATING_FIELDS, USER_FIELDS).alias("value"))
+    return written(joined.select("event_seq", "key", render_pair(RATING_FIELDS, USER_FIELDS).alias("value")),
+                   "rating-user-pairs")
 
 
 def rating_count_by_age_query(spark: SparkSession, base: str,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from keyedflow.operators.movies import (count_by_year, count_with_genre,
                                         filter_year)
 from keyedflow.operators.tables import latest_movies
+from keyedflow.session import written
 from keyedflow.sources.delimited import movie_records, rejects
 from keyedflow.sources.tables import read_table
 
@@ -70,8 +71,8 @@ def ingest_delimited_movies_query(spark: SparkSession, base: str) -> DataFrame:
 
 
 def movie_lines_rejects_query(spark: SparkSession, base: str) -> DataFrame:
-    """Movie lines that do not give four fields, with their field count."""
-    return rejects(read_table(spark, base, "movie_lines"), 4)
+    """Movie lines that do not give four fields, with their field count, written to a reject output."""
+    return written(rejects(read_table(spark, base, "movie_lines"), 4), "movie-rejects")
 
 
 def movies_filter_year_query(spark: SparkSession, base: str,

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from keyedflow.functions.render import decimal_key
 from keyedflow.operators import sketches
-from keyedflow.operators.ratings import count_by_movie, count_changelog, failed_checks
+from keyedflow.operators.ratings import count_by_movie, count_changelog
 from keyedflow.operators.records import rekey_by_field
+from keyedflow.session import fresh_path
 from keyedflow.sources.tables import read_records, read_table
+from keyedflow.streaming import jobs
 
 # ---------------------------------------------------------------- DuckDB SQL
 REKEY_BY_FIELD_SQL = """
@@ -65,8 +67,18 @@ def count_changelog_query(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rating_events_validate_query(spark: SparkSession, base: str) -> DataFrame:
-    """Every rating checked against the declared ranges, with its reasons."""
-    return failed_checks(ratings(spark, base)).select("event_seq", "valid", "reasons")
+    """Every rating checked against the declared ranges, with its reasons.
+
+    The validation job writes valid records to a clean output and the others
+    to a quarantine; the result lists both.
+    """
+    root = fresh_path(spark, "rating-validate")
+    jobs.rating_validate_job(spark, base, f"{root}/out", f"{root}/ckpt", glob="rating_events.parquet")
+    clean = spark.read.parquet(f"{root}/out/clean").select(
+        "event_seq", F.lit(True).alias("valid"), F.array().cast("array<string>").alias("reasons"))
+    quarantine = spark.read.parquet(f"{root}/out/quarantine").select(
+        "event_seq", F.lit(False).alias("valid"), "reasons")
+    return clean.union(quarantine)
 
 
 def approx_distinct_raters_per_movie_query(spark: SparkSession, base: str,

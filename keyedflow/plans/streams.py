@@ -21,7 +21,7 @@ from keyedflow.plans.ratings import RATING_COUNT_BY_MOVIE_SQL
 from keyedflow.plans.text import (WORD_COUNT_SQL, WORDS_FILTER_PREFIX_SQL, WORDS_LOWER_CTE,
                                   WORDS_UPPERCASE_SQL)
 from keyedflow.plans.users import TABLE_REPLICATED_SQL
-from keyedflow.session import fresh_path
+from keyedflow.session import fresh_path, written
 from keyedflow.sources.delimited import MOVIE_FIELDS, USER_FIELDS, user_records
 from keyedflow.sources.tables import read_table
 from keyedflow.streaming import erasure, jobs, snapshots, standings, state
@@ -78,6 +78,10 @@ SELECT DISTINCT event_seq, topic_part, record_key, ruid, rmid, rating, "timestam
 FROM rating_events"""
 RATING_COUNT_JOB_SQL = RATING_COUNT_BY_MOVIE_SQL
 USERS_TABLE_UPSERT_SQL = TABLE_REPLICATED_SQL
+WORD_COUNT_CHANGES_SQL = WORDS_LOWER_CTE + """,
+months AS (SELECT word, strftime(timezone('UTC', log_time), '%Y-%m') AS month FROM words)
+SELECT word, nullif(count(*) FILTER (month <= '2017-08'), 0) AS count_before, count(*) AS count_after
+FROM months WHERE month <= '2017-11' GROUP BY word HAVING count(*) FILTER (month > '2017-08') > 0"""
 
 MOVIE_SCORE_JOB_SQL = """
 WITH r AS (SELECT rmid, ruid, arg_max(rating, event_seq) AS rating FROM rating_events
@@ -240,6 +244,29 @@ def sink_compacted_query(spark: SparkSession, base: str) -> DataFrame:
     return compacted(spark, out, "word")
 
 
+def word_count_changes_query(spark: SparkSession, base: str, first: str = "2017-08",
+                             second: str = "2017-11") -> DataFrame:
+    """Words whose stored count changed between the ends of two months (``yyyy-MM``)."""
+    root = fresh_path(spark, "word-count-changes")
+    stage, ckpt = f"{root}/in", f"{root}/ckpt"
+    committed: dict[str, int] = {}
+
+    def count(month: str) -> None:
+        query = jobs.word_count_job(spark, stage, f"{root}/out", ckpt, glob=NESTED,
+                                    outputs=("updates",), compact_at_end=False)
+        committed[month] = query.lastProgress["batchId"]
+    replay_by_period(read_table(spark, base, "text_lines"), month_of(F.col("log_time")), stage, count)
+    before, after = (max((batch for month, batch in committed.items() if month <= end), default=None)
+                     for end in (first, second))
+    store = f"{ckpt}/word-count"
+    if after is None:  # nothing was counted by then
+        return spark.createDataFrame([], "word string, count_before long, count_after long")
+    if before is None:
+        return state.read_counts(spark, store, batch_id=after).select(
+            "word", F.lit(None).cast("long").alias("count_before"), F.col("count").alias("count_after"))
+    return state.changes(spark, store, before, after)
+
+
 # ----------------------------------------------------------------- movies
 def movie_filter_job_query(spark: SparkSession, base: str, year: str = "1997") -> DataFrame:
     """Movie records of the year, as the streaming filter job logged them."""
@@ -379,6 +406,28 @@ def users_table_upsert_query(spark: SparkSession, base: str) -> DataFrame:
     return jobs.current_users(spark, out)
 
 
+def users_table_upsert_replay_query(spark: SparkSession, base: str) -> DataFrame:
+    """The stored user table after every month of changes was delivered twice.
+
+    Raises an error if the second delivery changed the table.
+    """
+    root = fresh_path(spark, "users-upsert-replay")
+    stage, out, ckpt = f"{root}/in", f"{root}/out", f"{root}/ckpt"
+    seed = user_records(read_table(spark, base, "user_lines"))
+    updates = read_table(spark, base, "profile_updates")
+
+    def merge(_: str) -> None:
+        jobs.users_upsert_job(spark, stage, out, ckpt, glob=NESTED, seed=seed)
+    month = month_of(F.col("log_time"))
+    replay_by_period(updates, month, stage, merge)
+    before = written(jobs.current_users(spark, out), "users-before-replay")
+    replay_by_period(updates, F.concat(month, F.lit("-again")), stage, merge)
+    after = jobs.current_users(spark, out)
+    if not (before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty()):
+        raise RuntimeError("delivering the changes again altered the stored user table")
+    return after
+
+
 # ------------------------------------------------------------------ joins
 def join_stream_table_asof_streaming_query(spark: SparkSession, base: str) -> DataFrame:
     """Ratings joined to their user's profile version as received so far.

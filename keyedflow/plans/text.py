@@ -17,6 +17,7 @@ from keyedflow.operators.words import (count_words, explode_words, lookup_counts
                                        words_lowercase, words_uppercase,
                                        words_with_prefix)
 from keyedflow.operators.asof import asof_running_count
+from keyedflow.session import fresh_path
 from keyedflow.sources.tables import read_records, read_table
 
 # ---------------------------------------------------------------- DuckDB SQL
@@ -200,5 +201,13 @@ def print_lines(words: DataFrame, label: str) -> DataFrame:
 
 def sink_print_query(spark: SparkSession, base: str,
                      label: str = "words-uppercase") -> DataFrame:
-    """The upper-cased words as labelled print lines."""
-    return print_lines(words_uppercase(lines(spark, base)), label)
+    """The upper-cased words printed to text files as labelled lines, read back.
+
+    A printed row is tab-separated: line id, position, labelled line.
+    """
+    printed = print_lines(words_uppercase(lines(spark, base)), label)
+    path = fresh_path(spark, "printed-words")
+    layout = {"sep": "\t", "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False,
+              "ignoreTrailingWhiteSpace": False}
+    printed.write.csv(path, **layout)
+    return spark.read.csv(path, schema=printed.schema, multiLine=True, **layout)

@@ -9,6 +9,7 @@ from keyedflow.operators.asof import ROWS_PER_TASK, validity_spans
 from keyedflow.operators.records import partition_by_key
 from keyedflow.operators.tables import (latest_by_key, latest_user_lines,
                                         user_log, user_table)
+from keyedflow.session import written
 from keyedflow.sources.delimited import USER_FIELDS, records, rejects, user_records
 from keyedflow.sources.tables import read_records, read_table
 
@@ -82,8 +83,8 @@ def ingest_delimited_users_query(spark: SparkSession, base: str) -> DataFrame:
 
 
 def user_lines_rejects_query(spark: SparkSession, base: str) -> DataFrame:
-    """User lines that do not give five fields, with their field count."""
-    return rejects(read_table(spark, base, "user_lines"), 5)
+    """User lines that do not give five fields, with their field count, written to a reject output."""
+    return written(rejects(read_table(spark, base, "user_lines"), 5), "user-rejects")
 
 
 def project_partition_by_query(spark: SparkSession, base: str,

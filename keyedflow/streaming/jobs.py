@@ -422,6 +422,13 @@ def current_users(spark: SparkSession, output: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ joins
+def _print_ratings(batch: DataFrame, output: str, bid: int, labels: dict[str, str]) -> None:
+    """Prints ratings as text, once per label with the key that the label names."""
+    for label, key in labels.items():
+        shown = print_line(label, F.col(key), F.to_json(F.struct(*RATING_FIELDS)))
+        write_batch(batch.select(shown.alias("line")), _p(output, f"print_{label}"), bid, fmt="text")
+
+
 _JOIN_STATE = T.StructType([T.StructField("t", T.LongType()), T.StructField("seq", T.LongType()),
                             T.StructField("deleted", T.BooleanType()),
                             *[T.StructField(c, T.StringType()) for c in USER_FIELDS]])
@@ -533,7 +540,8 @@ def rating_user_join_job(spark: SparkSession, ratings_dir: str, users_dir: str |
     ``users_dir`` is None) followed by the profile change stream.  Ratings
     are re-keyed by user id; the joined rows go to ``joined/``, the rendered
     pairs to ``log/`` keyed by user id, and the pairs are printed to
-    ``print/``.
+    ``print/``.  A second query with a checkpoint of its own prints every
+    rating, with a user or not, before and after re-keying.
     """
     ratings = rating_stream(spark, ratings_dir, ratings_glob)
     keyed = ratings.select("event_seq", decimal_key("ruid").alias("key"), "record_key",
@@ -551,15 +559,17 @@ def rating_user_join_job(spark: SparkSession, ratings_dir: str, users_dir: str |
 
     def log(batch: DataFrame, bid: int) -> None:
         write_batch(batch, _p(output, "joined"), bid)
-        for label, key in (("ratings-raw", decimal_key("rmid")), ("ratings-by-user", F.col("key"))):
-            shown = print_line(label, key, F.to_json(F.struct(*RATING_FIELDS)))
-            write_batch(batch.select(shown.alias("line")), _p(output, f"print_{label}"), bid, fmt="text")
         rendered = batch.select("event_seq", "key",
                                 render_pair(RATING_FIELDS, USER_FIELDS).alias("value"))
         write_batch(rendered, _p(output, "log"), bid)
         write_batch(rendered.select(print_line("joined", F.col("key"), F.col("value"))
                                     .alias("line")), _p(output, "print"), bid, fmt="text")
+
+    def show(batch: DataFrame, bid: int) -> None:
+        _print_ratings(batch, output, bid, {"ratings-raw": "record_key", "ratings-by-user": "key"})
+    printed = start(keyed, _p(checkpoint, "printed-ratings"), each_batch=fan_out([show]), available_now=available_now)
     q = start(joined, checkpoint, each_batch=fan_out([log]), available_now=available_now)
+    _finish(printed, available_now)
     return _finish(q, available_now)
 
 
@@ -571,19 +581,20 @@ def rating_user_global_join_job(spark: SparkSession, ratings_dir: str, users: Da
 
     ``users`` is the whole current table (key and the five fields), loaded
     before the stream starts; ratings keep their own key and are never
-    shuffled for the lookup.
+    shuffled for the lookup.  Every rating is printed, then the joined pairs.
     """
     table = replicated(users)
     ratings = rating_stream(spark, ratings_dir, ratings_glob)
-    joined = ratings.join(table, decimal_key(ratings["ruid"]) == table["key"], "inner")
-    rendered = joined.select("event_seq", ratings["record_key"].alias("key"),
-                             render_pair(RATING_FIELDS, USER_FIELDS).alias("value"))
+    joined = ratings.join(table, decimal_key(ratings["ruid"]) == table["key"], "left")
 
     def log(batch: DataFrame, bid: int) -> None:
-        write_batch(batch, _p(output, "log"), bid)
-        write_batch(batch.select(print_line("joined", F.col("key"), F.col("value"))
+        _print_ratings(batch, output, bid, {"ratings": "record_key"})
+        rendered = batch.where(F.col("key").isNotNull()).select(
+            "event_seq", F.col("record_key").alias("key"), render_pair(RATING_FIELDS, USER_FIELDS).alias("value"))
+        write_batch(rendered, _p(output, "log"), bid)
+        write_batch(rendered.select(print_line("joined", F.col("key"), F.col("value"))
                                  .alias("line")), _p(output, "print"), bid, fmt="text")
-    q = start(rendered, checkpoint, each_batch=fan_out([log]), available_now=available_now)
+    q = start(joined, checkpoint, each_batch=fan_out([log]), available_now=available_now)
     return _finish(q, available_now)
 
 

@@ -29,10 +29,17 @@ def aggregate_operator(spark: SparkSession, checkpoint: str) -> int:
 
 
 def read_counts(spark: SparkSession, checkpoint: str, key: str = "word",
-                value: str = "count") -> DataFrame:
-    """Every key and its current count held in the state: key, count."""
+                value: str = "count", batch_id: int | None = None) -> DataFrame:
+    """Every key and its count held in the state: key, count.
+
+    ``batch_id`` reads the counts as that micro-batch committed them, by
+    default the last one; Spark keeps the latest 100 unless set otherwise.
+    """
     op = aggregate_operator(spark, checkpoint)
-    state = spark.read.format("statestore").option("operatorId", op).load(checkpoint)
+    reader = spark.read.format("statestore").option("operatorId", op)
+    if batch_id is not None:
+        reader = reader.option("batchId", batch_id)
+    state = reader.load(checkpoint)
     return state.select(F.col(f"key.{key}").alias(key), F.col(f"value.{value}").alias(value))
 
 
@@ -46,6 +53,21 @@ def lookup(spark: SparkSession, checkpoint: str, word: str, key: str = "word") -
     return read_counts(spark, checkpoint, key).where(F.col(key) == F.lit(word))
 
 
+def changes(spark: SparkSession, checkpoint: str, before: int, after: int,
+            key: str = "word") -> DataFrame:
+    """Keys whose count differs between two committed micro-batches, with both counts.
+
+    Keys not yet counted by the first have a null ``count_before``.  Both
+    versions are read from the state store and meet in one shuffle by key.
+    """
+    old = read_counts(spark, checkpoint, key, batch_id=before).select(
+        key, F.col("count").alias("count_before"))
+    new = read_counts(spark, checkpoint, key, batch_id=after).select(
+        key, F.col("count").alias("count_after"))
+    return new.join(old, key, "left").where(~F.col("count_before").eqNullSafe(F.col("count_after"))
+                                            ).select(key, "count_before", "count_after")
+
+
 def main(argv: list[str] | None = None) -> None:
     from keyedflow.session import build_session
 

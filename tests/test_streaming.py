@@ -159,6 +159,8 @@ MONTHLY = [
     (S.rating_count_update_log_query, S.RATING_COUNT_UPDATE_LOG_SQL),
     (S.ratings_dedup_query, S.RATINGS_DEDUP_SQL),
     (S.users_table_upsert_query, S.USERS_TABLE_UPSERT_SQL),
+    (S.users_table_upsert_replay_query, S.USERS_TABLE_UPSERT_SQL),
+    (S.word_count_changes_query, S.WORD_COUNT_CHANGES_SQL),
 ]
 
 
@@ -315,3 +317,36 @@ def test_stored_tables_rewrite_touched_buckets_and_survive_a_crash(spark):
     assert not any(os.path.exists(p) for p in replaced)
     assert os.path.exists(f"{path}/data/1-crashed")  # not written by this run, so left alone
     assert rows_of(snapshots.latest_snapshot(spark, path).select("key", "v")) == want
+
+
+def test_changed_counts_between_two_batches(spark):
+    root = fresh_path(spark, "changed-counts")
+    for part, line in enumerate(["a b b", "b c", "a c"]):
+        _stage(_text(spark, [(part, line)]), f"{root}/in", part)
+        jobs.word_count_job(spark, f"{root}/in", f"{root}/out", f"{root}/ckpt", glob=S.NESTED)
+    store = f"{root}/ckpt/word-count"
+    assert rows_of(state.changes(spark, store, 0, 1)) == rows_of(spark.createDataFrame(
+        [("b", 2, 3), ("c", None, 1)], "word string, count_before long, count_after long"))
+    assert state.changes(spark, store, 1, 1).isEmpty()
+
+
+def test_join_jobs_print_every_rating_and_log_only_pairs(spark):
+    """Made-up ratings: one by a known user, one by an unknown user."""
+    root = fresh_path(spark, "printed-ratings")
+    when = datetime(2017, 8, 1, tzinfo=timezone.utc)
+    ratings = [(1, 0, "20", 7, 20, 5, 1, when), (2, 0, "30", 8, 30, 4, 2, when)]
+    spark.createDataFrame(ratings, SCHEMAS["rating_events"]).write.parquet(f"{root}/ratings")
+    spark.createDataFrame([(1, 0, when, "7,F,25,1,0123")], SCHEMAS["user_lines"]).write.parquet(f"{root}/users")
+    spark.createDataFrame([], SCHEMAS["profile_updates"]).write.parquet(f"{root}/changes")
+    jobs.rating_user_join_job(spark, f"{root}/ratings", f"{root}/users", f"{root}/changes", f"{root}/a", f"{root}/ca")
+    table = spark.createDataFrame([("7", "7", "F", "25", "1", "0123")],
+                                  "key string, UID string, GENDER string, AGE string, OCCUPATION string, ZIP string")
+    jobs.rating_user_global_join_job(spark, f"{root}/ratings", table, f"{root}/b", f"{root}/cb")
+
+    def starts(path: str) -> list[str]:
+        return sorted(r.value.split(", ")[0] for r in spark.read.text(f"{root}/{path}").collect())
+    assert starts("a/print_ratings-raw") == ["[ratings-raw]: 20", "[ratings-raw]: 30"]
+    assert starts("a/print_ratings-by-user") == ["[ratings-by-user]: 7", "[ratings-by-user]: 8"]
+    assert starts("b/print_ratings") == ["[ratings]: 20", "[ratings]: 30"]
+    assert starts("a/print") == ["[joined]: 7"] and starts("b/print") == ["[joined]: 20"]
+    assert [r.key for r in spark.read.parquet(f"{root}/b/log").collect()] == ["20"]
