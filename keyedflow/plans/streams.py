@@ -23,7 +23,7 @@ from keyedflow.plans.text import (WORD_COUNT_SQL, WORDS_FILTER_PREFIX_SQL, WORDS
 from keyedflow.plans.users import TABLE_REPLICATED_SQL
 from keyedflow.session import fresh_path, written
 from keyedflow.sources.delimited import MOVIE_FIELDS, USER_FIELDS, user_records
-from keyedflow.sources.tables import read_table
+from keyedflow.sources.tables import read_table, table_log
 from keyedflow.streaming import erasure, jobs, snapshots, standings, state
 from keyedflow.streaming.replay import (month_of, quarter_of, replay_by_period,
                                        replay_in_slices, stage_split)
@@ -285,7 +285,7 @@ def movie_count_job_query(spark: SparkSession, base: str) -> DataFrame:
 def comedy_count_job_query(spark: SparkSession, base: str, genre: str = "Comedy") -> DataFrame:
     """The running count of records listing the genre, after all input."""
     out, ckpt = _run_dirs(spark, "comedy-count")
-    jobs.comedy_count_job(spark, base, out, ckpt, genre=genre, glob=_glob("movie_lines"))
+    jobs.comedy_count_job(spark, table_log(base, "movie_lines"), out, ckpt, genre=genre)
     return compacted(spark, out, "genre")
 
 

@@ -142,6 +142,15 @@ def read_stream(spark: SparkSession, directory: str, name: str,
     return _declared(stream.parquet(directory), name)
 
 
+def table_log(base: str, name: str) -> str:
+    """Path by which a stream reads one table of a folder of tables.
+
+    A table is a file or a folder of files.  Spark takes the plain path of a
+    stream for a folder; a pattern that only this table matches fits both.
+    """
+    return f"{base.rstrip('/')}/{{{name}.parquet}}"
+
+
 def stream_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Stream one table file of a folder of tables as a log."""
-    return read_stream(spark, base, name, glob=f"{name}.parquet")
+    """Stream one table of a folder of tables as a log."""
+    return read_stream(spark, table_log(base, name), name)
