@@ -311,7 +311,7 @@ def user_import_job_query(spark: SparkSession, base: str) -> DataFrame:
 def convert_to_avro_query(spark: SparkSession, base: str) -> DataFrame:
     """The Avro movie record stream read back."""
     out, ckpt = _run_dirs(spark, "movies-avro")
-    jobs.convert_to_avro_job(spark, base, out, ckpt, glob=_glob("movie_lines"))
+    jobs.convert_to_avro_job(spark, table_log(base, "movie_lines"), out, ckpt)
     return spark.read.format(AVRO).load(f"{out}/avro").select(
         "line_id", "key", *MOVIE_FIELDS)
 
