@@ -41,6 +41,7 @@ def stored(spark) -> tuple[str, str]:
 QUERIES = [
     S.comedy_count_job_query,
     S.convert_to_avro_query,
+    S.join_stream_table_asof_streaming_query,
 ]
 
 
