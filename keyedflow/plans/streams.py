@@ -271,7 +271,7 @@ def word_count_changes_query(spark: SparkSession, base: str, first: str = "2017-
 def movie_filter_job_query(spark: SparkSession, base: str, year: str = "1997") -> DataFrame:
     """Movie records of the year, as the streaming filter job logged them."""
     out, ckpt = _run_dirs(spark, "movie-filter")
-    jobs.movie_filter_job(spark, base, out, ckpt, year=year, glob=_glob("movie_lines"))
+    jobs.movie_filter_job(spark, table_log(base, "movie_lines"), out, ckpt, year=year)
     return _batches(spark, f"{out}/log").select("line_id", *MOVIE_FIELDS)
 
 

@@ -42,6 +42,7 @@ QUERIES = [
     S.comedy_count_job_query,
     S.convert_to_avro_query,
     S.join_stream_table_asof_streaming_query,
+    S.movie_filter_job_query,
 ]
 
 
