@@ -278,7 +278,7 @@ def movie_filter_job_query(spark: SparkSession, base: str, year: str = "1997") -
 def movie_count_job_query(spark: SparkSession, base: str) -> DataFrame:
     """The compacted per-year movie count table of the streaming job."""
     out, ckpt = _run_dirs(spark, "movie-count")
-    jobs.movie_count_job(spark, base, out, ckpt, glob=_glob("movie_lines"))
+    jobs.movie_count_job(spark, table_log(base, "movie_lines"), out, ckpt)
     return compacted(spark, out, "year")
 
 

@@ -43,6 +43,7 @@ QUERIES = [
     S.convert_to_avro_query,
     S.join_stream_table_asof_streaming_query,
     S.movie_filter_job_query,
+    S.movie_count_job_query,
 ]
 
 
