@@ -297,7 +297,7 @@ def _import_records(spark: SparkSession, out: str, fields: list[str]) -> DataFra
 def movie_import_job_query(spark: SparkSession, base: str) -> DataFrame:
     """Movie records written as Avro by the import job, read back."""
     out, ckpt = _run_dirs(spark, "movie-import")
-    jobs.movie_import_job(spark, base, out, ckpt, glob=_glob("movie_lines"))
+    jobs.movie_import_job(spark, table_log(base, "movie_lines"), out, ckpt)
     return _import_records(spark, out, MOVIE_FIELDS)
 
 

@@ -44,6 +44,7 @@ QUERIES = [
     S.join_stream_table_asof_streaming_query,
     S.movie_filter_job_query,
     S.movie_count_job_query,
+    S.movie_import_job_query,
 ]
 
 
