@@ -374,7 +374,7 @@ def rating_count_update_log_query(spark: SparkSession, base: str) -> DataFrame:
 def movie_score_job_query(spark: SparkSession, base: str) -> DataFrame:
     """Raters and mean stars per movie, each user's latest rating counting."""
     out, ckpt = _run_dirs(spark, "movie-scores")
-    standings.movie_score_job(spark, base, out, ckpt, glob=_glob("rating_events"))
+    standings.movie_score_job(spark, table_log(base, "rating_events"), out, ckpt)
     return standings.movie_scores(spark, out)
 
 

@@ -45,6 +45,7 @@ QUERIES = [
     S.movie_filter_job_query,
     S.movie_count_job_query,
     S.movie_import_job_query,
+    S.movie_score_job_query,
 ]
 
 
