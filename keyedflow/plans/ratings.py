@@ -10,7 +10,7 @@ from keyedflow.operators import sketches
 from keyedflow.operators.ratings import count_by_movie, count_changelog
 from keyedflow.operators.records import rekey_by_field
 from keyedflow.session import fresh_path
-from keyedflow.sources.tables import read_records, read_table
+from keyedflow.sources.tables import read_records, read_table, table_log
 from keyedflow.streaming import jobs
 
 # ---------------------------------------------------------------- DuckDB SQL
@@ -73,7 +73,7 @@ def rating_events_validate_query(spark: SparkSession, base: str) -> DataFrame:
     to a quarantine; the result lists both.
     """
     root = fresh_path(spark, "rating-validate")
-    jobs.rating_validate_job(spark, base, f"{root}/out", f"{root}/ckpt", glob="rating_events.parquet")
+    jobs.rating_validate_job(spark, table_log(base, "rating_events"), f"{root}/out", f"{root}/ckpt")
     clean = spark.read.parquet(f"{root}/out/clean").select(
         "event_seq", F.lit(True).alias("valid"), F.array().cast("array<string>").alias("reasons"))
     quarantine = spark.read.parquet(f"{root}/out/quarantine").select(

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from conftest import rows_of
+from keyedflow.plans import ratings as R
 from keyedflow.plans import streams as S
 from keyedflow.sources.tables import SCHEMAS
 
@@ -46,6 +47,7 @@ QUERIES = [
     S.movie_count_job_query,
     S.movie_import_job_query,
     S.movie_score_job_query,
+    R.rating_events_validate_query,
 ]
 
 
