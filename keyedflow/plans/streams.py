@@ -353,7 +353,7 @@ def ratings_dedup_query(spark: SparkSession, base: str) -> DataFrame:
 def rating_count_job_query(spark: SparkSession, base: str) -> DataFrame:
     """Final totals of the streaming rating count: latest total per movie."""
     out, ckpt = _run_dirs(spark, "rating-count")
-    jobs.rating_count_job(spark, base, out, ckpt, glob=_glob("rating_events"))
+    jobs.rating_count_job(spark, table_log(base, "rating_events"), out, ckpt)
     updates = _batches(spark, f"{out}/updates")
     return (updates.groupBy("movie_id")
             .agg(F.max(F.struct("batch_id", "count")).alias("m"))

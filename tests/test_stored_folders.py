@@ -48,6 +48,7 @@ QUERIES = [
     S.movie_import_job_query,
     S.movie_score_job_query,
     R.rating_events_validate_query,
+    S.rating_count_job_query,
 ]
 
 
