@@ -49,6 +49,7 @@ QUERIES = [
     S.movie_score_job_query,
     R.rating_events_validate_query,
     S.rating_count_job_query,
+    S.rating_user_join_stream_query,
 ]
 
 
