@@ -118,7 +118,7 @@ def _batches(spark: SparkSession, path: str) -> DataFrame:
 # ------------------------------------------------------------------ words
 def _words_filter_run(spark: SparkSession, base: str, prefix: str) -> str:
     out, ckpt = _run_dirs(spark, "words-filter")
-    jobs.words_filter_job(spark, base, out, ckpt, prefix=prefix, glob=_glob("text_lines"))
+    jobs.words_filter_job(spark, table_log(base, "text_lines"), out, ckpt, prefix=prefix)
     return out
 
 

@@ -50,6 +50,7 @@ QUERIES = [
     R.rating_events_validate_query,
     S.rating_count_job_query,
     S.rating_user_join_stream_query,
+    S.sink_fan_out_query,
 ]
 
 
