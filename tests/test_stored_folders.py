@@ -51,6 +51,7 @@ QUERIES = [
     S.rating_count_job_query,
     S.rating_user_join_stream_query,
     S.sink_fan_out_query,
+    S.sink_append_query,
 ]
 
 
