@@ -327,8 +327,7 @@ def source_text_stream_query(spark: SparkSession, base: str) -> DataFrame:
 def source_avro_stream_query(spark: SparkSession, base: str) -> DataFrame:
     """The rating log as typed records with their key, each record once."""
     out, ckpt = _run_dirs(spark, "rating-source")
-    jobs.log_copy_job(spark, base, out, ckpt, table="rating_events",
-                      glob=_glob("rating_events"))
+    jobs.log_copy_job(spark, table_log(base, "rating_events"), out, ckpt, table="rating_events")
     return _batches(spark, f"{out}/log").select(
         "event_seq", F.col("record_key").alias("key"), "ruid", "rmid", "rating", "timestamp")
 

@@ -52,6 +52,7 @@ QUERIES = [
     S.rating_user_join_stream_query,
     S.sink_fan_out_query,
     S.sink_append_query,
+    S.source_avro_stream_query,
 ]
 
 
