@@ -320,7 +320,7 @@ def convert_to_avro_query(spark: SparkSession, base: str) -> DataFrame:
 def source_text_stream_query(spark: SparkSession, base: str) -> DataFrame:
     """The text log read as a stream, each record once, exactly as stored."""
     out, ckpt = _run_dirs(spark, "text-source")
-    jobs.log_copy_job(spark, base, out, ckpt, table="text_lines", glob=_glob("text_lines"))
+    jobs.log_copy_job(spark, table_log(base, "text_lines"), out, ckpt, table="text_lines")
     return _batches(spark, f"{out}/log").select("line_id", "topic_part", "record_key", "value")
 
 

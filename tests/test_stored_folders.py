@@ -53,6 +53,7 @@ QUERIES = [
     S.sink_fan_out_query,
     S.sink_append_query,
     S.source_avro_stream_query,
+    S.source_text_stream_query,
 ]
 
 
