@@ -156,7 +156,7 @@ def words_uppercase_job_query(spark: SparkSession, base: str) -> DataFrame:
 def _word_count_run(spark: SparkSession, base: str, name: str = "word-count"
                     ) -> tuple[str, str]:
     out, ckpt = _run_dirs(spark, "word-count")
-    jobs.word_count_job(spark, base, out, ckpt, name=name, glob=_glob("text_lines"))
+    jobs.word_count_job(spark, table_log(base, "text_lines"), out, ckpt, name=name)
     return out, f"{ckpt}/{name}"
 
 

@@ -54,6 +54,7 @@ QUERIES = [
     S.sink_append_query,
     S.source_avro_stream_query,
     S.source_text_stream_query,
+    S.state_lookup_query,
 ]
 
 
