@@ -55,6 +55,7 @@ QUERIES = [
     S.source_avro_stream_query,
     S.source_text_stream_query,
     S.state_lookup_query,
+    S.state_scan_query,
 ]
 
 
