@@ -304,7 +304,7 @@ def movie_import_job_query(spark: SparkSession, base: str) -> DataFrame:
 def user_import_job_query(spark: SparkSession, base: str) -> DataFrame:
     """User records written as Avro by the import job, read back."""
     out, ckpt = _run_dirs(spark, "user-import")
-    jobs.user_import_job(spark, base, out, ckpt, glob=_glob("user_lines"))
+    jobs.user_import_job(spark, table_log(base, "user_lines"), out, ckpt)
     return _import_records(spark, out, USER_FIELDS)
 
 

@@ -56,6 +56,7 @@ QUERIES = [
     S.source_text_stream_query,
     S.state_lookup_query,
     S.state_scan_query,
+    S.user_import_job_query,
 ]
 
 
