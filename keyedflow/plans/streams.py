@@ -380,7 +380,7 @@ def movie_score_job_query(spark: SparkSession, base: str) -> DataFrame:
 def trending_movies_job_query(spark: SparkSession, base: str) -> DataFrame:
     """The ten most rated movies of each day on which ratings were made."""
     out, ckpt = _run_dirs(spark, "trending-movies")
-    standings.trending_movies_job(spark, base, out, ckpt, glob=_glob("rating_events"))
+    standings.trending_movies_job(spark, table_log(base, "rating_events"), out, ckpt)
     return standings.trending_movies(spark, out)
 
 

@@ -57,6 +57,7 @@ QUERIES = [
     S.state_lookup_query,
     S.state_scan_query,
     S.user_import_job_query,
+    S.trending_movies_job_query,
 ]
 
 
