@@ -58,6 +58,7 @@ QUERIES = [
     S.state_scan_query,
     S.user_import_job_query,
     S.trending_movies_job_query,
+    S.word_count_job_query,
 ]
 
 
