@@ -59,6 +59,7 @@ QUERIES = [
     S.user_import_job_query,
     S.trending_movies_job_query,
     S.word_count_job_query,
+    S.word_count_state_query_job_query,
 ]
 
 
