@@ -60,6 +60,7 @@ QUERIES = [
     S.trending_movies_job_query,
     S.word_count_job_query,
     S.word_count_state_query_job_query,
+    S.words_filter_job_query,
 ]
 
 
