@@ -102,10 +102,6 @@ FROM rating_events LEFT JOIN d ON uid = CAST(ruid AS VARCHAR)
 WHERE deleted_at IS NULL OR log_time >= deleted_at"""
 
 
-def _glob(name: str) -> str:
-    return f"{name}.parquet"
-
-
 def _run_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
     root = fresh_path(spark, name)
     return f"{root}/out", f"{root}/ckpt"
@@ -148,7 +144,7 @@ def sink_fan_out_query(spark: SparkSession, base: str, prefix: str = "a") -> Dat
 def words_uppercase_job_query(spark: SparkSession, base: str) -> DataFrame:
     """Upper-cased words written by the streaming job, read from its log."""
     out, ckpt = _run_dirs(spark, "words-uppercase")
-    jobs.words_uppercase_job(spark, base, out, ckpt, glob=_glob("text_lines"))
+    jobs.words_uppercase_job(spark, table_log(base, "text_lines"), out, ckpt)
     return _batches(spark, f"{out}/log").select(
         "line_id", "pos", F.col("key").alias("record_key"), F.col("value").alias("word"))
 

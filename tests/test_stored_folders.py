@@ -61,6 +61,7 @@ QUERIES = [
     S.word_count_job_query,
     S.word_count_state_query_job_query,
     S.words_filter_job_query,
+    S.words_uppercase_job_query,
 ]
 
 
