@@ -94,16 +94,18 @@ def project_partition_by_query(spark: SparkSession, base: str,
 
 
 def table_latest_by_key_query(spark: SparkSession, base: str) -> DataFrame:
-    """The profile change log read as a table keyed by uid."""
+    """The profile change log read as a table keyed by uid.
+
+    The key ``uid`` and the value field ``UID`` are two columns.  To select,
+    write or read them back, a session must tell names apart by case, so this
+    sets ``spark.sql.caseSensitive`` for the session.
+    """
+    spark.conf.set("spark.sql.caseSensitive", "true")
     updates = profile_updates(spark, base)
-    # Spark resolves names without case, so the key column ``uid`` is held
-    # under another name until the value field ``UID`` is in place.
-    changes = updates.select(F.col("uid").alias("_key"), "change_seq",
-                             F.col("value").isNull().alias("deleted"),
+    changes = updates.select("uid", "change_seq", F.col("value").isNull().alias("deleted"),
                              *[F.col(f"value.{c}").alias(c) for c in USER_FIELDS])
-    table = latest_by_key(changes, key="_key", order=["change_seq"], value_cols=USER_FIELDS,
-                          deleted="deleted")
-    return table.select(F.col("_key").alias("uid"), *USER_FIELDS)
+    return latest_by_key(changes, key="uid", order=["change_seq"], value_cols=USER_FIELDS,
+                         deleted="deleted").select("uid", *USER_FIELDS)
 
 
 def user_log_query(spark: SparkSession, base: str) -> DataFrame:

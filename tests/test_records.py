@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,8 +16,10 @@ from keyedflow.plans import model
 from keyedflow.plans import movies as M
 from keyedflow.plans import ratings as R
 from keyedflow.plans import users as U
+from keyedflow.session import fresh_path
 from keyedflow.sources.delimited import (MOVIE_FIELDS, movie_records, parse_fields,
                                          rejects)
+from keyedflow.sources.tables import SCHEMAS
 
 
 def _lines(spark, raws):
@@ -158,6 +161,19 @@ def test_approx_raters_within_five_percent(spark, folder, request):
         assert abs(est[k] - n) <= 0.05 * n, k
 
 
+def test_latest_changes_can_be_stored(spark):
+    """The key ``uid`` and the field ``UID`` are both written and read back (made-up users)."""
+    base = fresh_path(spark, "t-latest-changes")
+    when = datetime(2017, 8, 1, tzinfo=timezone.utc)
+    changes = [(1, 0, "7", ("7", "F", "25", "1", "0123"), when), (2, 0, "7", ("07", "F", "35", "1", "0123"), when),
+               (3, 0, "8", ("8", "M", "18", "2", "0456"), when), (4, 0, "8", None, when)]
+    spark.createDataFrame(changes, SCHEMAS["profile_updates"]).write.parquet(f"{base}/profile_updates.parquet")
+    U.table_latest_by_key_query(spark, base).write.parquet(f"{base}/latest")
+    stored = spark.read.parquet(f"{base}/latest")
+    assert stored.columns == ["uid", "UID", "GENDER", "AGE", "OCCUPATION", "ZIP"]
+    assert rows_of(stored) == [("7", "07", "F", "35", "1", "0123")]
+
+
 def test_movie_fields_declared():
     assert MOVIE_FIELDS == ["MOVIEID", "TITLE", "GENRE", "YEAR"]
 
