@@ -200,14 +200,16 @@ def print_lines(words: DataFrame, label: str) -> DataFrame:
 
 
 def sink_print_query(spark: SparkSession, base: str,
-                     label: str = "words-uppercase") -> DataFrame:
+                     label: str = "words-uppercase", rows_per_file: int = 1_000_000) -> DataFrame:
     """The upper-cased words printed to text files as labelled lines, read back.
 
-    A printed row is tab-separated: line id, position, labelled line.
+    A printed row is tab-separated: line id, position, labelled line.  A key may
+    hold line breaks, so a file can only be read whole: ``rows_per_file`` keeps
+    what one task reads small however long the log is.
     """
     printed = print_lines(words_uppercase(lines(spark, base)), label)
     path = fresh_path(spark, "printed-words")
     layout = {"sep": "\t", "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False,
               "ignoreTrailingWhiteSpace": False}
-    printed.write.csv(path, **layout)
+    printed.write.option("maxRecordsPerFile", rows_per_file).csv(path, **layout)
     return spark.read.csv(path, schema=printed.schema, multiLine=True, **layout)

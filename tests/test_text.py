@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,9 @@ from keyedflow.functions.text import lower_tokens, split_tokens, upper_tokens
 from keyedflow.operators.words import (count_words, lookup_counts, words_lowercase,
                                        words_with_prefix)
 from keyedflow.plans import text as P
+from keyedflow.session import fresh_path
 from keyedflow.sources.delimited import movie_records
+from keyedflow.sources.tables import SCHEMAS
 
 _WS = re.compile(r"[ \t\n\x0b\f\r]+")
 
@@ -113,6 +116,17 @@ def test_text_queries_match_sql(spark, query, sql, folder, request):
     assert_same(query(spark, base), base, sql)
 
 
+def test_printed_files_stay_small(spark):
+    """Many words give many files, not large ones; made-up lines, one with a line break in its key."""
+    base, when = fresh_path(spark, "t-printed-words"), datetime(2017, 3, 1, tzinfo=timezone.utc)
+    lines = [(1, 0, "k\n1", "a b c", when), (2, 0, None, "d e f g", when)]
+    spark.createDataFrame(lines, SCHEMAS["text_lines"]).coalesce(1).write.parquet(f"{base}/text_lines.parquet")
+    printed = P.sink_print_query(spark, base, rows_per_file=2)
+    assert max(r["count"] for r in printed.groupBy(F.input_file_name()).count().collect()) <= 2
+    assert rows_of(printed) == [(1, i, f"[words-uppercase]: k\n1, {w}") for i, w in enumerate("ABC")] + [
+        (2, i, f"[words-uppercase]: null, {w}") for i, w in enumerate("DEFG")]
+
+
 def test_as_of_lookup_never_exceeds_final_count(spark, sf001):
     asof = dict((r[0], r[2]) for r in rows_of(P.word_count_as_of_lookup_query(spark, sf001)))
     final = dict((r[0], r[2]) for r in rows_of(P.word_lookup_batch_query(spark, sf001)))
