@@ -15,6 +15,12 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from keyedflow import storage
+from keyedflow.session import fresh_path
+
+_PERIOD = "_period"
 
 
 def utc_wall_clock(ts: Column) -> Column:
@@ -37,25 +43,28 @@ def quarter_of(ts: Column) -> Column:
     return F.concat(F.year(wall).cast("string"), F.lit("-Q"), F.quarter(wall).cast("string"))
 
 
-def periods(df: DataFrame, period: Column) -> list[str]:
-    return [r[0] for r in df.select(period.alias("p")).distinct().orderBy("p").collect()
-            if r[0] is not None]
-
-
 def replay_by_period(log: DataFrame, period: Column, stage_dir: str,
                      run_once: Callable[[str], None]) -> list[str]:
     """Stages each period of ``log`` into ``stage_dir`` and runs the job.
 
     ``run_once(period)`` is called after each period is staged; it should
     run the streaming job with an available-now trigger.  Returns the
-    periods in the order they were fed.
+    periods in the order they were fed.  The log is read once and sorted into
+    periods, so many periods don't mean many passes over it.
     """
-    fed = []
-    for p in periods(log, period):
-        log.where(period == F.lit(p)).write.mode("overwrite").parquet(
-            f"{stage_dir.rstrip('/')}/period={p}")
-        run_once(p)
-        fed.append(p)
+    spark = log.sparkSession
+    sorted_log = fresh_path(spark, "log-by-period")
+    log.withColumn(_PERIOD, period).where(F.col(_PERIOD).isNotNull()).write.partitionBy(_PERIOD).parquet(sorted_log)
+    try:
+        schema = T.StructType([*log.schema.fields, T.StructField(_PERIOD, T.StringType())])
+        parts = spark.read.schema(schema).parquet(sorted_log)
+        fed = sorted(r[0] for r in parts.select(_PERIOD).distinct().collect())
+        for p in fed:
+            parts.where(F.col(_PERIOD) == p).drop(_PERIOD).write.mode("overwrite").parquet(
+                f"{stage_dir.rstrip('/')}/period={p}")
+            run_once(p)
+    finally:
+        storage.remove(spark, sorted_log)
     return fed
 
 

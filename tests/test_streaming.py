@@ -15,6 +15,7 @@ from keyedflow.plans import streams as S
 from keyedflow.session import fresh_path
 from keyedflow.sources.tables import SCHEMAS
 from keyedflow.streaming import jobs, snapshots, state
+from keyedflow.streaming.replay import replay_by_period
 from keyedflow.streaming.sinks import write_batch
 
 T0 = datetime(2017, 3, 1)
@@ -319,6 +320,32 @@ def test_stored_tables_rewrite_touched_buckets_and_survive_a_crash(spark):
     assert rows_of(snapshots.latest_snapshot(spark, path).select("key", "v")) == want
 
 
+def test_state_lies_in_rocksdb_unless_the_session_names_a_store(spark):
+    root, setting = fresh_path(spark, "t-store"), "spark.sql.streaming.stateStore.providerClass"
+    _stage(_text(spark, [(1, "a b")]), f"{root}/in", 1)
+    before = spark.conf.get(setting)
+    spark.conf.unset(setting)
+    try:
+        jobs.word_count_job(spark, f"{root}/in", f"{root}/out", f"{root}/ckpt", glob=NESTED)
+        assert spark.conf.get(setting, None) in (None, before)
+    finally:
+        spark.conf.set(setting, before)
+    started = spark.read.text(f"{root}/ckpt/word-count/offsets/0").where("value like '%providerClass%'").first()[0]
+    assert "RocksDBStateStoreProvider" in started
+
+
+def test_replay_feeds_periods_in_order_and_whole(spark):
+    root, fed = fresh_path(spark, "t-periods"), []
+    log = spark.createDataFrame([(i, m) for i, m in enumerate(["2017-10", "2017-09", None, "2017-10"])], "id long, m string")
+    before = log.columns
+
+    def look(period: str) -> None:
+        fed.append((period, rows_of(spark.read.parquet(f"{root}/in/period={period}"))))
+    assert replay_by_period(log, F.col("m"), f"{root}/in", look) == ["2017-09", "2017-10"]
+    assert fed == [("2017-09", [(1, "2017-09")]), ("2017-10", [(0, "2017-10"), (3, "2017-10")])]
+    assert log.columns == before
+
+
 def test_changed_counts_between_two_batches(spark):
     root = fresh_path(spark, "changed-counts")
     for part, line in enumerate(["a b b", "b c", "a c"]):
