@@ -8,9 +8,9 @@ weighting mixes the estimates of all depths by how well each would have coded
 the corpus.  The sum of the logarithms is the code length of the text.
 
 A byte's probability depends only on itself and the bytes of its context.  So
-the corpus is reduced to its different n-grams, the tree is one aggregate per
-depth upwards and one join per depth downwards, and the result is a table of
-n-gram probabilities.  The commonest ones, a fixed number, are sent to every
+the corpus is reduced to its different n-grams, which are dealt out by the two
+bytes next to the coded one; each task works out the part of the tree below
+them, and the result is a table of n-gram probabilities.  The commonest ones, a fixed number, are sent to every
 task, which looks most bytes up in place; the rest are joined.  The same is
 done with the word counts of the unigram baseline.  The tables grow with the
 corpus and are never cut.
@@ -24,7 +24,7 @@ corpus and are never cut.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,20 +33,27 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyedflow import storage
 from keyedflow.llm.folds import in_fold
 from keyedflow.llm.tables import kept, read
-from keyedflow.llm.textbytes import LOWER, SPACE, runs, word_hashes
-from keyedflow.session import fresh_path
+from keyedflow.llm.textbytes import LOWER, SPACE, release_memory, runs, small_batches, word_hashes
 
 DEPTH = 5
 COMMON = 1 << 19  # n-grams, and words, that every task looks up in place
-PIECE_BYTES = 1 << 21
+PIECE_BYTES = 1 << 18
 HELD_KEYS = 1 << 21  # different n-grams a task counts before it passes them on
+BLOCK = 1 << 18  # n-grams whose contexts are worked out at once, or more if they share two bytes
 END = 255  # no byte of UTF-8; ends a text and stands before it
 END_WORD = 0
 
 
+def tidy(step: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """The step of a task, which gives memory back to the system at its end."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from step(batches)
+        release_memory()
+    return run
+
+
 def pieces(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, bool, bool]]:
     """Runs of whole texts, or parts of a long one cut after a word.
 
@@ -159,75 +166,132 @@ def count_keys(documents: DataFrame, learn: str) -> DataFrame:
             yield out(is_word)
 
     return (documents.select("text", F.col(learn).alias("learn"))
-            .mapInArrow(count, "is_word boolean, key long, n long")
+            .mapInArrow(tidy(count), "is_word boolean, key long, n long")
             .groupBy("is_word", "key").agg(F.sum("n").alias("n")))
 
 
-def _log_gamma(x: Column) -> Column:
+def _log_gamma(x: np.ndarray) -> np.ndarray:
     """Logarithm of the gamma function by Stirling's series, from 7 on."""
     z = x + 7
-    low = x
+    low = x.copy()
     for i in range(1, 7):
-        low = low * (x + i)
+        low *= x + i
     square = z * z
     series = (1 / 12 - (1 / 360 - (1 / 1260 - 1 / (1680 * square)) / square) / square) / z
-    return (z - 0.5) * F.log(z) - z + 0.5 * float(np.log(2 * np.pi)) + series - F.log(low)
-
-
-def _with_estimates(nodes: DataFrame) -> DataFrame:
-    """Add ``own``, the log probability of all decisions at a node by its own counts."""
-    zeros, ones = F.col("zeros"), F.col("ones")
-    own = (_log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0)
-           - float(np.log(np.pi)))
-    return nodes.withColumn("own", F.when(zeros + ones > 0, own).otherwise(0.0))
-
+    return (z - 0.5) * np.log(z) - z + 0.5 * np.log(2 * np.pi) + series - np.log(low)
 
-def _last_bytes(column: str, count: int) -> Column:
-    return F.col(column).bitwiseAND((1 << 8 * count) - 1)
 
-
-def context_tree(grams: DataFrame, folder: str) -> DataFrame:
+@dataclass
+class Level:
+    """Nodes of one depth: how their decisions went and how the depths below coded them."""
+
+    nodes: np.ndarray  # bits of the byte so far, then the context from its last byte back
+    zeros: np.ndarray
+    ones: np.ndarray
+    below: np.ndarray | None  # sum of the log weighted probabilities of the children; None: no children
+
+    def __post_init__(self) -> None:
+        total = self.zeros + self.ones
+        self.own = np.where(total > 0, _log_gamma(self.zeros + 0.5) + _log_gamma(self.ones + 0.5)
+                            - _log_gamma(total + 1.0) - np.log(np.pi), 0.0)
+
+    def above(self) -> tuple["Level", np.ndarray]:
+        """The level one byte of context shorter, and the place there of each node's parent."""
+        weighted = self.own if self.below is None else np.logaddexp(self.own, self.below) - np.log(2)
+        parents = self.nodes >> 8
+        first = np.concatenate(([True], parents[1:] != parents[:-1]))
+        starts = np.flatnonzero(first)
+        sums = [np.add.reduceat(c, starts) for c in (self.zeros, self.ones, weighted)]
+        return Level(parents[starts], *sums), np.cumsum(first) - 1
+
+    def mixed(self, known: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Probability of a one by the depths down to this one, and the weight left for deeper ones."""
+        share = 1.0 if self.below is None else 1 / (1 + np.exp(np.minimum(self.below - self.own, 700)))
+        estimate = (self.ones + 0.5) / (self.zeros + self.ones + 1.0)
+        return known + left * share * estimate, left * (1 - share)
+
+
+def whole_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A task's n-grams and counts, sorted by ``near``, in blocks that hold all of each ``near``."""
+    held, size, limit = [], 0, BLOCK
+    for batch in batches:
+        held.append([batch.column(c).to_numpy() for c in ("near", "key", "n")])
+        size += len(batch)
+        if size >= limit:
+            near, keys, counts = (np.concatenate(c) for c in zip(*held, strict=True))
+            cut = int(np.searchsorted(near, near[-1]))
+            if cut:
+                yield keys[:cut], counts[:cut]
+            held, size = [[near[cut:], keys[cut:], counts[cut:]]], len(near) - cut
+            limit = max(BLOCK, 2 * size)
+    if size:
+        _, keys, counts = (np.concatenate(c) for c in zip(*held, strict=True))
+        yield keys, counts
+
+
+def subtrees(keys: np.ndarray, counts: np.ndarray
+             ) -> Iterator[tuple[np.ndarray, list[tuple[Level, np.ndarray]], Level]]:
+    """The tree below depth 1 over whole contexts, for each of the eight bits of the coded byte.
+
+    Yields (which way each n-gram goes, levels from ``DEPTH`` up with the place
+    in each of the n-grams or of the level before, the level of depth 1).
+    """
+    context = np.zeros(len(keys), np.int64)
+    for i in range(1, DEPTH + 1):
+        context = context << 8 | keys >> 8 * i & 255
+    for k in range(8):
+        bit = keys >> 7 - k & 1
+        bits = 1 << k | (keys & 255) >> 8 - k
+        nodes, places = np.unique(bits << 8 * DEPTH | context, return_inverse=True)
+        zeros, ones = (np.bincount(places, np.where(bit == side, counts, 0), len(nodes)) for side in (0, 1))
+        level, levels = Level(nodes, zeros, ones, None), []
+        for _ in range(DEPTH - 1):
+            levels.append((level, places))
+            level, places = level.above()
+        yield bit, [*levels, (level, places)], level
+
+
+def _tops(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for keys, counts in whole_contexts(batches):
+        for _, _, top in subtrees(keys, counts):
+            yield pa.RecordBatch.from_pydict({"node": top.nodes, "zeros": top.zeros, "ones": top.ones,
+                                              "below": top.below})
+
+
+def context_tree(grams: DataFrame) -> DataFrame:
     """(key, n, log10): probability of the last byte of each n-gram after the others.
 
-    A node stands for a context and the first bits of the next byte; its key is
-    the context's bytes and those bits after a leading 1.  The levels of the
-    tree are written to ``folder`` and read until the result is.
+    A node stands for a context and the first bits of the next byte.  All nodes
+    below depth 1 that share the two bytes next to the coded one are worked out
+    in one task, so only the n-grams are shuffled, never the tree.  The depths
+    above have at most 2^16 nodes; they are added up over all tasks and sent back.
     """
-    bits = F.explode(F.sequence(F.lit(0), F.lit(7))).alias("k")
-    node = (F.shiftleft(F.shiftright("key", 8), 8).bitwiseOR(F.expr("shiftleft(1L, k)"))
-            .bitwiseOR(F.expr("shiftright(key & 255, 8 - k)"))).alias("node")
-    decisions = grams.select("key", "n", bits).select(
-        "key", "n", node, F.expr("shiftright(key, 7 - k) & 1").alias("bit"))
-    one = F.col("bit") == 1
-    leaves = decisions.groupBy("node").agg(F.sum(F.when(one, 0).otherwise(F.col("n"))).alias("zeros"),
-                                           F.sum(F.when(one, F.col("n")).otherwise(0)).alias("ones"))
-    # estimates follow from the counts, so the stored levels need not hold them
-    levels = [_with_estimates(kept(leaves.sortWithinPartitions("node"), f"depth-{DEPTH}", folder)).withColumn("below", F.lit(0.0))]
-    weighted = F.col("own")
-    for depth in range(DEPTH - 1, -1, -1):
-        level = (levels[-1].withColumn("weighted", weighted).groupBy(_last_bytes("node", depth + 1).alias("node"))
-                 .agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("weighted").alias("below")))
-        levels.append(_with_estimates(kept(level.sortWithinPartitions("node"), f"depth-{depth}", folder)))
-        weighted = (F.greatest("own", "below") + F.log1p(F.exp(-F.abs(F.col("own") - F.col("below"))))
-                    - float(np.log(2)))
-
-    estimate = (F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1.0)
-    share = 1 / (1 + F.exp(F.col("below") - F.col("own")))
-    known = None
-    for depth, level in enumerate(reversed(levels)):
-        used = F.lit(1.0) if depth == DEPTH else share
-        # only what the mixture needs is shuffled
-        level = level.select("node", (used * estimate).alias("part"), (1 - used).alias("rest"))
-        mixed, left = F.lit(0.0), F.lit(1.0)
-        if known is not None:
-            level = level.join(known, _last_bytes("node", depth) == F.col("parent"))
-            mixed, left = F.col("mixed"), F.col("left")
-        known = level.select(F.col("node").alias("parent"), (mixed + left * F.col("part")).alias("mixed"),
-                             (left * F.col("rest")).alias("left"))
-    ones = known.select(F.col("parent").alias("node"), F.col("mixed").alias("p"))
-    return (decisions.join(ones, "node")
-            .groupBy("key").agg(F.max("n").alias("n"), F.sum(
-                F.log10(F.when(one, F.col("p")).otherwise(1 - F.col("p")))).alias("log10")))
+    near = F.shiftright("key", 8).bitwiseAND(0xFFFF)
+    grouped = grams.select(near.alias("near"), "key", "n").repartition("near").sortWithinPartitions("near")
+    tops = (grouped.mapInArrow(tidy(_tops), "node long, zeros double, ones double, below double")
+            .groupBy("node").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "below")]).orderBy("node").toArrow())
+    known, left = np.zeros(1 << 16), np.zeros(1 << 16)
+    if len(tops):
+        first = Level(*(c.to_numpy() for c in tops.columns))
+        root, places = first.above()
+        mixed, rest = root.mixed(np.zeros(len(root.nodes)), np.ones(len(root.nodes)))
+        known[first.nodes], left[first.nodes] = first.mixed(mixed[places], rest[places])
+    above = grams.sparkSession.sparkContext.broadcast((known, left))
+
+    def probabilities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, left = above.value
+        for keys, counts in whole_contexts(batches):
+            total = np.zeros(len(keys))
+            for bit, levels, top in subtrees(keys, counts):
+                mixed, rest = known[top.nodes], left[top.nodes]
+                for level, places in reversed(levels):
+                    if level is not top:
+                        mixed, rest = level.mixed(mixed, rest)
+                    mixed, rest = mixed[places], rest[places]
+                total += np.log10(np.where(bit == 1, mixed, 1 - mixed))
+            yield pa.RecordBatch.from_pydict({"key": keys, "n": counts, "log10": total})
+
+    return grouped.mapInArrow(tidy(probabilities), "key long, n long, log10 double")
 
 
 class Common:
@@ -238,6 +302,7 @@ class Common:
     """
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self.rows = keys, values
         self.bits = max(4, int(4 * len(keys)).bit_length())
         self.keys = np.full((2, 1 << self.bits), -1)
         self.values = np.zeros((2, 1 << self.bits))
@@ -246,6 +311,10 @@ class Common:
             self.keys[turn, slots], self.values[turn, slots] = keys[first], values[first]
             keys, values = np.delete(keys, first), np.delete(values, first)
 
+    def __reduce__(self) -> tuple:
+        """Only the rows are sent to tasks; the tables, many times larger, are built there."""
+        return Common, self.rows
+
     def slots(self, keys: np.ndarray, turn: int) -> np.ndarray:
         factor = np.uint64((0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)[turn])
         return ((keys.view(np.uint64) * factor) >> np.uint64(64 - self.bits)).view(np.int64)
@@ -303,10 +372,7 @@ def learn_model(documents: DataFrame, learn: str) -> ByteModel:
     texts = F.sum(F.when(F.col("key") == END_WORD, F.col("n")))
     tokens, vocabulary, texts = words.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(texts, F.lit(0))).first()
-    folder = fresh_path(documents.sparkSession, "tree")
-    probabilities = kept(context_tree(grams, folder), "grams")
-    storage.remove(documents.sparkSession, folder)
-    return ByteModel(probabilities, words, tokens, vocabulary, texts)
+    return ByteModel(kept(context_tree(grams), "grams"), words, tokens, vocabulary, texts)
 
 
 def score_texts(documents: DataFrame, model: ByteModel) -> DataFrame:
@@ -329,7 +395,7 @@ def score_texts(documents: DataFrame, model: ByteModel) -> DataFrame:
             return pa.RecordBatch.from_arrays(
                 [columns.get(f.name, pa.nulls(size, f.type)) for f in schema], schema=schema)
 
-        for batch in batches:
+        for batch in small_batches(batches):
             size = len(batch)
             n_tokens, n_bytes = np.ones(size, np.int64), np.zeros(size, np.int64)
             known = np.full(size, int(texts > 0))
@@ -353,7 +419,7 @@ def score_texts(documents: DataFrame, model: ByteModel) -> DataFrame:
             row += size
 
     parts = kept(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "held_out")
-                 .mapInArrow(score, PARTS), "scores")
+                 .mapInArrow(tidy(score), PARTS), "scores")
     rare = parts.filter("key is not null").select("row", "is_word", "key")
     rare_grams = rare.filter("not is_word").join(model.grams, "key").select("row", "log10")
     count = F.coalesce("n", F.lit(0))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import pickle
 import random
 import re
 
@@ -93,6 +94,29 @@ def test_scores_follow_the_definition(spark, rows, common, monkeypatch):
         assert got[5:] == pytest.approx(expected[5:], abs=1e-9)
 
 
+def test_scores_do_not_depend_on_blocks(spark, rows, monkeypatch):
+    table = spark.createDataFrame(rows, SHAPE)
+
+    def grams() -> list:
+        return contexttree.context_tree(contexttree.count_keys(table, "learn").filter("not is_word")).orderBy("key").collect()
+    whole = grams()
+    monkeypatch.setattr(contexttree, "BLOCK", 2)
+    assert [r.key for r in grams()] == [r.key for r in whole]
+    assert [r.log10 for r in grams()] == pytest.approx([r.log10 for r in whole])
+
+
+def test_only_ngrams_are_shuffled_and_sent(spark):
+    grams = spark.range(1000).selectExpr("id * 7919 as key", "1L as n")
+    plan = contexttree.context_tree(grams)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    keys = np.arange(50_000)
+    common = contexttree.Common(keys, keys + 0.5)
+    sent = pickle.dumps(common)
+    assert len(sent) < 17 * len(keys)
+    for got, want in zip(pickle.loads(sent).find(keys), common.find(keys), strict=True):
+        assert (got == want).all()
+
+
 def test_pieces_of_long_texts_give_the_same_ngrams(monkeypatch):
     chance = random.Random(2)
     text = "".join(chance.choice(["ab", "c", " ", "  ", "\n", "é", "defgh" * 9]) for _ in range(4000)) + " \n" * 300
