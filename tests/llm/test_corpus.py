@@ -284,6 +284,24 @@ def test_copies_of_a_page_without_an_article_keep_their_text(spark):
     assert got == {**dict(enumerate(texts)), 4: texts[0], 5: texts[0], 10: both, 11: both}
 
 
+def test_only_teasers_that_recur_on_the_host_are_left_out_beside_an_article(spark):
+    # Made-up pages: every one has its own story and the teasers of a host.
+    teaser = "<article><h2>Read our story of the year</h2><p>It has won a prize</p></article>"
+    own = "<article><h1>{0} is news</h1><p>" + "words that only page {0} has {0} times " * 9 + "</p></article>"
+    aside = "<article><p>A short note that page {0} has to itself</p></article>"
+    rows = [(i, f"http://a.b/{i}", f"<main><h1>Site</h1>{own}{teaser}{aside}</main>".format(i)) for i in range(3)]
+    rows += [(9, "http://other.host/", rows[0][2]), (10, "http://a.b/copy", rows[0][2])]
+    got = {r.page_id: r.text for r in pages.main_texts(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+
+    def text(i: int, *teasers: str) -> str:
+        story = ("words that only page {0} has {0} times " * 9).format(i).strip()
+        return "\n\n".join(["Site", f"{i} is news", story, *teasers, f"A short note that page {i} has to itself"])
+
+    alone = text(0, "Read our story of the year", "It has won a prize")
+    assert got == {0: text(0), 1: text(1), 2: text(2), 9: alone, 10: text(0)}
+
+
 def test_recurring_runs_equal_brute_force(spark):
     tokens = np.random.default_rng(4).integers(0, 3, (6, 50))
     want = np.zeros((6, 50), bool)
