trending_movies_job: work out each micro-batch once

Symptom: The job took 1583 CPU seconds per GB of ratings, most of it in de-duplication.
Evidence: Two stages of 47 and 46 CPU seconds each looked up all 4,040,000 record ids in the state: one to list the days of the batch, one to write its counts.
Fix: The counts per day and movie are persisted while they are merged, as the movie scores already are.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1472 -> 667 s, shuffle 1.64 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.32 GB, longest task 51 -> 40 s, peak JVM execution memory of a task 151 -> 126 MB; at 6 GB of input CPU 8405 -> 3475 s, shuffle 9.47 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 1.82 GB, longest task 340 -> 268 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 1508 -> 713 s, shuffle 1.61 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.31 GB, longest task 53 -> 42 s, peak JVM execution memory of a task 151 -> 126 MB.

@@ -101,16 +101,23 @@ def day_charts(counts: DataFrame, places: int) -> DataFrame:
 
 def trending_movies_job(spark: SparkSession, input_dir: str, output: str, checkpoint: str, *,
                         places: int = 10, glob: str | None = None, available_now: bool = True):
-    """Keeps ``counts/`` (ratings per day and movie) and ``charts/`` (the top of each day)."""
+    """Keeps ``counts/`` (ratings per day and movie) and ``charts/`` (the top of each day).
+
+    The counts of a batch are kept while they are merged, which needs them twice:
+    working them out again would look up every record id in the state again.
+    """
     counts, charts = f"{output}/counts", f"{output}/charts"
     day = F.col("day").cast("string")
 
     def update(batch: DataFrame, bid: int) -> None:
         session = batch.sparkSession
-        new = batch.groupBy(day_of(F.col("timestamp")).alias("day"), "rmid").agg(F.count("*").alias("ratings"))
-        touched = snapshots.merge(
-            session, counts, new, bid, keys=["day", "rmid"], bucket=day,
-            combine=lambda rows: rows.groupBy("day", "rmid").agg(F.sum("ratings").alias("ratings")))
+        new = batch.groupBy(day_of(F.col("timestamp")).alias("day"), "rmid").agg(F.count("*").alias("ratings")).persist()
+        try:
+            touched = snapshots.merge(
+                session, counts, new, bid, keys=["day", "rmid"], bucket=day,
+                combine=lambda rows: rows.groupBy("day", "rmid").agg(F.sum("ratings").alias("ratings")))
+        finally:
+            new.unpersist()
         current = snapshots.latest_version(session, counts, before=bid + 1)
         snapshots.commit(session, charts, day_charts(snapshots.stored_rows(session, counts, current, touched), places),
                          bid, bucket=day, touched=touched)

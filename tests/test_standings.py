@@ -67,6 +67,14 @@ def test_any_order_of_arrival_gives_the_same_scores_and_charts(spark):
     assert sum(r[3] for r in charts[0]) == 900
 
 
+def test_charts_look_up_every_record_once(spark):
+    root = fresh_path(spark, "once")
+    spark.createDataFrame(made_ratings(500), SCHEMAS["rating_events"]).write.parquet(f"{root}/in")
+    query = standings.trending_movies_job(spark, f"{root}/in", f"{root}/out", f"{root}/ckpt")
+    stored = [state["numRowsUpdated"] for p in query.recentProgress for state in p["stateOperators"]]
+    assert sum(stored) == 500
+
+
 def test_only_days_with_new_ratings_are_rewritten(spark):
     root = fresh_path(spark, "days")
 
