@@ -344,7 +344,8 @@ def rating_count_job(spark: SparkSession, input_dir: str, output: str, checkpoin
     """Running count of distinct rating records per movie id text.
 
     Each micro-batch appends its new totals to ``updates/`` (not compacted)
-    and prints them.
+    and prints them.  Every record's id is stored, so the stored rows are not
+    counted on each write; the sum of the totals is the number of ids.
     """
     ratings = rating_stream(spark, input_dir, glob)
     keyed = ratings.select(decimal_key("rmid").alias("movie_id"),
@@ -357,7 +358,7 @@ def rating_count_job(spark: SparkSession, input_dir: str, output: str, checkpoin
     each = _count_outputs(output, "movie_id", "ratings-by-movie", compact=False,
                           extra=["batch"] if period_col else None, outputs=outputs)
     q = start(counts, _p(checkpoint, name), mode="update", each_batch=each,
-              available_now=available_now)
+              available_now=available_now, count_state_rows=False)
     return _finish(q, available_now)
 
 

@@ -16,7 +16,7 @@ from keyedflow.session import fresh_path
 from keyedflow.sources.tables import SCHEMAS
 from keyedflow.streaming import jobs, snapshots, state
 from keyedflow.streaming.replay import replay_by_period
-from keyedflow.streaming.sinks import write_batch
+from keyedflow.streaming.sinks import STATE_ROWS, write_batch
 
 T0 = datetime(2017, 3, 1)
 NESTED = jobs.NESTED
@@ -334,6 +334,27 @@ def test_state_lies_in_rocksdb_unless_the_session_names_a_store(spark):
     assert "RocksDBStateStoreProvider" in started
 
 
+def test_rating_counts_go_on_without_counting_stored_rows(spark):
+    root = fresh_path(spark, "t-uncounted")
+
+    def run(part: int, ids: list[int]) -> list[int]:
+        # made-up ratings: odd ids rate movie 1, even ids movie 2
+        rows = [(i, 0, None, i, 1 if i % 2 else 2, 3, 1487715775521, T0) for i in ids]
+        _stage(spark.createDataFrame(rows, SCHEMAS["rating_events"]), f"{root}/in", part)
+        query = jobs.rating_count_job(spark, f"{root}/in", f"{root}/out", f"{root}/ckpt", glob=NESTED)
+        return [state["numRowsTotal"] for p in query.recentProgress for state in p["stateOperators"]]
+
+    spark.conf.set(STATE_ROWS, "true")
+    try:
+        assert max(run(0, [1, 2, 3])) == 3
+    finally:
+        spark.conf.unset(STATE_ROWS)
+    assert max(run(1, [3, 4, 5, 5])) <= 0
+    assert spark.conf.get(STATE_ROWS, None) is None
+    updates = spark.read.parquet(f"{root}/out/updates").select("batch_id", "movie_id", "count")
+    assert rows_of(updates) == [(0, "1", 2), (0, "2", 1), (1, "1", 3), (1, "2", 2)]
+
+
 def test_replay_feeds_periods_in_order_and_whole(spark):
     root, fed = fresh_path(spark, "t-periods"), []
     log = spark.createDataFrame([(i, m) for i, m in enumerate(["2017-10", "2017-09", None, "2017-10"])], "id long, m string")
