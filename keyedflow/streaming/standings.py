trending_movies_job: write a day's counts as one file

Symptom: Storing the daily counts took 21 seconds of task time for under a million rows, and a run with 211 shuffle partitions was stopped unfinished.
Evidence: Each task wrote a file for each day, so files grew with tasks times days, and ranking read them back in 551 tasks.
Fix: The counts, one row per day and movie, are brought together by day before they are summed up and stored.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1472 -> 667 s, shuffle 1.64 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.32 GB, longest task 51 -> 40 s, peak JVM execution memory of a task 151 -> 126 MB; at 6 GB of input CPU 8405 -> 3475 s, shuffle 9.47 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 1.82 GB, longest task 340 -> 268 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 1508 -> 713 s, shuffle 1.61 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.31 GB, longest task 53 -> 42 s, peak JVM execution memory of a task 151 -> 126 MB.

@@ -105,6 +105,8 @@ def trending_movies_job(spark: SparkSession, input_dir: str, output: str, checkp
 
     The counts of a batch are kept while they are merged, which needs them twice:
     working them out again would look up every record id in the state again.
+    A day's counts, at most one row per movie, are summed up and written by one
+    task, so that the files of ``counts/`` grow with the days and not with the tasks.
     """
     counts, charts = f"{output}/counts", f"{output}/charts"
     day = F.col("day").cast("string")
@@ -115,7 +117,8 @@ def trending_movies_job(spark: SparkSession, input_dir: str, output: str, checkp
         try:
             touched = snapshots.merge(
                 session, counts, new, bid, keys=["day", "rmid"], bucket=day,
-                combine=lambda rows: rows.groupBy("day", "rmid").agg(F.sum("ratings").alias("ratings")))
+                combine=lambda rows: rows.repartition("day").groupBy("day", "rmid").agg(
+                    F.sum("ratings").alias("ratings")))
         finally:
             new.unpersist()
         current = snapshots.latest_version(session, counts, before=bid + 1)

@@ -75,6 +75,13 @@ def test_charts_look_up_every_record_once(spark):
     assert sum(stored) == 500
 
 
+def test_a_days_counts_are_one_file(spark):
+    rows = [(i, 0, None, 1, i % 50 + 1, 3, START + i % 3 * DAY, T0) for i in range(600)]
+    out = run_in_batches(spark, standings.trending_movies_job, rows, order=1)
+    files = snapshots.latest_snapshot(spark, f"{out}/counts").inputFiles()
+    assert len(files) == len({f.rsplit("/", 1)[0] for f in files}) == 3
+
+
 def test_only_days_with_new_ratings_are_rewritten(spark):
     root = fresh_path(spark, "days")
 
