@@ -71,8 +71,9 @@ def test_charts_look_up_every_record_once(spark):
     root = fresh_path(spark, "once")
     spark.createDataFrame(made_ratings(500), SCHEMAS["rating_events"]).write.parquet(f"{root}/in")
     query = standings.trending_movies_job(spark, f"{root}/in", f"{root}/out", f"{root}/ckpt")
-    stored = [state["numRowsUpdated"] for p in query.recentProgress for state in p["stateOperators"]]
-    assert sum(stored) == 500
+    states = [state for p in query.recentProgress for state in p["stateOperators"]]
+    assert sum(state["numRowsUpdated"] for state in states) == 500
+    assert max(state["numRowsTotal"] for state in states) <= 0  # counting them would take a second lookup
 
 
 def test_a_days_counts_are_one_file(spark):
