trending_movies_job: carry only two columns through de-duplication

Symptom: De-duplication shuffled 154 MB for 0.07 GB of ratings.
Evidence: All eight columns of the log went through the shuffle, though the charts use a rating's time and movie.
Fix: The stream is cut down to these two columns, so the scan reads them and the record id only.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1472 -> 667 s, shuffle 1.64 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.32 GB, longest task 51 -> 40 s, peak JVM execution memory of a task 151 -> 126 MB; at 6 GB of input CPU 8405 -> 3475 s, shuffle 9.47 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 1.82 GB, longest task 340 -> 268 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 1508 -> 713 s, shuffle 1.61 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.31 GB, longest task 53 -> 42 s, peak JVM execution memory of a task 151 -> 126 MB.

@@ -125,7 +125,7 @@ def trending_movies_job(spark: SparkSession, input_dir: str, output: str, checkp
         snapshots.commit(session, charts, day_charts(snapshots.stored_rows(session, counts, current, touched), places),
                          bid, bucket=day, touched=touched)
 
-    ratings = rating_stream(spark, input_dir, glob).where(in_declared_time("timestamp"))
+    ratings = rating_stream(spark, input_dir, glob).where(in_declared_time("timestamp")).select("timestamp", "rmid")
     query = start(ratings, checkpoint, each_batch=update, available_now=available_now, count_state_rows=False)
     if available_now:
         run_to_end(query)

@@ -67,13 +67,15 @@ def test_any_order_of_arrival_gives_the_same_scores_and_charts(spark):
     assert sum(r[3] for r in charts[0]) == 900
 
 
-def test_charts_look_up_every_record_once(spark):
+def test_charts_look_up_every_record_once(spark, capsys):
     root = fresh_path(spark, "once")
     spark.createDataFrame(made_ratings(500), SCHEMAS["rating_events"]).write.parquet(f"{root}/in")
     query = standings.trending_movies_job(spark, f"{root}/in", f"{root}/out", f"{root}/ckpt")
     states = [state for p in query.recentProgress for state in p["stateOperators"]]
     assert sum(state["numRowsUpdated"] for state in states) == 500
     assert max(state["numRowsTotal"] for state in states) <= 0  # counting them would take a second lookup
+    query.explain()
+    assert "ReadSchema: struct<event_seq:bigint,rmid:int,timestamp:bigint>" in capsys.readouterr().out
 
 
 def test_a_days_counts_are_one_file(spark):
